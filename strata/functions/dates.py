@@ -30,10 +30,32 @@ MIXED_DATE_FORMATS = (
 NUMERIC_DATE_FORMATS = MIXED_DATE_FORMATS[:-1]
 
 
+# Cheap shape checks tried before a format, so that values of another shape
+# skip the (slow) failing parse attempt.
+_D = r"[0-9]{1,2}"
+FORMAT_SHAPES = {
+    "yyyy-MM-dd": rf"^[0-9]{{4}}-{_D}-{_D}$",
+    "yyyy-MM-dd HH:mm:ss": rf"^[0-9]{{4}}-{_D}-{_D} {_D}:{_D}:{_D}$",
+    "yyyy-MM-dd HH:mm": rf"^[0-9]{{4}}-{_D}-{_D} {_D}:{_D}$",
+    "yyyy-MM-dd'T'HH:mm:ss": rf"^[0-9]{{4}}-{_D}-{_D}T{_D}:{_D}:{_D}$",
+    "M/d/yyyy": rf"^{_D}/{_D}/[0-9]{{4}}$",
+    "d/M/yyyy": rf"^{_D}/{_D}/[0-9]{{4}}$",
+    "dd-MM-yyyy": rf"^{_D}-{_D}-[0-9]{{4}}$",
+    "d-M-yyyy": rf"^{_D}-{_D}-[0-9]{{4}}$",
+    "M-d-yyyy": rf"^{_D}-{_D}-[0-9]{{4}}$",
+    "MMMM d, yyyy": rf"^[A-Za-z]+ {_D}, [0-9]{{4}}$",
+}
+
+
 def parse_timestamp(c: str | Column, formats: Sequence[str] = MIXED_DATE_FORMATS) -> Column:
     """First format that parses the whole (trimmed) value, else null."""
     v = trim_ws(c)
-    return F.coalesce(*[F.try_to_timestamp(v, F.lit(f)) for f in formats])
+    tries = []
+    for f in formats:
+        attempt = F.try_to_timestamp(v, F.lit(f))
+        shape = FORMAT_SHAPES.get(f)
+        tries.append(F.when(v.rlike(shape), attempt) if shape else attempt)
+    return F.coalesce(*tries)
 
 
 def parse_date(c: str | Column, formats: Sequence[str] = MIXED_DATE_FORMATS) -> Column:

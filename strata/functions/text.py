@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 # \r, the separators \x1c-\x1f, NEL, and every Unicode space, line and paragraph
 # separator (category Z, which includes the no-break space).
 WS_CLASS = r"\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}"
-_TRIM = rf"^[{WS_CLASS}]+|[{WS_CLASS}]+$"
+# The same characters listed one by one, for ``btrim`` (no regex needed).
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85 \xa0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c: str | Column) -> Column:
@@ -25,7 +28,7 @@ def col_of(c: str | Column) -> Column:
 
 def trim_ws(c: str | Column) -> Column:
     """Trim leading and trailing Unicode whitespace (``trim`` keeps tabs)."""
-    return F.regexp_replace(col_of(c), _TRIM, "")
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def clean_text(c: str | Column) -> Column:
