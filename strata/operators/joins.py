@@ -49,3 +49,16 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     every row. The one-row side is broadcast; no data reaches the driver."""
     return df.withColumn("_one", F.lit(1)).join(
         F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+
+
+def lookup_surrogate(df: DataFrame, dim: DataFrame, natural: str, sk: str) -> tuple[DataFrame, DataFrame]:
+    """Many-to-one lookup: replace ``sk`` on ``df`` with the dimension's key
+    for its natural key. Raises if the dimension repeats a natural key;
+    returns the joined rows and a one-row count of misses."""
+    dupes = dim.groupBy(natural).count().where(F.col("count") > 1).limit(1).count()
+    if dupes:
+        raise ValueError(f"dimension repeats natural key {natural}")
+    base = df.drop(sk) if sk in df.columns else df
+    out = base.join(dim.select(natural, sk), natural, "left")
+    misses = out.agg(F.count_if(F.col(natural).isNotNull() & F.col(sk).isNull()).alias("misses"))
+    return out, misses

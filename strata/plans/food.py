@@ -58,7 +58,7 @@ def food_retail_model_load(spark: SparkSession, data_dir: str, out_dir: str | No
     root = (out_dir or work_path(spark, "food")).rstrip("/")
     tables = build_model(clean)
     paths = write_tables(tables, f"{root}/model")
-    publish_zones(spark, {"rawdata": {"food_sales": raw}, "cleaneddata": tables}, f"{root}/zones").collect()
+    publish_zones(spark, {"rawdata": {"food_sales": raw}, "cleaneddata": tables}, f"{root}/zones")
     return read_written(spark, paths["transaction"])
 
 

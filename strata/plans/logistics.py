@@ -77,5 +77,5 @@ def logistics_star_load(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = build_star(clean)
     paths = write_tables(tables, f"{root}/star")
     publish_zones(spark, {"rawdata": {"logistics_orders": raw}, "cleaneddata": {"logistics_orders": clean}},
-                  f"{root}/zones").collect()
+                  f"{root}/zones")
     return read_written(spark, paths["fact_sales"])

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
@@ -42,19 +41,16 @@ def write_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet
 def publish_zones(spark: SparkSession, zones: Mapping[str, Mapping[str, DataFrame]], root: str,
                   fmt: str = "parquet") -> DataFrame:
     """Overwrite table sets under ``root/<zone>/<table>`` and return a
-    manifest ``(zone, table_name, rows_written)`` counted from the read-back."""
+    manifest ``(zone, table_name, rows_written)`` counted from the read-back
+    right after each write (one number per table reaches the driver)."""
     root = root.rstrip("/")
-    counts = []
+    rows = []
     for zone, tables in zones.items():
         for name, df in tables.items():
             path = write_table(df, f"{root}/{zone}/{name}", fmt)
             back = read_written(spark, path, fmt, schema=df.schema if fmt == "csv" else None)
-            counts.append(back.agg(F.count(F.lit(1)).alias("rows_written"))
-                          .select(F.lit(zone).alias("zone"), F.lit(name).alias("table_name"), "rows_written"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+            rows.append((zone, name, back.count()))
+    return spark.createDataFrame(rows, "zone string, table_name string, rows_written bigint")
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: Mapping[str, str] | None = None,
