@@ -78,19 +78,23 @@ def _transactions_with_accounts(clean: DataFrame) -> DataFrame:
 
 # Warehouse load -----------------------------------------------------------
 
-def build_warehouse(clean: DataFrame, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Entities, keyed dimensions, calendar and facts of the bank warehouse.
+DIMENSION_ATTRIBUTES = {
+    "customer": ["customer_id", "full_name", "email", "phone", "country"],
+    "account": ["account_id", "account_type", "balance"],
+    "loan": ["loan_id", "loan_type", "interest_rate"],
+}
+
+
+def warehouse_dimensions(ents: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Customer, account and loan dimensions keyed from their entities.
 
     ``existing`` may hold earlier ``dim_customer``/``dim_account``/``dim_loan``
     tables; their members keep their surrogate keys and new ids are numbered
     after the current maximum.
     """
     existing = existing or {}
-    ents = entities(clean)
     dims = {}
-    for name, cols in (("customer", ["customer_id", "full_name", "email", "phone", "country"]),
-                       ("account", ["account_id", "account_type", "balance"]),
-                       ("loan", ["loan_id", "loan_type", "interest_rate"])):
+    for name, cols in DIMENSION_ATTRIBUTES.items():
         key, sk = ENTITY_KEYS[name], f"{name}_sk"
         ids = ents[name].select(key)
         if f"dim_{name}" in existing:
@@ -98,39 +102,57 @@ def build_warehouse(clean: DataFrame, existing: dict[str, DataFrame] | None = No
         else:
             keyed = add_dense_key(ids, [key], sk)
         dims[f"dim_{name}"] = keyed.join(ents[name].select(*cols), key).select(sk, *cols)
-    calendar = observed_calendar(clean, DATE_COLUMNS)
-    tx = ents["transaction"]
-    acc = ents["account"].select("account_id", F.col("customer_id").alias("_acc_customer"), "opening_date")
-    fact_tx = (tx.join(acc, "account_id", "left")
+    return dims
+
+
+def warehouse_facts(ents: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Transaction and loan facts with surrogate and date keys."""
+    acc = ents["account"].select("account_id", "opening_date")
+    fact_tx = (ents["transaction"].join(acc, "account_id", "left")
                .join(dims["dim_account"].select("account_id", "account_sk"), "account_id", "left")
                .join(dims["dim_customer"].select("customer_id", "customer_sk"), "customer_id", "left")
                .select("transaction_id", "account_sk", "customer_sk",
                        date_id("transaction_date").alias("transactiondate_id"),
                        date_id("opening_date").alias("openingdate_id"), "amount"))
-    loans = ents["loan"]
-    fact_loan = (loans.join(dims["dim_loan"].select("loan_id", "loan_sk"), "loan_id", "left")
+    fact_loan = (ents["loan"].join(dims["dim_loan"].select("loan_id", "loan_sk"), "loan_id", "left")
                  .join(dims["dim_customer"].select("customer_id", "customer_sk"), "customer_id", "left")
                  .select("loan_sk", "customer_sk", date_id("start_date").alias("startdate_id"),
                          date_id("end_date").alias("enddate_id"), "loan_amount",
                          F.round(F.col("loan_amount") * F.col("interest_rate") / F.lit(100), 2)
                          .cast("decimal(20,2)").alias("interest")))
-    return {
-        **{f"oltp_{n}": df for n, df in ents.items()},
-        **dims, "dim_date": calendar, "fact_transaction": fact_tx, "fact_loan": fact_loan,
-    }
+    return {"fact_transaction": fact_tx, "fact_loan": fact_loan}
+
+
+def build_warehouse(clean: DataFrame, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Entities, keyed dimensions, calendar and facts of the bank warehouse (lazy)."""
+    ents = entities(clean)
+    dims = warehouse_dimensions(ents, existing)
+    return {**{f"oltp_{n}": df for n, df in ents.items()}, **dims,
+            "dim_date": observed_calendar(clean, DATE_COLUMNS), **warehouse_facts(ents, dims)}
 
 
 def load_warehouse(clean: DataFrame, out_dir: str, existing_dir: str | None = None) -> tuple[dict[str, str], DataFrame]:
-    """Write every warehouse table (entities parents first, then dimensions,
-    then facts) and return the paths and a per-stage status table."""
+    """Load the warehouse parents first: entities and calendar, then the
+    dimensions built from the stored entities, then the facts built from the
+    stored entities and dimensions. Returns the paths and a status per stage."""
     spark = clean.sparkSession
+    root = out_dir.rstrip("/")
     existing = None
     if existing_dir:
         existing = {n: read_written(spark, f"{existing_dir.rstrip('/')}/{n}") for n in ("dim_customer", "dim_account", "dim_loan")}
-    tables = build_warehouse(clean, existing)
-    paths = write_tables(tables, out_dir)
-    status = [(name, "loaded", path) for name, path in paths.items()]
-    return paths, spark.createDataFrame(status, "table_name string, status string, path string")
+    status = []
+    paths = write_tables({**{f"oltp_{n}": df for n, df in entities(clean).items()},
+                          "dim_date": observed_calendar(clean, DATE_COLUMNS)}, root)
+    status.append(("entities", "loaded", len(paths)))
+    ents = {n: read_written(spark, paths[f"oltp_{n}"]) for n in ENTITY_KEYS}
+    dim_paths = write_tables(warehouse_dimensions(ents, existing), root)
+    status.append(("dimensions", "loaded", len(dim_paths)))
+    dims = {n: read_written(spark, p) for n, p in dim_paths.items()}
+    fact_paths = write_tables(warehouse_facts(ents, dims), root)
+    status.append(("facts", "loaded", len(fact_paths)))
+    paths.update(dim_paths)
+    paths.update(fact_paths)
+    return paths, spark.createDataFrame(status, "stage string, status string, tables int")
 
 
 def bank_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -212,10 +234,13 @@ def bank_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def bank_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks on the warehouse before publishing; raises if a check fails."""
+def bank_quality_gate(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Load the warehouse into a staging folder and check it before
+    publishing: tables present, required keys not null, no orphan keys, and
+    source-to-fact row counts. Raises if a check fails."""
     clean = stage(cleaned(spark, data_dir, dedup_first=False))
-    wh = build_warehouse(clean)
+    paths, _status = load_warehouse(clean, staging_dir or work_path(spark, "bank_staging"))
+    wh = {n: read_written(spark, p) for n, p in paths.items()}
     expected = ["dim_customer", "dim_account", "dim_loan", "dim_date", "fact_transaction", "fact_loan"]
     facts = {
         "fact_transaction": {"required": ["transaction_id", "account_sk", "customer_sk"],
@@ -227,8 +252,7 @@ def bank_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         ("fact_transaction", clean.select("transaction_id").distinct(), wh["fact_transaction"]),
         ("fact_loan", clean.select("loan_id").where(F.col("loan_id").isNotNull()).distinct(), wh["fact_loan"]),
     ]
-    report = check_report(wh, expected, facts, counts)
-    return enforce_gate(report)
+    return enforce_gate(check_report(wh, expected, facts, counts))
 
 
 # Keyed loads and row changes ------------------------------------------------

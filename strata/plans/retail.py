@@ -22,7 +22,7 @@ from strata.operators.keys import rank_by
 from strata.operators.modeling import attach_keys, build_dimension
 from strata.operators.reports import percentile_cutoff, top_groups, top_k, with_max_ties
 from strata.session import stage, work_path
-from strata.sources.sinks import read_written, write_tables
+from strata.sources.sinks import load_star, read_written
 from strata.sources.tables import read_table
 
 MONEY = "decimal(20,2)"
@@ -125,14 +125,26 @@ def retail_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Clean the raw lines, build the star, write the five dimensions and the
     fact (dimensions first) and return the written fact joined back to its
     dimensions."""
-    star = build_star(stage(cleaned(spark, data_dir)))
+    lines = stage(cleaned(spark, data_dir))
+    star = build_star(lines)
     root = out_dir or work_path(spark, "retail_star")
-    paths = write_tables(star.tables(), root)
+    dims = {f"dim_{n}": star.dim(n) for n in DIMENSIONS}
+
+    def facts(stored):
+        keyed = RetailStar(lines, {n: stored[f"dim_{n}"] for n in DIMENSIONS})
+        return {"fact_sales": keyed.fact()}
+
+    paths = load_star(spark, root, dims, facts)
     back = {name: read_written(spark, p) for name, p in paths.items()}
     written = RetailStar(None, {n: back[f"dim_{n}"] for n in DIMENSIONS}, back["fact_sales"])
     return star_lines(written)
 
 
+def _lines(spark: SparkSession, data_dir: str, lines: DataFrame | None) -> DataFrame:
+    """The given cleaned lines, or the cleaned lines of ``data_dir``."""
+    return lines if lines is not None else cleaned(spark, data_dir)
+
+
 def _star(spark: SparkSession, data_dir: str) -> RetailStar:
     return build_star(stage(cleaned(spark, data_dir)))
 
@@ -157,12 +169,12 @@ def category_city_profit(star: RetailStar) -> DataFrame:
     return out.orderBy(F.col("total_profit").desc_nulls_first(), "category", "city")
 
 
-def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Revenue per calendar year and month of the order date, in time order.
 
     Grouping the cleaned lines equals grouping the star's fact by its date
     dimension (lines without a date have no date key and drop out)."""
-    joined = cleaned(spark, data_dir).where(F.col("order_date").isNotNull())
+    joined = _lines(spark, data_dir, lines).where(F.col("order_date").isNotNull())
     out = joined.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         _money_sum("amount").alias("total_sales"))
     return out.orderBy("year", "month")
@@ -241,30 +253,30 @@ def city_revenue_pareto(spark: SparkSession, data_dir: str, cutoff: float = 0.80
 
 # Dashboard reports on the cleaned flat lines --------------------------------
 
-def revenue_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_subcategory(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Total revenue per sub-category, largest first."""
-    out = cleaned(spark, data_dir).groupBy("sub_category").agg(_money_sum("amount").alias("total_revenue"))
+    out = _lines(spark, data_dir, lines).groupBy("sub_category").agg(_money_sum("amount").alias("total_revenue"))
     return out.orderBy(F.col("total_revenue").desc_nulls_last(), "sub_category")
 
 
-def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_state(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Revenue and line count per state, largest revenue first."""
-    out = cleaned(spark, data_dir).groupBy("state").agg(
+    out = _lines(spark, data_dir, lines).groupBy("state").agg(
         _money_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("total_orders"))
     return out.orderBy(F.col("total_sales").desc_nulls_last(), "state")
 
 
-def seasonal_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_sales(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Revenue per month of the year over all years."""
-    lines = cleaned(spark, data_dir).where(F.col("order_date").isNotNull())
+    lines = _lines(spark, data_dir, lines).where(F.col("order_date").isNotNull())
     out = lines.groupBy(F.month("order_date").alias("month_number")).agg(_money_sum("amount").alias("total_sales"))
     name = F.date_format(F.make_date(F.lit(2000), F.col("month_number"), F.lit(1)), "MMMM")
     return out.select(name.alias("month_name"), "month_number", "total_sales").orderBy("month_number")
 
 
-def daily_sales(spark: SparkSession, data_dir: str, by_subcategory: bool = False) -> DataFrame:
+def daily_sales(spark: SparkSession, data_dir: str, by_subcategory: bool = False, lines: DataFrame | None = None) -> DataFrame:
     """Revenue per order date (optionally per sub-category) with month labels."""
-    lines = cleaned(spark, data_dir).where(F.col("order_date").isNotNull())
+    lines = _lines(spark, data_dir, lines).where(F.col("order_date").isNotNull())
     sub = F.col("sub_category") if by_subcategory else F.lit(None).cast("string")
     g = lines.groupBy("order_date", sub.alias("sub_category")).agg(_money_sum("amount").alias("total_sales"))
     return g.select(
@@ -276,50 +288,50 @@ def daily_sales(spark: SparkSession, data_dir: str, by_subcategory: bool = False
     )
 
 
-def top_subcategories_by_quantity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_subcategories_by_quantity(spark: SparkSession, data_dir: str, k: int = 5, lines: DataFrame | None = None) -> DataFrame:
     """The k sub-categories selling the most units."""
-    return top_groups(cleaned(spark, data_dir), "sub_category", F.sum("quantity").cast("bigint"), "units", k)
+    return top_groups(_lines(spark, data_dir, lines), "sub_category", F.sum("quantity").cast("bigint"), "units", k)
 
 
-def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10, lines: DataFrame | None = None) -> DataFrame:
     """The k customer names with the most revenue, with their line counts."""
-    g = cleaned(spark, data_dir).groupBy("customer_name").agg(
+    g = _lines(spark, data_dir, lines).groupBy("customer_name").agg(
         _money_sum("amount").alias("total_revenue"), F.count(F.lit(1)).alias("order_count"))
     ranked = top_k(g, [F.col("total_revenue").desc_nulls_last(), F.col("customer_name").asc_nulls_last()], k)
     return ranked.select("rank", "customer_name", "total_revenue", "order_count")
 
 
-def best_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_month(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """The calendar month with the highest revenue (earliest wins a tie)."""
-    lines = cleaned(spark, data_dir).where(F.col("order_date").isNotNull())
+    lines = _lines(spark, data_dir, lines).where(F.col("order_date").isNotNull())
     g = lines.groupBy(F.trunc("order_date", "month").alias("sales_month")).agg(_money_sum("amount").alias("total_sales"))
     return top_k(g, [F.col("total_sales").desc_nulls_last(), F.col("sales_month").asc()], 1, None)
 
 
-def top_recurring_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_recurring_customers(spark: SparkSession, data_dir: str, k: int = 5, lines: DataFrame | None = None) -> DataFrame:
     """The k customer names with the most lines."""
-    return top_groups(cleaned(spark, data_dir), "customer_name", F.count(F.lit(1)), "order_count", k)
+    return top_groups(_lines(spark, data_dir, lines), "customer_name", F.count(F.lit(1)), "order_count", k)
 
 
-def top_categories_by_revenue(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_categories_by_revenue(spark: SparkSession, data_dir: str, k: int = 5, lines: DataFrame | None = None) -> DataFrame:
     """The k categories with the most revenue."""
-    return top_groups(cleaned(spark, data_dir), "category", _money_sum("amount"), "total_revenue", k)
+    return top_groups(_lines(spark, data_dir, lines), "category", _money_sum("amount"), "total_revenue", k)
 
 
-def top_subcategories_by_revenue(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_subcategories_by_revenue(spark: SparkSession, data_dir: str, k: int = 5, lines: DataFrame | None = None) -> DataFrame:
     """The k sub-categories with the most revenue."""
-    return top_groups(cleaned(spark, data_dir), "sub_category", _money_sum("amount"), "total_revenue", k)
+    return top_groups(_lines(spark, data_dir, lines), "sub_category", _money_sum("amount"), "total_revenue", k)
 
 
-def top_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_payment_mode(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """The most used payment mode and its line count."""
-    g = cleaned(spark, data_dir).groupBy("payment_mode").agg(F.count(F.lit(1)).alias("usage_count"))
+    g = _lines(spark, data_dir, lines).groupBy("payment_mode").agg(F.count(F.lit(1)).alias("usage_count"))
     return top_k(g, [F.col("usage_count").desc(), F.col("payment_mode").asc_nulls_last()], 1, None)
 
 
-def top_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_city(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """The city with the highest revenue."""
-    g = cleaned(spark, data_dir).groupBy("city").agg(_money_sum("amount").alias("total_sales"))
+    g = _lines(spark, data_dir, lines).groupBy("city").agg(_money_sum("amount").alias("total_sales"))
     return top_k(g, [F.col("total_sales").desc_nulls_last(), F.col("city").asc_nulls_last()], 1, None)
 
 
@@ -345,10 +357,11 @@ def retail_dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     temporary view of the same name, read back from storage) and return a
     manifest ``(report_name, path, row_count)``."""
     root = (out_dir or work_path(spark, "retail_dashboard")).rstrip("/")
+    lines = stage(cleaned(spark, data_dir))
     manifests = []
     for name, job in DASHBOARD_REPORTS.items():
         path = f"{root}/{name}"
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
+        job(spark, data_dir, lines=lines).write.mode("overwrite").parquet(path)
         back = spark.read.parquet(path)
         back.createOrReplaceTempView(name)
         manifests.append(back.agg(F.count(F.lit(1)).alias("row_count"))

@@ -7,7 +7,7 @@ where a job must report what landed. Output paths come from the caller (or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +71,15 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str
         return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
                                numPartitions=num_partitions or 1, properties=props)
     return spark.read.jdbc(url, table, properties=props)
+
+
+def load_star(spark: SparkSession, root: str, dims: Mapping[str, DataFrame],
+              build_facts: Callable[[dict[str, DataFrame]], Mapping[str, DataFrame]],
+              fmt: str = "parquet") -> dict[str, str]:
+    """Write the dimensions, read them back, build the facts from the stored
+    dimensions (so fact keys are the stored keys and no dimension is
+    recomputed) and write the facts. Returns every table's path."""
+    paths = write_tables(dims, root, fmt)
+    stored = {name: read_written(spark, path, fmt) for name, path in paths.items()}
+    paths.update(write_tables(build_facts(stored), root, fmt))
+    return paths
