@@ -46,9 +46,10 @@ def orphan_rows(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | N
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (means, bounds, totals) to
-    every row. The one-row side is broadcast; no data reaches the driver."""
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    every row as an uncorrelated scalar subquery: it runs once, its single row
+    is shipped to the tasks, and no join or driver round trip is planned."""
+    packed = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("_s")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
 
 
 def lookup_surrogate(df: DataFrame, dim: DataFrame, natural: str, sk: str) -> tuple[DataFrame, DataFrame]:
