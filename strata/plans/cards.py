@@ -15,7 +15,7 @@ from strata.operators.cleaning import fill_constants
 from strata.operators.modeling import attach_keys, build_dimension
 from strata.operators.quality import null_counts
 from strata.session import stage, work_path
-from strata.sources.sinks import read_written, write_tables
+from strata.sources.sinks import load_star, read_written
 from strata.sources.tables import read_table
 
 # Column defaults for missing values.
@@ -40,20 +40,22 @@ def clean_cards(raw: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def build_star(clean: DataFrame) -> dict[str, DataFrame]:
-    """Dimensions first, then the fact (one row per cleaned row)."""
-    dims = {
+def build_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
+    return {
         "dim_transaction": build_dimension(clean, TRANSACTION, "transaction_id"),
         "dim_customer": build_dimension(clean, CUSTOMER, "customer_id"),
         "dim_employee": build_dimension(clean, EMPLOYEE, "employee_id"),
     }
+
+
+def build_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """One fact row per cleaned row with the three dimension keys."""
     keyed = attach_keys(clean, [
         (dims["dim_transaction"], TRANSACTION, "transaction_id"),
         (dims["dim_customer"], CUSTOMER, "customer_id"),
         (dims["dim_employee"], EMPLOYEE, "employee_id"),
     ])
-    fact = keyed.select("transaction_id", "customer_id", "employee_id", *[F.col(f"`{c}`") for c in FACT_MEASURES])
-    return {**dims, "fact_transaction": fact}
+    return keyed.select("transaction_id", "customer_id", "employee_id", *[F.col(f"`{c}`") for c in FACT_MEASURES])
 
 
 def card_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +64,17 @@ def card_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     written beside the tables."""
     clean = stage(clean_cards(read_table(spark, data_dir, "card_txns")))
     root = out_dir or work_path(spark, "card_star")
-    tables = build_star(clean)
-    tables["null_counts_after_fill"] = null_counts(clean)
-    paths = write_tables(tables, root)
+    dims = {**build_dimensions(clean), "null_counts_after_fill": null_counts(clean)}
+    paths = load_star(spark, root, dims, lambda stored: {"fact_transaction": build_fact(clean, stored)})
     return read_written(spark, paths["fact_transaction"])
+
+
+# Reference SQL (DuckDB dialect) for the fact without its surrogate keys,
+# over a view ``card_txns`` of the raw table.
+CARD_FACT_MEASURES_SQL = """
+SELECT Amount AS amount, coalesce(Credit_Card_Number, 0) AS credit_card_number, coalesce(IBAN, 'Unknown') AS iban,
+       coalesce(Currency_Code, 'N/A') AS currency_code, coalesce(Random_Number, -1.0) AS random_number,
+       coalesce(Category, 'N/A') AS category, coalesce("Group", 'N/A') AS "group",
+       coalesce(Is_Active, 'Unknown') AS is_active, Last_Updated AS last_updated
+FROM card_txns WHERE Last_Updated IS NOT NULL
+"""

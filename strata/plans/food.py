@@ -17,7 +17,7 @@ from strata.operators.keys import add_dense_key
 from strata.operators.quality import cleaning_audit
 from strata.plans.sql_common import WS
 from strata.session import stage, work_path
-from strata.sources.sinks import publish_zones, read_written, write_tables
+from strata.sources.sinks import load_star, publish_zones, read_written, write_tables
 from strata.sources.tables import read_table
 
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "dd-MM-yyyy")
@@ -35,18 +35,31 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return df.withColumn("Date", parse_date("Date", DATE_FORMATS))
 
 
-def build_model(clean: DataFrame) -> dict[str, DataFrame]:
-    """Product, customer, staff and transaction tables, each keyed from 0."""
-    product = build_dimension(clean, PRODUCT, "product_id", start=0)
-    customer = build_dimension(clean, CUSTOMER, "customer_id", start=0)
-    staff = build_dimension(clean, STAFF, "staff_id", start=0)
+def build_entities(clean: DataFrame) -> dict[str, DataFrame]:
+    """Product, customer and staff tables, each keyed from 0."""
+    return {
+        "product": build_dimension(clean, PRODUCT, "product_id", start=0),
+        "customer": build_dimension(clean, CUSTOMER, "customer_id", start=0),
+        "staff": build_dimension(clean, STAFF, "staff_id", start=0),
+    }
+
+
+def build_transactions(clean: DataFrame, ents: dict[str, DataFrame]) -> DataFrame:
+    """One transaction per cleaned row, keyed from 0, with the entity keys
+    found by matching all their attributes (null matches null)."""
     rows = add_dense_key(clean, clean.columns, "transaction_id", start=0)
-    keyed = attach_keys(rows, [(product, PRODUCT, "product_id"), (customer, CUSTOMER, "customer_id"),
-                               (staff, STAFF, "staff_id")])
+    keyed = attach_keys(rows, [(ents["product"], PRODUCT, "product_id"), (ents["customer"], CUSTOMER, "customer_id"),
+                               (ents["staff"], STAFF, "staff_id")])
     tx = keyed.select("transaction_id", F.col("Date").alias("date"), "product_id", "customer_id", "staff_id",
                       F.col("ProductName").alias("product_name"), F.col("Quantity").alias("quantity"),
                       F.col("UnitPrice").alias("unit_price"), F.col("TotalSales").alias("total_sales"))
-    return {"product": product, "customer": customer, "staff": staff, "transaction": tx}
+    return tx
+
+
+def build_model(clean: DataFrame) -> dict[str, DataFrame]:
+    """Product, customer, staff and transaction tables (lazy)."""
+    ents = build_entities(clean)
+    return {**ents, "transaction": build_transactions(clean, ents)}
 
 
 def food_retail_model_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,9 +69,10 @@ def food_retail_model_load(spark: SparkSession, data_dir: str, out_dir: str | No
     raw = read_table(spark, data_dir, "food_sales")
     clean = stage(clean_sales(raw))
     root = (out_dir or work_path(spark, "food")).rstrip("/")
-    tables = build_model(clean)
-    paths = write_tables(tables, f"{root}/model")
-    publish_zones(spark, {"rawdata": {"food_sales": raw}, "cleaneddata": tables}, f"{root}/zones")
+    paths = load_star(spark, f"{root}/model", build_entities(clean),
+                      lambda stored: {"transaction": build_transactions(clean, stored)})
+    stored = {name: read_written(spark, path) for name, path in paths.items()}
+    publish_zones(spark, {"rawdata": {"food_sales": raw}, "cleaneddata": stored}, f"{root}/zones")
     return read_written(spark, paths["transaction"])
 
 

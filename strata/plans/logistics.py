@@ -17,7 +17,7 @@ from strata.functions.numeric import revenue_measures, round_binary_even
 from strata.operators.cleaning import fill_constants, impute_mean
 from strata.operators.modeling import build_dimension
 from strata.session import stage, work_path
-from strata.sources.sinks import publish_zones, read_written, write_tables
+from strata.sources.sinks import load_star, publish_zones, read_written
 from strata.sources.tables import read_table
 
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "dd-MM-yyyy")
@@ -44,8 +44,8 @@ def first_by_transaction(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return picked.select(key, *[F.col("_r").getField(c).alias(c) for c in others])
 
 
-def build_star(clean: DataFrame) -> dict[str, DataFrame]:
-    dims = {
+def build_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
+    return {
         "dim_customer": first_by_transaction(clean, "Customer_ID", CUSTOMER),
         "dim_product": first_by_transaction(clean, "Product_ID", PRODUCT),
         "dim_warehouse": build_dimension(first_by_transaction(clean, "Warehouse_Code", WAREHOUSE),
@@ -54,18 +54,22 @@ def build_star(clean: DataFrame) -> dict[str, DataFrame]:
         "dim_payment": build_dimension(clean, ["Payment_Type"], "payment_id"),
         "dim_date": build_dimension(clean.where(F.col("Date").isNotNull()), ["Date"], "date_key"),
     }
+
+
+def build_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """One fact row per input row with warehouse and payment keys and the
+    revenue measures, each rounded once at the end."""
     m = revenue_measures("Quantity", "Unit_Price", "Discount_Rate", "Total_Cost")
     fact = (clean.join(dims["dim_warehouse"].select("Warehouse_Code", "warehouse_id"), "Warehouse_Code", "left")
             .join(dims["dim_payment"], "Payment_Type", "left"))
     r2 = round_binary_even
-    fact = fact.select(
+    return fact.select(
         F.col("Transaction_ID").alias("transaction_id"), F.col("Date").alias("date"),
         F.col("Customer_ID").alias("customer_id"), F.col("Product_ID").alias("product_id"),
         "warehouse_id", "payment_id", F.col("Quantity").alias("quantity"),
         r2(F.col("Unit_Price")).alias("unit_price"), r2(F.col("Total_Cost")).alias("total_cost"),
         *[r2(m[n]).alias(n) for n in ("revenue", "discount_amount", "net_revenue", "profit")],
     )
-    return {**dims, "fact_sales": fact}
 
 
 def logistics_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,8 +78,27 @@ def logistics_star_load(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = read_table(spark, data_dir, "logistics_orders")
     clean = stage(clean_orders(raw))
     root = (out_dir or work_path(spark, "logistics")).rstrip("/")
-    tables = build_star(clean)
-    paths = write_tables(tables, f"{root}/star")
+    paths = load_star(spark, f"{root}/star", build_dimensions(clean),
+                      lambda stored: {"fact_sales": build_fact(clean, stored)})
     publish_zones(spark, {"rawdata": {"logistics_orders": raw}, "cleaneddata": {"logistics_orders": clean}},
                   f"{root}/zones")
     return read_written(spark, paths["fact_sales"])
+
+
+# Reference SQL (DuckDB dialect) for the fact without its surrogate keys,
+# over a view ``logistics_orders`` of the raw table.
+LOGISTICS_FACT_MEASURES_SQL = """
+WITH m AS (SELECT AVG(Unit_Price) AS up, AVG(Total_Cost) AS tc FROM logistics_orders),
+c AS (SELECT Transaction_ID, Date, Customer_ID, Product_ID, Quantity,
+             coalesce(Unit_Price, (SELECT up FROM m)) AS unit_price, coalesce(Total_Cost, (SELECT tc FROM m)) AS total_cost,
+             coalesce(Discount_Rate, 0.0) AS rate FROM logistics_orders)
+SELECT Transaction_ID AS transaction_id,
+       CAST(COALESCE(try_strptime(Date, '%Y-%m-%d'), try_strptime(Date, '%m/%d/%Y'), try_strptime(Date, '%d-%m-%Y')) AS DATE) AS date,
+       Customer_ID AS customer_id, Product_ID AS product_id, Quantity AS quantity,
+       round_even(unit_price * 100, 0) / 100 AS unit_price, round_even(total_cost * 100, 0) / 100 AS total_cost,
+       round_even(Quantity * unit_price * 100, 0) / 100 AS revenue,
+       round_even(Quantity * unit_price * rate * 100, 0) / 100 AS discount_amount,
+       round_even((Quantity * unit_price - Quantity * unit_price * rate) * 100, 0) / 100 AS net_revenue,
+       round_even((Quantity * unit_price - Quantity * unit_price * rate - total_cost) * 100, 0) / 100 AS profit
+FROM c
+"""
