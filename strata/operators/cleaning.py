@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.dates import parse_date
+from strata.functions.dates import parse_date, parse_timestamp
 from strata.functions.text import clean_text, snake_case, trim_ws
 from strata.operators.joins import attach_scalars
 
@@ -222,3 +222,78 @@ def cap_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> tuple[Da
     ])).alias("r")).select("r.*")
     drop = [f"_b_{i}" for i in range(len(cols))] + [f"_clip_{i}" for i in range(len(cols))]
     return clipped.drop(*drop), report
+
+
+# Date formats a text column must fully parse by to be inferred as a timestamp.
+INFER_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "dd-MM-yyyy")
+
+
+def infer_types(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """A text column becomes a timestamp if every non-null value parses by
+    the date formats, else a double if every non-null value parses once '$'
+    and ',' are removed, else stays text. One aggregate of failure counts (one
+    number per column) decides; then the columns are cast."""
+    text = string_columns(df)
+    if not text:
+        return df, {}
+    checks = []
+    for i, c in enumerate(text):
+        v = F.col(f"`{c}`")
+        ts_bad = F.count_if(v.isNotNull() & parse_timestamp(v, INFER_FORMATS).isNull())
+        num_bad = F.count_if(v.isNotNull() & F.regexp_replace(v, r"[$,]", "").try_cast("double").isNull())
+        checks += [ts_bad.alias(f"t{i}"), num_bad.alias(f"n{i}")]
+    row = df.agg(*checks).collect()[0]
+    kinds = {}
+    exprs = {}
+    for i, c in enumerate(text):
+        if row[f"t{i}"] == 0:
+            kinds[c] = "timestamp"
+            exprs[c] = parse_timestamp(F.col(f"`{c}`"), INFER_FORMATS)
+        elif row[f"n{i}"] == 0:
+            kinds[c] = "double"
+            exprs[c] = F.regexp_replace(F.col(f"`{c}`"), r"[$,]", "").try_cast("double")
+    return (df.withColumns(exprs) if exprs else df), kinds
+
+
+def impute_median_mode(df: DataFrame) -> DataFrame:
+    """Numeric nulls take the median, text nulls the most frequent value (the
+    lowest value wins a tie). One aggregate, broadcast back."""
+    nums = numeric_columns(df)
+    texts = string_columns(df)
+    aggs = [F.median(F.col(f"`{c}`")).alias(f"_md{i}") for i, c in enumerate(nums)]
+    aggs += [F.mode(F.col(f"`{c}`"), True).alias(f"_mo{i}") for i, c in enumerate(texts)]
+    if not aggs:
+        return df
+    stats = df.agg(*aggs)
+    out = attach_scalars(df, stats)
+    exprs = {c: F.coalesce(F.col(f"`{c}`").cast("double"), F.col(f"_md{i}")) for i, c in enumerate(nums)}
+    exprs.update({c: F.coalesce(F.col(f"`{c}`"), F.col(f"_mo{i}")) for i, c in enumerate(texts)})
+    out = out.withColumns(exprs)
+    return out.drop(*[f"_md{i}" for i in range(len(nums))], *[f"_mo{i}" for i in range(len(texts))])
+
+
+# Readings of an ambiguous date column: day-first and month-first forms,
+# plus the unambiguous ISO and long English forms.
+DAY_FIRST = ("d/M/yyyy", "d-M-yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm",
+             "yyyy-MM-dd'T'HH:mm:ss", "MMMM d, yyyy")
+MONTH_FIRST = ("M/d/yyyy", "M-d-yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm",
+               "yyyy-MM-dd'T'HH:mm:ss", "MMMM d, yyyy")
+
+
+def choose_date_order(df: DataFrame, col: str) -> DataFrame:
+    """Read ``col`` day-first or month-first, whichever parses more non-null
+    values (repeats included; day-first wins a tie), and parse it that way.
+
+    The two parse counts come from one aggregate joined back as a one-row
+    broadcast; the data never reaches the driver.
+    """
+    v = trim_ws(col)
+    day = F.to_date(parse_timestamp(v, DAY_FIRST))
+    month = F.to_date(parse_timestamp(v, MONTH_FIRST))
+    counts = df.agg(F.count(day).alias("_day"), F.count(month).alias("_month"))
+    reading = F.when(F.col("_day") >= F.col("_month"), "day_first").otherwise("month_first")
+    texts = df.select(v.alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    out = attach_scalars(texts, counts).withColumn("reading", reading)
+    parsed = F.when(F.col("reading") == "day_first", F.to_date(parse_timestamp("_text", DAY_FIRST))).otherwise(
+        F.to_date(parse_timestamp("_text", MONTH_FIRST)))
+    return out.select(F.col("_text").alias(f"{col}_text"), "reading", parsed.alias(col))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from strata.functions.dates import date_id
 from strata.functions.text import clean_email, clean_phone, clean_text, split_compound, split_first_space, trim_ws
 from strata.operators.cleaning import first_per_key, normalize_names, parse_date_columns, trim_text
-from strata.operators.joins import orphan_rows
 from strata.operators.keys import add_dense_key, extend_dense_key
 from strata.operators.merge import delete_cascade, load_with_rejects, merge_changes, upsert
 from strata.operators.modeling import build_bridge, dense_calendar, observed_calendar

@@ -14,15 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.dates import parse_date, parse_timestamp
+from strata.functions.dates import parse_date
 from strata.functions.numeric import line_total
-from strata.functions.text import trim_ws
-from strata.operators.cleaning import coerce_keys, normalize_names, trim_text
+from strata.operators.cleaning import choose_date_order, coerce_keys, normalize_names, trim_text
 from strata.operators.joins import attach_scalars
 from strata.operators.keys import rank_by
 from strata.operators.quality import profile_storage_types
-from strata.plans.sql_common import WS, date_sql, trim_sql
-from strata.session import stage, work_path
+from strata.plans.sql_common import date_sql, trim_sql
+from strata.session import work_path
 from strata.sources.sinks import read_written, write_tables
 from strata.sources.tables import read_table
 
@@ -222,31 +221,6 @@ def categories_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Column-level -------------------------------------------------------------------
 
-DAY_FIRST = ("d/M/yyyy", "d-M-yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm",
-             "yyyy-MM-dd'T'HH:mm:ss", "MMMM d, yyyy")
-MONTH_FIRST = ("M/d/yyyy", "M-d-yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm",
-               "yyyy-MM-dd'T'HH:mm:ss", "MMMM d, yyyy")
-
-
-def choose_date_order(df: DataFrame, col: str) -> DataFrame:
-    """Read ``col`` day-first or month-first, whichever parses more non-null
-    values (repeats included; day-first wins a tie), and parse it that way.
-
-    The two parse counts come from one aggregate joined back as a one-row
-    broadcast; the data never reaches the driver.
-    """
-    v = trim_ws(col)
-    day = F.to_date(parse_timestamp(v, DAY_FIRST))
-    month = F.to_date(parse_timestamp(v, MONTH_FIRST))
-    counts = df.agg(F.count(day).alias("_day"), F.count(month).alias("_month"))
-    reading = F.when(F.col("_day") >= F.col("_month"), "day_first").otherwise("month_first")
-    texts = df.select(v.alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    out = attach_scalars(texts, counts).withColumn("reading", reading)
-    parsed = F.when(F.col("reading") == "day_first", F.to_date(parse_timestamp("_text", DAY_FIRST))).otherwise(
-        F.to_date(parse_timestamp("_text", MONTH_FIRST)))
-    return out.select(F.col("_text").alias(f"{col}_text"), "reading", parsed.alias(col))
-
-
 def date_order_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the day/month order of the order dates and parse them that way."""
     raw = read_table(spark, data_dir, "ecommerce_orders", ["Order_Date"]).withColumnRenamed("Order_Date", "order_date")

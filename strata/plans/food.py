@@ -6,12 +6,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from strata.functions.dates import parse_date, parse_timestamp
+from strata.functions.dates import parse_date
 from strata.functions.text import strip_symbols
-from strata.operators.cleaning import cap_outliers, fill_by_rule, impute_mean, numeric_columns, string_columns
-from strata.operators.joins import attach_scalars
+from strata.operators.cleaning import (
+    cap_outliers,
+    fill_by_rule,
+    impute_mean,
+    impute_median_mode,
+    infer_types,
+    numeric_columns,
+)
 from strata.operators.modeling import attach_keys, build_dimension
 from strata.operators.keys import add_dense_key
 from strata.operators.quality import cleaning_audit
@@ -87,53 +92,6 @@ def food_zone_publish(spark: SparkSession, data_dir: str, fmt: str = "parquet",
 
 # Automated cleaning ------------------------------------------------------------
 
-INFER_FORMATS = DATE_FORMATS
-
-
-def infer_types(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """A text column becomes a timestamp if every non-null value parses by
-    the date formats, else a double if every non-null value parses once '$'
-    and ',' are removed, else stays text. One aggregate of failure counts (one
-    number per column) decides; then the columns are cast."""
-    text = string_columns(df)
-    if not text:
-        return df, {}
-    checks = []
-    for i, c in enumerate(text):
-        v = F.col(f"`{c}`")
-        ts_bad = F.count_if(v.isNotNull() & parse_timestamp(v, INFER_FORMATS).isNull())
-        num_bad = F.count_if(v.isNotNull() & F.regexp_replace(v, r"[$,]", "").try_cast("double").isNull())
-        checks += [ts_bad.alias(f"t{i}"), num_bad.alias(f"n{i}")]
-    row = df.agg(*checks).collect()[0]
-    kinds = {}
-    exprs = {}
-    for i, c in enumerate(text):
-        if row[f"t{i}"] == 0:
-            kinds[c] = "timestamp"
-            exprs[c] = parse_timestamp(F.col(f"`{c}`"), INFER_FORMATS)
-        elif row[f"n{i}"] == 0:
-            kinds[c] = "double"
-            exprs[c] = F.regexp_replace(F.col(f"`{c}`"), r"[$,]", "").try_cast("double")
-    return (df.withColumns(exprs) if exprs else df), kinds
-
-
-def impute_median_mode(df: DataFrame) -> DataFrame:
-    """Numeric nulls take the median, text nulls the most frequent value (the
-    lowest value wins a tie). One aggregate, broadcast back."""
-    nums = numeric_columns(df)
-    texts = string_columns(df)
-    aggs = [F.median(F.col(f"`{c}`")).alias(f"_md{i}") for i, c in enumerate(nums)]
-    aggs += [F.mode(F.col(f"`{c}`"), True).alias(f"_mo{i}") for i, c in enumerate(texts)]
-    if not aggs:
-        return df
-    stats = df.agg(*aggs)
-    out = attach_scalars(df, stats)
-    exprs = {c: F.coalesce(F.col(f"`{c}`").cast("double"), F.col(f"_md{i}")) for i, c in enumerate(nums)}
-    exprs.update({c: F.coalesce(F.col(f"`{c}`"), F.col(f"_mo{i}")) for i, c in enumerate(texts)})
-    out = out.withColumns(exprs)
-    return out.drop(*[f"_md{i}" for i in range(len(nums))], *[f"_mo{i}" for i in range(len(texts))])
-
-
 def _per_column(one_row: DataFrame, cols: list[str], name: str) -> DataFrame:
     """Turn a one-row aggregate with a column per input column into rows
     ``(column_name, <name>)``."""

@@ -12,7 +12,6 @@ from strata.operators.cleaning import cap_outliers, string_columns
 from strata.operators.quality import describe_columns, distinct_profile as profile_distinct, null_counts
 from strata.operators.quality import quality_summary as table_quality
 from strata.operators.quality import top_values
-from strata.plans.sql_common import WS
 from strata.session import work_path
 from strata.sources.sinks import write_table
 from strata.sources.tables import read_table
