@@ -8,6 +8,7 @@ where a job must report what landed. Output paths come from the caller (or
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +33,22 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet", schema=No
     return r.load(path)
 
 
-def write_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each table under ``root/<name>`` in the given (parents-first) order."""
+def write_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet",
+                 parallel: int = 4) -> dict[str, str]:
+    """Write each table under ``root/<name>``.
+
+    The tables of one call are independent of each other (one tier of a
+    load: dimensions, or facts), so up to ``parallel`` write jobs are
+    submitted at once and share the cluster; callers write parents in an
+    earlier call than children.
+    """
     root = root.rstrip("/")
-    return {name: write_table(df, f"{root}/{name}", fmt) for name, df in tables.items()}
+    items = list(tables.items())
+    if parallel <= 1 or len(items) <= 1:
+        return {name: write_table(df, f"{root}/{name}", fmt) for name, df in items}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        futures = {name: pool.submit(write_table, df, f"{root}/{name}", fmt) for name, df in items}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def publish_zones(spark: SparkSession, zones: Mapping[str, Mapping[str, DataFrame]], root: str,
@@ -44,12 +57,15 @@ def publish_zones(spark: SparkSession, zones: Mapping[str, Mapping[str, DataFram
     manifest ``(zone, table_name, rows_written)`` counted from the read-back
     right after each write (one number per table reaches the driver)."""
     root = root.rstrip("/")
-    rows = []
-    for zone, tables in zones.items():
-        for name, df in tables.items():
-            path = write_table(df, f"{root}/{zone}/{name}", fmt)
-            back = read_written(spark, path, fmt, schema=df.schema if fmt == "csv" else None)
-            rows.append((zone, name, back.count()))
+
+    def publish(zone: str, name: str, df: DataFrame) -> tuple[str, str, int]:
+        path = write_table(df, f"{root}/{zone}/{name}", fmt)
+        back = read_written(spark, path, fmt, schema=df.schema if fmt == "csv" else None)
+        return zone, name, back.count()
+
+    jobs = [(zone, name, df) for zone, tables in zones.items() for name, df in tables.items()]
+    with ThreadPoolExecutor(max_workers=min(4, len(jobs))) as pool:
+        rows = list(pool.map(lambda j: publish(*j), jobs))
     return spark.createDataFrame(rows, "zone string, table_name string, rows_written bigint")
 
 

@@ -48,3 +48,23 @@ def test_profiles(spark):
     assert (q["row_count"], q["missing_cells"], q["duplicate_rows"]) == (5, 3, 1)
     top = [(r["column_name"], r["rank"], r["value"], r["frequency"]) for r in top_values(df, ["c1"], k=2).collect()]
     assert top == [("c1", 1, "a", 2), ("c1", 2, "A", 1)]
+
+
+def test_gate_finds_planted_faults(spark):
+    import pytest
+
+    from strata.operators.quality import QualityGateError, check_report, enforce_gate
+
+    dim = spark.createDataFrame([(1,), (2,)], "k long")
+    fact = spark.createDataFrame([(1, 10), (3, 11), (None, 12)], "k long, id long")
+    tables = {"dim": dim, "fact": fact}
+    report = check_report(tables, ["dim", "fact", "missing"], {"fact": {"required": ["k", "id"], "keys": [("k", "dim")]}},
+                          [("fact", spark.range(5), fact)])
+    got = {(r["table_name"], r["check_name"], r["column_name"]): (r["violations"], r["passed"]) for r in report.collect()}
+    assert got[("missing", "table_exists", "")] == (1, False)
+    assert got[("fact", "not_null", "k")] == (1, False)
+    assert got[("fact", "not_null", "id")] == (0, True)
+    assert got[("fact", "orphan_key", "k")] == (2, False)
+    assert got[("fact", "row_count", "")] == (2, True)
+    with pytest.raises(QualityGateError):
+        enforce_gate(report)
