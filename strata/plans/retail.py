@@ -213,8 +213,9 @@ def top_subcategories_by_profit(spark: SparkSession, data_dir: str, k: int = 10)
     return ranked.select("rank", "sub_category", "avg_profit")
 
 
-def _city_revenue(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("city").agg(_money_sum("amount").alias("revenue"))
+def _city_revenue(lines: DataFrame, by: tuple[str, ...] = ("city",)) -> DataFrame:
+    """Revenue per city (or per ``by`` columns, such as city and state)."""
+    return lines.groupBy(*by).agg(_money_sum("amount").alias("revenue"))
 
 
 def cities_above_percentile(spark: SparkSession, data_dir: str, p: float = 0.95) -> DataFrame:
@@ -238,19 +239,42 @@ def top_city_revenue_share(spark: SparkSession, data_dir: str, p: float = 0.95)
 def city_revenue_pareto(spark: SparkSession, data_dir: str, cutoff: float = 0.80) -> DataFrame:
     """Cities that together make up to ``cutoff`` of revenue, with each
     city's share and the cumulative share (tied cities accumulate together)."""
-    rev = _city_revenue(cleaned(spark, data_dir))
+    return revenue_pareto(_city_revenue(cleaned(spark, data_dir)), ["city"], cutoff)
+
+
+def revenue_pareto(rev: DataFrame, keys: list[str], cutoff: float | None) -> DataFrame:
+    """Share and cumulative share of revenue per group, largest first; tied
+    groups accumulate together (a RANGE frame). With ``cutoff`` only groups
+    whose cumulative share stays within it are kept."""
     total = rev.agg(F.sum("revenue").alias("_total"))
-    # One row per city: a bounded table, so one ordered window is fine here.
+    # One row per location: a bounded table, so one ordered window is fine here.
     w = Window.orderBy(F.col("revenue").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     t = attach_scalars(rev, total).withColumn("_cum", F.sum("revenue").over(w))
-    t = t.where(F.col("_cum") / F.col("_total") <= F.lit(cutoff))
+    if cutoff is not None:
+        t = t.where(F.col("_cum") / F.col("_total") <= F.lit(cutoff))
     return t.select(
-        "city", "revenue",
+        *keys, "revenue",
         F.round(F.col("revenue") * F.lit(100) / F.col("_total"), 2).cast("double").alias("revenue_pct"),
         F.round(F.col("_cum") * F.lit(100) / F.col("_total"), 2).cast("double").alias("cumulative_pct"),
     )
 
 
+def location_cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (city, state) location with its revenue share and cumulative
+    share, without a cutoff, in cumulative order."""
+    rev = _city_revenue(cleaned(spark, data_dir), ("city", "state"))
+    return revenue_pareto(rev, ["city", "state"], None).orderBy("cumulative_pct", "city", "state")
+
+
+def location_revenue_above_percentile(spark: SparkSession, data_dir: str, p: float = 0.95) -> DataFrame:
+    """(city, state) locations whose revenue lies strictly above the
+    interpolated p-th percentile of all location revenues."""
+    rev = _city_revenue(cleaned(spark, data_dir), ("city", "state"))
+    cut = percentile_cutoff(rev, "revenue", p)
+    out = attach_scalars(rev, cut).where(F.col("revenue").cast("double") > F.col("_cutoff"))
+    return out.select("city", "state", "revenue").orderBy(F.col("revenue").desc())
+
+
 # Dashboard reports on the cleaned flat lines --------------------------------
 
 def revenue_by_subcategory(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
@@ -536,3 +560,18 @@ SELECT customer_name, split_part(customer_name, ' ', 1) AS first_name,
        CASE WHEN strpos(customer_name, ' ') > 0 THEN substr(customer_name, strpos(customer_name, ' ') + 1) END AS last_name
 FROM n
 """
+
+LOCATION_CUMULATIVE_REVENUE_SQL = CLEANED_RETAIL_LINES_SQL + """
+, rev AS (SELECT city, state, CAST(SUM(amount) AS DECIMAL(20,2)) AS revenue FROM lines GROUP BY 1, 2),
+cum AS (SELECT city, state, revenue, SUM(revenue) OVER (ORDER BY revenue DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+               SUM(revenue) OVER () AS t FROM rev)
+SELECT city, state, revenue, CAST(ROUND(revenue * 100 / t, 2) AS DOUBLE) AS revenue_pct,
+       CAST(ROUND(c * 100 / t, 2) AS DOUBLE) AS cumulative_pct
+FROM cum
+"""
+
+LOCATION_REVENUE_ABOVE_PERCENTILE_SQL = CLEANED_RETAIL_LINES_SQL + """
+, rev AS (SELECT city, state, CAST(SUM(amount) AS DECIMAL(20,2)) AS revenue FROM lines GROUP BY 1, 2)
+SELECT city, state, revenue FROM rev
+WHERE CAST(revenue AS DOUBLE) > (SELECT quantile_cont(CAST(revenue AS DOUBLE), 0.95) FROM rev)
+"""
