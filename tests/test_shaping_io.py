@@ -66,3 +66,24 @@ def test_publish_zones_counts_from_storage(spark, scratch):
     again = publish_zones(spark, {"rawdata": {"a": a}, "cleaneddata": {"b": b}}, scratch, "csv")
     assert sorted(tuple(r) for r in manifest.collect()) == [("cleaneddata", "b", 3), ("rawdata", "a", 5)]
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in manifest.collect())
+
+
+def test_reconcile_prices(spark):
+    from strata.operators.shaping import reconcile_prices
+    df = spark.createDataFrame([(10.0, None, 2.5), (10.0, None, None), (10.0, 12.345, None), (None, 5.0, None)],
+                               "price double, original_price double, saving double")
+    got = [tuple(r) for r in reconcile_prices(df).collect()]
+    assert got == [(10.0, 12.5, 2.5), (10.0, 10.0, 0.0), (10.0, 12.35, 2.35), (None, 5.0, None)]
+
+
+def test_primary_and_foreign_keys(spark):
+    from strata.operators.modeling import ensure_primary_key, infer_keys
+    customers = spark.createDataFrame([(1, "a"), (2, "b")], "customer_id int, name string")
+    orders = spark.createDataFrame([("x", 1), ("y", 1), ("x", 1)], "code string, customer_id int")
+    assert ensure_primary_key(customers, "customer").columns == ["customer_id", "name"]
+    keyed = ensure_primary_key(orders, "order", ["code"])
+    assert sorted(r["order_id"] for r in keyed.collect()) == [1, 2]
+    roles = {(r["table_name"], r["column_name"], r["role"], r["references"]) for r in
+             infer_keys({"customer": customers, "order": keyed}).collect()}
+    assert roles == {("customer", "customer_id", "primary_key", None), ("order", "order_id", "primary_key", None),
+                     ("order", "customer_id", "foreign_key", "customer")}
