@@ -44,3 +44,28 @@ def with_max_ties(df: DataFrame, value: str) -> DataFrame:
 def percentile_cutoff(df: DataFrame, value: str, p: float) -> DataFrame:
     """One-row table with the exact, linearly interpolated ``p``-th percentile."""
     return df.agg(F.percentile(F.col(value).cast("double"), F.lit(p)).alias("_cutoff"))
+
+
+def order_totals(lines: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accept order lines against an inventory and total each order.
+
+    ``lines`` has (order_id, product_id, quantity); ``inventory`` has
+    (product_id, price, stock). A line is accepted when its product is known
+    and 0 < quantity <= stock (each line checked on its own); accepted lines
+    of one product merge. Returns (order totals, every line with its
+    ``reason``: 'accepted', 'unknown_product', 'bad_quantity' or
+    'insufficient_stock').
+    """
+    inv = inventory.select("product_id", "price", "stock").withColumn("_known", F.lit(True))
+    checked = lines.join(inv, "product_id", "left")
+    reason = (F.when(F.col("_known").isNull(), "unknown_product")
+              .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
+              .when(F.col("quantity") > F.col("stock"), "insufficient_stock")
+              .otherwise("accepted"))
+    checked = checked.withColumn("reason", reason).drop("_known")
+    accepted = checked.where(F.col("reason") == "accepted").groupBy("order_id", "product_id", "price").agg(
+        F.sum("quantity").alias("quantity"))
+    totals = accepted.groupBy("order_id").agg(
+        F.round(F.sum(F.col("price") * F.col("quantity")), 2).alias("total"),
+        F.sum("quantity").alias("items"))
+    return totals, checked.select("order_id", "product_id", "quantity", "reason")

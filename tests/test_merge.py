@@ -53,3 +53,15 @@ def test_delete_cascades_to_grandchildren(spark):
     assert rows(after["transaction"]) == [(200, 20)]
     assert {r["table_name"]: (r["rows_before"], r["rows_deleted"], r["rows_after"]) for r in report.collect()} == {
         "customer": (2, 1, 1), "account": (2, 1, 1), "transaction": (3, 2, 1)}
+
+
+def test_order_totals_accept_and_merge(spark):
+    from strata.operators.reports import order_totals
+    # Made-up shop inventory and order lines.
+    inv = spark.createDataFrame([("p1", 2.5, 5), ("p2", 10.0, 1)], "product_id string, price double, stock int")
+    lines = spark.createDataFrame([(1, "p1", 2), (1, "p1", 3), (1, "p2", 2), (1, "zz", 1), (2, "p2", 1), (2, "p1", 0)],
+                                  "order_id int, product_id string, quantity int")
+    totals, checked = order_totals(lines, inv)
+    assert rows(totals) == [(1, 12.5, 5), (2, 10.0, 1)]
+    assert sorted(r["reason"] for r in checked.collect()) == [
+        "accepted", "accepted", "accepted", "bad_quantity", "insufficient_stock", "unknown_product"]
