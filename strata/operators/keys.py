@@ -9,7 +9,7 @@ of the earlier buckets through a broadcast join:
   groups are even whatever the data looks like.
 * ``rank_by`` first collapses the rows to (value, multiplicity), so a value
   held by a third of all rows is one row, then range-buckets the distinct
-  values by their quantiles.
+  values by quantile cut points of the values.
 """
 
 from __future__ import annotations
@@ -75,27 +75,27 @@ def rank_by(df: DataFrame, value: str | Column, out: str = "rank", partition: Se
 
     rank = 1 + number of rows (distinct values with ``dense``) in the same
     partition that sort strictly before the row. Ties share a rank. Null values
-    rank together, first or last. The value must be numeric; the quantile cut
-    points (at most ``buckets`` numbers) are the only data brought to the
-    driver.
-    """
-    from pyspark.ml.feature import Bucketizer
+    rank together, first or last. The value must be numeric.
 
+    The whole computation is one lazy plan: the bucket cut points are an
+    approximate-percentile aggregate read as a scalar subquery, each distinct
+    value finds its bucket by comparing with the cut points, values are ranked
+    inside their bucket in parallel, and bucket offsets (at most ``buckets``
+    rows per partition) are added back.
+    """
     part = list(partition)
     v = F.col(value) if isinstance(value, str) else value
     base = df.withColumn("_rv", v)
     counts = base.groupBy(*part, "_rv").agg(F.count(F.lit(1)).alias("_rc"))
     if dense:
         counts = counts.withColumn("_rc", F.lit(1).cast("long"))
-    nonnull = counts.filter(F.col("_rv").isNotNull()).withColumn("_rd", F.col("_rv").cast("double"))
+    nonnull = counts.where(F.col("_rv").isNotNull())
 
     b = buckets or default_buckets(df)
-    probs = [i / b for i in range(1, b)]
-    cuts = sorted(set(nonnull.approxQuantile("_rd", probs, 0.0005))) if b > 1 else []
-    splits = [float("-inf"), *[c for c in cuts if c not in (float("inf"), float("-inf"))], float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_rd", outputCol="_rb", handleInvalid="keep").transform(nonnull)
-    if descending:
-        bucketed = bucketed.withColumn("_rb", F.lit(len(splits)) - F.col("_rb"))
+    probs = [i / b for i in range(1, b)] or [0.5]
+    cuts = nonnull.agg(F.percentile_approx(F.col("_rv").cast("double"), probs, 10000).alias("_cuts"))
+    position = F.size(F.filter(F.col("_cuts"), lambda x: x <= F.col("_rv").cast("double")))
+    bucketed = attach_scalars(nonnull, cuts).withColumn("_rb", -position if descending else position).drop("_cuts")
     vorder = F.col("_rv").desc() if descending else F.col("_rv").asc()
     within = Window.partitionBy(*part, "_rb").orderBy(vorder).rowsBetween(Window.unboundedPreceding, -1)
     ranked = bucketed.withColumn("_rw", F.coalesce(F.sum("_rc").over(within), F.lit(0)))
@@ -111,15 +111,14 @@ def rank_by(df: DataFrame, value: str | Column, out: str = "rank", partition: Se
     if part:
         nonnull_ranked = null_safe_join(null_safe_join(ranked, offsets, [*part, "_rb"]), totals, part, "left")
     else:
-        # Without a partition, offsets has at most `b` + 1 rows and totals one.
+        # Without a partition, offsets has at most `b` rows and totals one.
         nonnull_ranked = attach_scalars(ranked.join(F.broadcast(offsets), ["_rb"]), totals)
     lead = F.col("_rnull") if nulls_first else F.lit(0)
     nonnull_ranked = nonnull_ranked.select(
         *part, "_rv", (F.lit(1) + lead + F.col("_ro") + F.col("_rw")).alias(out))
-    null_rows = counts.filter(F.col("_rv").isNull())
+    null_rows = counts.where(F.col("_rv").isNull())
     null_rows = null_safe_join(null_rows, totals, part, "left") if part else attach_scalars(null_rows, totals)
     null_rows = null_rows.select(
         *part, "_rv", (F.lit(1) if nulls_first else F.lit(1) + F.col("_rall")).alias(out))
     table = nonnull_ranked.unionByName(null_rows).withColumn(out, F.col(out).cast("int"))
     return null_safe_join(base, table, [*part, "_rv"], "left").drop("_rv")
-
