@@ -307,7 +307,7 @@ def delete_customer_cascade(spark: SparkSession, data_dir: str, country: str | N
     """Delete one country's customers with their accounts, loans and
     transactions; write the new table versions and count the changes."""
     clean = stage(cleaned(spark, data_dir))
-    ents = entities(clean)
+    ents = {name: stage(df) for name, df in entities(clean).items()}
     if country is None:
         chosen = ents["customer"].agg(F.min("country").alias("country"))
     else:

@@ -108,6 +108,8 @@ def auto_clean(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     imputed = impute_median_mode(typed)
     nums = numeric_columns(imputed)
     clipped, bounds = cap_outliers(imputed, nums)
+    # The cleaned rows feed the report, the audit and the caller's write.
+    clipped = stage(clipped)
     cols = clipped.columns
     nulls_before = _per_column(typed.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in cols]), cols, "nb")
     nulls_after = _per_column(clipped.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in cols]), cols, "na")
