@@ -70,3 +70,20 @@ def test_keys_do_not_depend_on_partitioning(spark, small):
     a = {tuple(r)[:-1]: r[-1] for r in add_dense_key(lines, retail.CUSTOMER, "k").collect()}
     b = {tuple(r)[:-1]: r[-1] for r in add_dense_key(lines.repartition(5), retail.CUSTOMER, "k").collect()}
     assert a == b
+
+
+def test_stream_over_several_late_micro_batches(spark, small, scratch):
+    import os
+
+    pages = read_table(spark, small, "movie_pages")
+    landing = os.path.join(scratch, "landing")
+    # Land the newest fetches first, so older records arrive late.
+    cut = pages.approxQuantile("fetch_id", [0.5], 0.0)[0]
+    pages.where(F.col("fetch_id") > cut).coalesce(1).write.mode("append").parquet(landing)
+    root = movie_catalog.run_catalog_stream(spark, landing, f"{scratch}/s", max_files_per_trigger=1, buckets=4)
+    partial = movie_catalog.latest_catalog(spark, root).count()
+    pages.where(F.col("fetch_id") <= cut).coalesce(1).write.mode("append").parquet(landing)
+    root = movie_catalog.run_catalog_stream(spark, landing, f"{scratch}/s", max_files_per_trigger=1, buckets=4)
+    got = sorted(tuple(r) for r in movie_catalog.latest_catalog(spark, root).collect())
+    want = sorted(tuple(r) for r in movies.movie_catalog_incremental(spark, small, f"{scratch}/b").collect())
+    assert partial > 0 and got == want
