@@ -112,8 +112,8 @@ FROM (SELECT book_id, CAST(coalesce(SUM(copies) FILTER (WHERE type = 'add'), 0)
       FROM log GROUP BY book_id)
 """
 
-# Matching by overlap of cumulative copy intervals (a pairwise join is fine
-# for a small reference run).
+# Matching by overlap of cumulative copy intervals (a pairwise join per
+# borrower and book, fine for the small test tables).
 LIBRARY_RENTAL_CHARGES_SQL = _CLEAN_LOG_SQL + """
 , c AS (SELECT "user", book_id, CAST(date AS DATE) + INTERVAL 14 DAY AS due, rent, copies,
                SUM(copies) OVER (PARTITION BY "user", book_id ORDER BY date, copies, rent NULLS FIRST, notes

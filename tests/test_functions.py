@@ -37,10 +37,12 @@ def test_strip_symbols_deletes_and_is_idempotent(spark):
 
 
 def test_phone_keeps_digits_and_plus(spark):
+    # A made-up phone number.
     assert one(spark, "+1 (555) 010-2000 x12", clean_phone("v")) == "+1555010200012"
     assert one(spark, "n/a", clean_phone("v")) == ""
 
 
+# Made-up names.
 @pytest.mark.parametrize("name,parts", [
     ("Ana Maria Reyes", ["Ana Maria", "Reyes"]),
     ("Ana", ["Ana", ""]),

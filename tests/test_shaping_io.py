@@ -37,6 +37,7 @@ def test_conform_to_schema(spark):
 
 
 def test_filters_and_recode(spark):
+    # Made-up customers.
     df = spark.createDataFrame([("Ann Mer", datetime.date(2023, 1, 1), "Two"), ("Bob", datetime.date(2024, 1, 1), "Six")],
                                "name string, d date, r string")
     assert search_columns(df, ["name"], "mEr").count() == 1
