@@ -10,8 +10,6 @@ catalogue.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,28 +96,47 @@ def first_seen(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["id"], [(c, False) for c in ORDER_COLUMNS])
 
 
-def load_increment(spark: SparkSession, pages: DataFrame, state_dir: str) -> DataFrame:
-    """Append the new records of ``pages`` to the history under ``state_dir``
-    and write the next catalogue version; returns the catalogue.
+def _committed_loads(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the ``load=<n>`` sub-folders whose write finished."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if name.startswith("load=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
 
-    A record already in the history (same fetch_id and pos) is not appended
-    again, so a rerun after a stop neither loses nor repeats records.
+
+def load_increment(spark: SparkSession, pages: DataFrame, state_dir: str) -> DataFrame:
+    """Load landed pages into the catalogue under ``state_dir``; returns the
+    catalogue.
+
+    Each run appends the records not yet in the history (matched on fetch_id
+    and position) as a new numbered load, then writes the next catalogue as
+    the first-seen record per id over the previous catalogue and every load
+    it does not include yet. A run that stopped after appending is completed
+    by the next run, so nothing is lost or repeated, and the work of a run
+    grows with the catalogue and the new pages, not with all history.
     """
     root = state_dir.rstrip("/")
-    history_path = f"{root}/history"
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(history_path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    history_root, catalog_root = f"{root}/history", f"{root}/catalog"
+    loads = _committed_loads(spark, history_root)
+    catalogs = _committed_loads(spark, catalog_root)
     incoming = tagged_records(pages)
-    if fs.exists(fs_path):
-        history = spark.read.parquet(history_path)
-        new = incoming.join(history.select("fetch_id", "pos"), ["fetch_id", "pos"], "left_anti")
-    else:
-        new = incoming
-    new.write.mode("append").parquet(history_path)
-    catalog = first_seen(spark.read.parquet(history_path))
-    version = f"{root}/catalog/v-{uuid.uuid4().hex[:12]}"
-    catalog.write.mode("overwrite").parquet(version)
-    return spark.read.parquet(version).select(*CATALOG_COLUMNS)
+    if loads:
+        seen = spark.read.parquet(*[f"{history_root}/load={n}" for n in loads]).select("fetch_id", "pos")
+        incoming = incoming.join(seen, ["fetch_id", "pos"], "left_anti")
+    current = (loads[-1] if loads else 0) + 1
+    incoming.write.mode("overwrite").parquet(f"{history_root}/load={current}")
+    included = catalogs[-1] if catalogs else 0
+    pending = spark.read.parquet(*[f"{history_root}/load={n}" for n in [*loads, current] if n > included])
+    if catalogs:
+        pending = spark.read.parquet(f"{catalog_root}/load={included}").unionByName(pending)
+    first_seen(pending).write.mode("overwrite").parquet(f"{catalog_root}/load={current}")
+    return spark.read.parquet(f"{catalog_root}/load={current}").select(*CATALOG_COLUMNS)
 
 
 def movie_catalog_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -54,7 +54,20 @@ def test_incremental_catalog_is_order_and_split_free(spark, small, scratch):
     again = movies.load_increment(spark, pages, f"{scratch}/split")
     assert sorted(tuple(r) for r in again.collect()) == whole
     history = spark.read.parquet(f"{scratch}/split/history")
-    assert history.count() == history.select("fetch_id", "pos").distinct().count()
+    records = movies.page_records(pages).where("id IS NOT NULL").count()
+    assert history.count() == history.select("fetch_id", "pos").distinct().count() == records
+
+
+def test_incremental_catalog_completes_a_stopped_run(spark, small, scratch):
+    pages = read_table(spark, small, "movie_pages")
+    whole = sorted(tuple(r) for r in movies.load_increment(spark, pages, f"{scratch}/whole").collect())
+    state = f"{scratch}/stopped"
+    movies.load_increment(spark, pages.where("batch_start > 1"), state)
+    # A run that appended its records to the history and stopped before
+    # writing the catalogue.
+    movies.tagged_records(pages.where("NOT (batch_start > 1)")).write.parquet(f"{state}/history/load=2")
+    again = movies.load_increment(spark, pages, state)
+    assert sorted(tuple(r) for r in again.collect()) == whole
 
 
 def test_stream_equals_batch_and_restarts(spark, small, scratch):
