@@ -181,47 +181,42 @@ def coerce_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def cap_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> tuple[DataFrame, DataFrame]:
     """Clip numeric columns to [Q1 - k*IQR, Q3 + k*IQR]; remove no rows.
 
-    Quartiles are exact and linearly interpolated (``percentile``). Returns the
-    clipped rows and a report ``(column_name, q1, q3, lower, upper,
+    Quartiles are exact and linearly interpolated over non-null values,
+    computed by ``strata.operators.stats.exact_percentiles`` (which never
+    gathers a column's values in one task); the two numbers per column are
+    the only data read back, and the clipping uses them as literals. Returns
+    the clipped rows and a report ``(column_name, q1, q3, lower, upper,
     clipped_count)``. Nulls stay null.
     """
+    from strata.operators.stats import exact_percentiles
+
+    spark = df.sparkSession
+    schema = "column_name string, q1 double, q3 double, lower double, upper double"
     if not cols:
-        return df, df.sparkSession.createDataFrame([], "column_name string, q1 double, q3 double, lower double, upper double, clipped_count bigint")
-    qs = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(f"_q_{i}")
-                  for i, c in enumerate(cols)])
-    bounds = qs.select(*[
-        F.struct(
-            F.col(f"_q_{i}")[0].alias("q1"),
-            F.col(f"_q_{i}")[1].alias("q3"),
-            (F.col(f"_q_{i}")[0] - F.lit(k) * (F.col(f"_q_{i}")[1] - F.col(f"_q_{i}")[0])).alias("lo"),
-            (F.col(f"_q_{i}")[1] + F.lit(k) * (F.col(f"_q_{i}")[1] - F.col(f"_q_{i}")[0])).alias("hi"),
-        ).alias(f"_b_{i}")
-        for i in range(len(cols))
-    ])
-    joined = attach_scalars(df, bounds)
-    clipped_flags = {}
-    exprs = {}
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        lo, hi = F.col(f"_b_{i}.lo"), F.col(f"_b_{i}.hi")
-        exprs[c] = F.when(v < lo, lo).when(v > hi, hi).otherwise(v)
-        clipped_flags[c] = (v < lo) | (v > hi)
-    flagged = joined.withColumns({f"_clip_{i}": clipped_flags[c] for i, c in enumerate(cols)})
-    clipped = flagged.withColumns(exprs)
-    report = clipped.agg(
-        *[F.first(F.col(f"_b_{i}")).alias(f"_b_{i}") for i in range(len(cols))],
-        *[F.count_if(F.col(f"_clip_{i}")).alias(f"_n_{i}") for i in range(len(cols))],
-    )
-    report = report.select(F.explode(F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_b_{i}.q1").alias("q1"), F.col(f"_b_{i}.q3").alias("q3"),
-            F.col(f"_b_{i}.lo").alias("lower"), F.col(f"_b_{i}.hi").alias("upper"),
-            F.col(f"_n_{i}").alias("clipped_count"),
-        ) for i, c in enumerate(cols)
+        return df, spark.createDataFrame([], schema + ", clipped_count bigint")
+    found = {(r["column_name"], r["p"]): r["value"] for r in exact_percentiles(df, cols, [0.25, 0.75]).collect()}
+    rows = []
+    for c in cols:
+        q1, q3 = found.get((c, 0.25)), found.get((c, 0.75))
+        lo = q1 - k * (q3 - q1) if q1 is not None else None
+        hi = q3 + k * (q3 - q1) if q1 is not None else None
+        rows.append((c, q1, q3, lo, hi))
+    clipped = df
+    flags = []
+    for c, _, _, lo, hi in rows:
+        v = F.col(f"`{c}`").cast("double")
+        if lo is None:
+            clipped = clipped.withColumn(c, v)
+            flags.append(F.lit(0).cast("long").alias(c))
+            continue
+        clipped = clipped.withColumn(c, F.when(v < lo, F.lit(lo)).when(v > hi, F.lit(hi)).otherwise(v))
+        flags.append(F.count_if((v < lo) | (v > hi)).alias(c))
+    counts = df.agg(*flags)
+    bounds = spark.createDataFrame(rows, schema)
+    counted = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("clipped_count")) for c in cols
     ])).alias("r")).select("r.*")
-    drop = [f"_b_{i}" for i in range(len(cols))] + [f"_clip_{i}" for i in range(len(cols))]
-    return clipped.drop(*drop), report
+    return clipped, bounds.join(counted, "column_name")
 
 
 # Date formats a text column must fully parse by to be inferred as a timestamp.
@@ -256,20 +251,19 @@ def infer_types(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 
 def impute_median_mode(df: DataFrame) -> DataFrame:
-    """Numeric nulls take the median, text nulls the most frequent value (the
-    lowest value wins a tie). One aggregate, broadcast back."""
+    """Numeric nulls take the exact median, text nulls the most frequent value
+    (the lowest value wins a tie). Both come from distributed aggregates
+    (``strata.operators.stats``); one value per column is read back and used
+    as a literal fill."""
+    from strata.operators.stats import exact_percentiles, modes
+
     nums = numeric_columns(df)
     texts = string_columns(df)
-    aggs = [F.median(F.col(f"`{c}`")).alias(f"_md{i}") for i, c in enumerate(nums)]
-    aggs += [F.mode(F.col(f"`{c}`"), True).alias(f"_mo{i}") for i, c in enumerate(texts)]
-    if not aggs:
-        return df
-    stats = df.agg(*aggs)
-    out = attach_scalars(df, stats)
-    exprs = {c: F.coalesce(F.col(f"`{c}`").cast("double"), F.col(f"_md{i}")) for i, c in enumerate(nums)}
-    exprs.update({c: F.coalesce(F.col(f"`{c}`"), F.col(f"_mo{i}")) for i, c in enumerate(texts)})
-    out = out.withColumns(exprs)
-    return out.drop(*[f"_md{i}" for i in range(len(nums))], *[f"_mo{i}" for i in range(len(texts))])
+    medians = {r["column_name"]: r["value"] for r in exact_percentiles(df, nums, [0.5]).collect()} if nums else {}
+    common = {r["column_name"]: r["value"] for r in modes(df, texts).collect()} if texts else {}
+    exprs = {c: F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(medians.get(c)).cast("double")) for c in nums}
+    exprs.update({c: F.coalesce(F.col(f"`{c}`"), F.lit(common.get(c)).cast("string")) for c in texts})
+    return df.withColumns(exprs) if exprs else df
 
 
 # Readings of an ambiguous date column: day-first and month-first forms,
