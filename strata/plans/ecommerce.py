@@ -11,7 +11,7 @@ inside value buckets in parallel instead of in one ordered partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import parse_date
@@ -19,6 +19,7 @@ from strata.functions.numeric import line_total
 from strata.operators.cleaning import choose_date_order, coerce_keys, normalize_names, trim_text
 from strata.operators.joins import attach_scalars
 from strata.operators.keys import rank_by
+from strata.operators.windows import running_sum
 from strata.operators.quality import profile_storage_types
 from strata.plans.sql_common import date_sql, trim_sql
 from strata.session import work_path
@@ -151,11 +152,11 @@ def order_line_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of stated line totals within each order, in date order."""
-    lines = cleaned(spark, data_dir)
+    lines = cleaned(spark, data_dir).select("order_id", "order_date", "product_id", "quantity", "total_price")
     order = [F.col(c).asc_nulls_first() for c in ("order_date", "product_id", "quantity", "total_price")]
-    w = Window.partitionBy("order_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lines.select("order_id", "product_id", "quantity", "total_price",
-                        _r2(F.sum("total_price").over(w)).alias("running_total"))
+    summed = running_sum(lines, ["order_id"], order, "total_price", "_running")
+    return summed.select("order_id", "product_id", "quantity", "total_price",
+                         _r2(F.col("_running")).alias("running_total"))
 
 
 def order_value_tiers(spark: SparkSession, data_dir: str, high: float = 1000, medium: float = 500) -> DataFrame:
