@@ -48,3 +48,53 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
     # Null only when every value so far in the group is null, as in a window.
     shifted = shifted.withColumn(out, F.when(F.col("_local").isNull() & F.col("_off").isNull(), F.lit(None)).otherwise(total))
     return plain.unionByName(shifted.drop("_part", "_local", "_off"))
+
+
+def prev_and_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], order_key: Column, prev_of: str,
+                  next_of: Sequence[str], hot_rows: int = 1_000_000, ranges: int | None = None) -> DataFrame:
+    """Per row, within its ``keys`` group in ``order``: ``_prev`` = ``prev_of``
+    of the previous row (null on the first), and ``_next_<c>`` = the first
+    non-null ``c`` at or after this row, for each ``c`` in ``next_of``.
+    ``order_key`` is a comparable value (a struct) sorting like ``order``.
+
+    Ordinary groups use plain windows. Hot groups (more than ``hot_rows``
+    rows) are range-partitioned by (key, order); each range is scanned
+    locally, and what a range needs from its neighbours (the last value of
+    the range before, the first non-null values of the ranges after) comes
+    from one small summary row per range.
+    """
+    keys = list(keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    hot_keys = sizes.where(F.col("_size") > hot_rows).select(*keys)
+
+    def scan(frame: DataFrame, part: list[str]) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy(*order)
+        ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        out = frame.withColumn("_prev", F.lag(prev_of).over(w))
+        for c in next_of:
+            out = out.withColumn(f"_next_{c}", F.first(c, ignorenulls=True).over(ahead))
+        return out
+
+    plain = scan(df.join(hot_keys, keys, "left_anti"), keys)
+    if hot_rows <= 0:
+        return plain
+    n = ranges or default_buckets(df)
+    hot = stage(df.join(hot_keys, keys, "left_semi").repartitionByRange(n, *[F.col(k) for k in keys], *order)
+                .withColumn("_part", F.spark_partition_id()))
+    local = scan(hot, [*keys, "_part"])
+    # One summary row per range: its last `prev_of` and its first non-null
+    # `next_of` values, by the same order.
+    rank = order_key
+    summary = hot.groupBy(*keys, "_part").agg(
+        F.max_by(F.col(prev_of), rank).alias("_last"),
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(f"_first_{c}") for c in next_of])
+    by_part = Window.partitionBy(*keys).orderBy("_part")
+    after = by_part.rowsBetween(1, Window.unboundedFollowing)
+    summary = summary.select(*keys, "_part", F.lag("_last").over(by_part).alias("_carry_prev"),
+                             *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_carry_{c}")
+                               for c in next_of])
+    joined = local.join(summary, [*keys, "_part"])
+    joined = joined.withColumn("_prev", F.coalesce("_prev", "_carry_prev"))
+    for c in next_of:
+        joined = joined.withColumn(f"_next_{c}", F.coalesce(f"_next_{c}", f"_carry_{c}"))
+    return plain.unionByName(joined.drop("_part", "_carry_prev", *[f"_carry_{c}" for c in next_of]))

@@ -10,10 +10,11 @@ that brought it back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import clean_text, trim_ws
+from strata.operators.windows import prev_and_next, running_sum
 from strata.sources.tables import read_table
 
 LOAN_DAYS = 14
@@ -46,37 +47,33 @@ def library_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_report(clean_log(read_table(spark, data_dir, "stock_movements")))
 
 
-def rental_charges(log: DataFrame, loan_days: int = LOAN_DAYS, fine_per_day: float = FINE_PER_DAY) -> DataFrame:
+def rental_charges(log: DataFrame, loan_days: int = LOAN_DAYS, fine_per_day: float = FINE_PER_DAY,
+                   hot_rows: int = 1_000_000) -> DataFrame:
     """Per (user, book) with a checkout: total rent, total late fine and the
     copies still out.
 
     Checkouts due ``loan_days`` after their date; each returned copy is
     matched to the oldest checkout copy still out, and fined
     ``fine_per_day`` per day late (calendar days). Returns beyond the copies
-    checked out are ignored.
+    checked out are ignored. Borrower-book pairs with more than ``hot_rows``
+    movements are split into ranges (``strata.operators.windows``).
     """
     group = ["user", "book_id"]
     tie = [F.col("date"), F.col("copies"), F.col("rent").asc_nulls_first(), F.col("notes")]
-    upto = Window.partitionBy(*group).orderBy(*tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     checkouts = log.where(F.col("type") == "checkout")
     returns = log.where(F.col("type") == "returned")
-    c_ends = checkouts.select(*group, F.sum("copies").over(upto).alias("pos"),
-                              F.date_add(F.to_date("date"), loan_days).alias("due"),
-                              F.lit(None).cast("date").alias("back"))
-    r_ends = returns.select(*group, F.sum("copies").over(upto).alias("pos"),
-                            F.lit(None).cast("date").alias("due"), F.to_date("date").alias("back"))
+    c_ends = running_sum(checkouts, group, tie, "copies", "pos", hot_rows).select(
+        *group, "pos", F.date_add(F.to_date("date"), loan_days).alias("due"), F.lit(None).cast("date").alias("back"))
+    r_ends = running_sum(returns, group, tie, "copies", "pos", hot_rows).select(
+        *group, "pos", F.lit(None).cast("date").alias("due"), F.to_date("date").alias("back"))
     ends = c_ends.unionByName(r_ends)
     # Each end closes the stretch (previous end, this end]; the checkout and
     # the return covering it are the next ones at or after this end.
-    ahead = Window.partitionBy(*group).orderBy("pos", F.col("due").asc_nulls_last()).rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    behind = Window.partitionBy(*group).orderBy("pos", F.col("due").asc_nulls_last())
-    sweep = ends.select(
-        *group, "pos",
-        (F.col("pos") - F.coalesce(F.lag("pos").over(behind), F.lit(0))).alias("span"),
-        F.first("due", ignorenulls=True).over(ahead).alias("due_cover"),
-        F.first("back", ignorenulls=True).over(ahead).alias("back_cover"),
-    )
+    order = [F.col("pos"), F.col("due").asc_nulls_last()]
+    order_key = F.struct(F.col("pos"), F.col("due").isNull(), F.col("due"))
+    swept = prev_and_next(ends, group, order, order_key, "pos", ["due", "back"], hot_rows)
+    sweep = swept.select(*group, "pos", (F.col("pos") - F.coalesce("_prev", F.lit(0))).alias("span"),
+                         F.col("_next_due").alias("due_cover"), F.col("_next_back").alias("back_cover"))
     matched = sweep.where(F.col("due_cover").isNotNull() & F.col("back_cover").isNotNull())
     fines = matched.groupBy(*group).agg(
         F.sum("span").alias("returned_copies"),

@@ -60,6 +60,9 @@ def test_rental_matches_replay_on_made_up_log(spark):
            for r in rental_charges(clean_log(df)).collect()}
     want = {k: (v["rent"], v["fine"], v["out"]) for k, v in replay(rows).items()}
     assert got == want
+    split = {(r["user"], r["book_id"]): (r["total_rent"], r["total_fine"], r["copies_out"])
+             for r in rental_charges(clean_log(df), hot_rows=1).collect()}
+    assert split == want
 
 
 def test_rental_matches_replay_on_stored_log(spark, small):
@@ -82,3 +85,10 @@ def test_stock_report(spark):
     df = spark.createDataFrame(rows, "type string, user string, book_id long, date timestamp_ntz, copies int, notes string, rent double")
     got = {r["book_id"]: tuple(r)[1:] for r in stock_report(clean_log(df)).collect()}
     assert got == {1: (5, 4, 1, 2, True, True), 2: (0, 0, 0, 0, True, False)}
+
+
+def test_rental_split_path_matches_plain(spark, small):
+    log = clean_log(read_table(spark, small, "stock_movements"))
+    plain = sorted(tuple(r) for r in rental_charges(log).collect())
+    split = sorted(tuple(r) for r in rental_charges(log, hot_rows=2).collect())
+    assert split == plain
