@@ -75,13 +75,15 @@ def rank_by(df: DataFrame, value: str | Column, out: str = "rank", partition: Se
 
     rank = 1 + number of rows (distinct values with ``dense``) in the same
     partition that sort strictly before the row. Ties share a rank. Null values
-    rank together, first or last. The value must be numeric.
-
-    The whole computation is one lazy plan: the bucket cut points are an
-    approximate-percentile aggregate read as a scalar subquery, each distinct
-    value finds its bucket by comparing with the cut points, values are ranked
-    inside their bucket in parallel, and bucket offsets (at most ``buckets``
-    rows per partition) are added back.
+    rank together, first or last. The value must be numeric and
+    deterministic: rank exact (decimal) sums rather than floating-point sums,
+    whose last bits depend on the order of addition.
+
+    The bucket cut points (at most ``buckets`` numbers, the only data read
+    back) come from an approximate-percentile aggregate; each distinct value
+    finds its bucket by comparing with them, values are ranked inside their
+    bucket in parallel, and bucket offsets (at most ``buckets`` rows per
+    partition) are added back.
     """
     part = list(partition)
     v = F.col(value) if isinstance(value, str) else value
@@ -93,9 +95,13 @@ def rank_by(df: DataFrame, value: str | Column, out: str = "rank", partition: Se
 
     b = buckets or default_buckets(df)
     probs = [i / b for i in range(1, b)] or [0.5]
-    cuts = nonnull.agg(F.percentile_approx(F.col("_rv").cast("double"), probs, 10000).alias("_cuts"))
-    position = F.size(F.filter(F.col("_cuts"), lambda x: x <= F.col("_rv").cast("double")))
-    bucketed = attach_scalars(nonnull, cuts).withColumn("_rb", -position if descending else position).drop("_cuts")
+    # The cut points are read once and written into the plan as literals, so
+    # every branch of the plan buckets a value the same way (an approximate
+    # percentile may differ between two evaluations).
+    found = nonnull.agg(F.percentile_approx(F.col("_rv").cast("double"), probs, 10000)).first()[0] or []
+    cuts = F.array(*[F.lit(float(x)) for x in sorted(set(found))]) if found else F.array().cast("array<double>")
+    position = F.size(F.filter(cuts, lambda x: x <= F.col("_rv").cast("double")))
+    bucketed = nonnull.withColumn("_rb", -position if descending else position)
     vorder = F.col("_rv").desc() if descending else F.col("_rv").asc()
     within = Window.partitionBy(*part, "_rb").orderBy(vorder).rowsBetween(Window.unboundedPreceding, -1)
     ranked = bucketed.withColumn("_rw", F.coalesce(F.sum("_rc").over(within), F.lit(0)))

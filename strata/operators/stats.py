@@ -7,7 +7,8 @@ global aggregate. Here the work is spread out instead:
 * values are counted per (column, value), combined map-side, so a value held
   by a third of all rows is one row;
 * percentile positions are located in two steps: distinct values are
-  range-bucketed by approximate cut points, bucket totals (a few rows per
+  range-bucketed by approximate cut points (read back once, a few numbers per
+  column), bucket totals (a few rows per
   column) say which bucket holds each wanted position, and only those buckets
   are ordered to read the exact values, which are then interpolated linearly;
 * the most frequent value is a per-column top-1 over the counted values.
@@ -42,11 +43,18 @@ def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
     b = buckets or default_buckets(df)
     counts = _values(df, cols, "double").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     fractions = [i / b for i in range(1, b)] or [0.5]
-    cuts = counts.groupBy("column_name").agg(
-        F.percentile_approx("value", fractions, 10000).alias("cuts"), F.sum("n").alias("total"))
-    bucketed = counts.join(F.broadcast(cuts), "column_name").withColumn(
-        "bucket", F.size(F.filter(F.col("cuts"), lambda x: x <= F.col("value")))).drop("cuts")
-    sizes = bucketed.groupBy("column_name", "bucket").agg(F.sum("n").alias("size"), F.first("total").alias("total"))
+    # Cut points per column are read once (at most ``buckets`` numbers per
+    # column) and written into the plan as literals, so every branch buckets
+    # a value the same way.
+    found = counts.groupBy("column_name").agg(F.percentile_approx("value", fractions, 10000).alias("cuts")).collect()
+    if not found:
+        return counts.select("column_name", F.lit(None).cast("double").alias("p"), "value").limit(0)
+    by_column = F.create_map(*[x for r in found for x in (
+        F.lit(r["column_name"]), F.array(*[F.lit(float(v)) for v in sorted(set(r["cuts"] or []))]).cast("array<double>"))])
+    cuts = F.coalesce(F.element_at(by_column, F.col("column_name")), F.array().cast("array<double>"))
+    bucketed = counts.withColumn("bucket", F.size(F.filter(cuts, lambda x: x <= F.col("value"))))
+    totals = bucketed.groupBy("column_name").agg(F.sum("n").alias("total"))
+    sizes = bucketed.groupBy("column_name", "bucket").agg(F.sum("n").alias("size")).join(totals, "column_name")
     before = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sizes.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
 

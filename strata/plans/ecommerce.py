@@ -27,6 +27,8 @@ from strata.sources.sinks import read_written, write_tables
 from strata.sources.tables import read_table
 
 ID_COLUMNS = ["order_id", "customer_id", "product_id"]
+# Money values summed exactly before ranking.
+EXACT = "decimal(38,10)"
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
@@ -102,16 +104,20 @@ def product_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank customers by the unrounded sum of their stated totals."""
-    g = cleaned(spark, data_dir).groupBy("customer_id").agg(F.sum("total_price").alias("_spent"))
+    # Exact decimal sums: the ranking of equal totals must not depend on the
+    # order in which floating-point values were added.
+    g = cleaned(spark, data_dir).groupBy("customer_id").agg(F.sum(F.col("total_price").cast(EXACT)).alias("_spent"))
     ranked = rank_by(g, "_spent", out="spending_rank", descending=True, nulls_first=True)
-    return ranked.select("customer_id", _r2(F.col("_spent")).alias("total_spent"), "spending_rank")
+    return ranked.select("customer_id", _r2(F.col("_spent")).cast("double").alias("total_spent"), "spending_rank")
 
 
 def product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by the unrounded sum of price times quantity (a null sum first)."""
-    g = cleaned(spark, data_dir).groupBy("product_id").agg(F.sum("line_value").alias("_sales"))
+    lines = cleaned(spark, data_dir)
+    value = F.col("price").cast(EXACT) * F.col("quantity").cast(EXACT)
+    g = lines.groupBy("product_id").agg(F.sum(value).alias("_sales"))
     ranked = rank_by(g, "_sales", out="sales_rank", descending=True, nulls_first=True)
-    return ranked.select("product_id", _r2(F.col("_sales")).alias("total_sales"), "sales_rank")
+    return ranked.select("product_id", _r2(F.col("_sales")).cast("double").alias("total_sales"), "sales_rank")
 
 
 def order_total_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,13 +276,13 @@ SELECT category, product_id, ROUND(price, 2) AS price,
 """
 
 CUSTOMER_SPEND_RANK_SQL = _lines_sql() + """
-, c AS (SELECT customer_id, SUM(total_price) AS s FROM lines GROUP BY 1)
-SELECT customer_id, ROUND(s, 2) AS total_spent, CAST(RANK() OVER (ORDER BY s DESC NULLS FIRST) AS INT) AS spending_rank FROM c
+, c AS (SELECT customer_id, SUM(CAST(total_price AS DECIMAL(38,10))) AS s FROM lines GROUP BY 1)
+SELECT customer_id, CAST(ROUND(s, 2) AS DOUBLE) AS total_spent, CAST(RANK() OVER (ORDER BY s DESC NULLS FIRST) AS INT) AS spending_rank FROM c
 """
 
 PRODUCT_SALES_RANK_SQL = _lines_sql() + """
-, p AS (SELECT product_id, SUM(line_value) AS s FROM lines GROUP BY 1)
-SELECT product_id, ROUND(s, 2) AS total_sales, CAST(RANK() OVER (ORDER BY s DESC NULLS FIRST) AS INT) AS sales_rank FROM p
+, p AS (SELECT product_id, SUM(CAST(price AS DECIMAL(38,10)) * CAST(quantity AS DECIMAL(38,10))) AS s FROM lines GROUP BY 1)
+SELECT product_id, CAST(ROUND(s, 2) AS DOUBLE) AS total_sales, CAST(RANK() OVER (ORDER BY s DESC NULLS FIRST) AS INT) AS sales_rank FROM p
 """
 
 ORDER_TOTAL_RANK_SQL = _lines_sql() + """
