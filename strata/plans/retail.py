@@ -275,6 +275,28 @@ def location_revenue_above_percentile(spark: SparkSession, data_dir: str, p: flo
     return out.select("city", "state", "revenue").orderBy(F.col("revenue").desc())
 
 
+def repeat_customer_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k leading customers by repeat frequency: every customer is ranked
+    by line count (ties share a rank), then the first k by rank, spend and
+    profit (name as the last tie-break) are kept with their spend and profit."""
+    g = cleaned(spark, data_dir).groupBy("customer_name").agg(
+        F.count(F.lit(1)).alias("order_count"), _money_sum("amount").alias("total_spent"),
+        _money_sum("profit").alias("total_profit"))
+    ranked = rank_by(g, "order_count", out="order_rank", descending=True)
+    order = [F.col("order_rank").asc(), F.col("total_spent").desc_nulls_last(),
+             F.col("total_profit").desc_nulls_last(), F.col("customer_name").asc_nulls_last()]
+    return top_k(ranked, order, k, None).select("customer_name", "order_count", "total_spent", "total_profit",
+                                                "order_rank")
+
+
+def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k customers who spent the most, with their line counts."""
+    g = cleaned(spark, data_dir).groupBy("customer_name").agg(
+        _money_sum("amount").alias("total_spent"), F.count(F.lit(1)).alias("order_count"))
+    ranked = top_k(g, [F.col("total_spent").desc_nulls_last(), F.col("customer_name").asc_nulls_last()], k)
+    return ranked.select("rank", "customer_name", "total_spent", "order_count")
+
+
 # Dashboard reports on the cleaned flat lines --------------------------------
 
 def revenue_by_subcategory(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
@@ -575,3 +597,17 @@ LOCATION_REVENUE_ABOVE_PERCENTILE_SQL = CLEANED_RETAIL_LINES_SQL + """
 SELECT city, state, revenue FROM rev
 WHERE CAST(revenue AS DOUBLE) > (SELECT quantile_cont(CAST(revenue AS DOUBLE), 0.95) FROM rev)
 """
+
+REPEAT_CUSTOMER_LEADERS_SQL = CLEANED_RETAIL_LINES_SQL + """
+, c AS (SELECT customer_name, COUNT(*) AS order_count, CAST(SUM(amount) AS DECIMAL(20,2)) AS total_spent,
+               CAST(SUM(profit) AS DECIMAL(20,2)) AS total_profit FROM lines GROUP BY 1)
+SELECT customer_name, order_count, total_spent, total_profit, CAST(RANK() OVER (ORDER BY order_count DESC) AS INT) AS order_rank
+FROM c ORDER BY order_rank, total_spent DESC NULLS LAST, total_profit DESC NULLS LAST, customer_name ASC NULLS LAST LIMIT 10
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = CLEANED_RETAIL_LINES_SQL + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_spent DESC NULLS LAST, customer_name ASC NULLS LAST) AS INT) AS rank,
+       customer_name, total_spent, order_count
+FROM (SELECT customer_name, CAST(SUM(amount) AS DECIMAL(20,2)) AS total_spent, COUNT(*) AS order_count FROM lines GROUP BY 1)
+ORDER BY rank LIMIT 5
+"""
