@@ -88,3 +88,16 @@ def test_primary_and_foreign_keys(spark):
              infer_keys({"customer": customers, "order": keyed}).collect()}
     assert roles == {("customer", "customer_id", "primary_key", None), ("order", "order_id", "primary_key", None),
                      ("order", "customer_id", "foreign_key", "customer")}
+
+
+def test_calendars(spark):
+    from strata.operators.modeling import dense_calendar, observed_calendar
+    df = spark.createDataFrame([(datetime.date(2024, 2, 27), None), (datetime.date(2024, 3, 2), datetime.date(2024, 2, 27)),
+                                (None, datetime.date(2024, 12, 25))], "a date, b date")
+    holidays = spark.createDataFrame([(datetime.date(2024, 12, 25),)], "date date")
+    cal = {r["date_id"]: r["is_holiday"] for r in observed_calendar(df, ["a", "b"], holidays).collect()}
+    assert cal == {20240227: False, 20240302: False, 20241225: True}
+    dense = dense_calendar(df, "a").collect()
+    assert [r["date_key"] for r in dense] == [1, 2, 3, 4, 5]
+    assert [r["date"] for r in dense][-1] == datetime.date(2024, 3, 2)
+    assert [r["is_month_end"] for r in dense] == [False, False, True, False, False]
