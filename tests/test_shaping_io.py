@@ -101,3 +101,16 @@ def test_calendars(spark):
     assert [r["date_key"] for r in dense] == [1, 2, 3, 4, 5]
     assert [r["date"] for r in dense][-1] == datetime.date(2024, 3, 2)
     assert [r["is_month_end"] for r in dense] == [False, False, True, False, False]
+
+
+def test_insert_script_values(spark):
+    from strata.plans.profiling import export_inserts
+    # Made-up rows: a quote in text, nulls, fractional seconds, large and small doubles.
+    rows = [("O'Neil", 3, datetime.datetime(2024, 1, 2, 3, 4, 5, 120000), 2.5),
+            (None, None, datetime.datetime(2024, 1, 2, 3, 4, 5), 1e16)]
+    df = spark.createDataFrame(rows, "t string, n int, ts timestamp_ntz, x double")
+    got = [r[0] for r in export_inserts(df, "s.t").collect()]
+    assert got == [
+        "INSERT INTO s.t (t, n, ts, x) VALUES ('O''Neil', '3', '2024-01-02 03:04:05.12', '2.5');",
+        "INSERT INTO s.t (t, n, ts, x) VALUES (NULL, NULL, '2024-01-02 03:04:05', '10000000000000000.0');",
+    ]
