@@ -68,3 +68,19 @@ def test_gate_finds_planted_faults(spark):
     assert got[("fact", "row_count", "")] == (2, True)
     with pytest.raises(QualityGateError):
         enforce_gate(report)
+
+
+def test_choose_date_order(spark):
+    import datetime
+
+    from strata.operators.cleaning import choose_date_order
+    day_first = spark.createDataFrame([("13/01/2024",), ("02/03/2024",), ("31/02/2024",), ("2024-05-06",)], "d string")
+    got = {r["d_text"]: (r["reading"], r["d"]) for r in choose_date_order(day_first, "d").collect()}
+    assert got["02/03/2024"] == ("day_first", datetime.date(2024, 3, 2))
+    assert got["31/02/2024"] == ("day_first", None)
+    assert got["2024-05-06"][1] == datetime.date(2024, 5, 6)
+    month_first = spark.createDataFrame([("12/25/2024",), ("02/03/2024",), ("12/31/2024",)], "d string")
+    got = {r["d_text"]: (r["reading"], r["d"]) for r in choose_date_order(month_first, "d").collect()}
+    assert got["02/03/2024"] == ("month_first", datetime.date(2024, 2, 3))
+    tie = spark.createDataFrame([("02/03/2024",)], "d string")
+    assert choose_date_order(tie, "d").first()["reading"] == "day_first"
