@@ -84,3 +84,21 @@ def test_choose_date_order(spark):
     assert got["02/03/2024"] == ("month_first", datetime.date(2024, 2, 3))
     tie = spark.createDataFrame([("02/03/2024",)], "d string")
     assert choose_date_order(tie, "d").first()["reading"] == "day_first"
+
+
+def test_infer_types_and_median_mode(spark):
+    import datetime
+
+    from strata.operators.cleaning import impute_median_mode, infer_types
+    rows = [("2024-01-05", "$1,200.50", "x", 1.0), ("3/7/2024", "12", "y", None), (None, None, "y", 5.0),
+            ("07-03-2024", "7", None, 4.0)]
+    df = spark.createDataFrame(rows, "d string, money string, label string, v double")
+    typed, kinds = infer_types(df)
+    assert kinds == {"d": "timestamp", "money": "double"}
+    out = typed.collect()
+    assert out[0]["d"] == datetime.datetime(2024, 1, 5) and out[3]["d"] == datetime.datetime(2024, 3, 7)
+    assert [r["money"] for r in out] == [1200.5, 12.0, None, 7.0]
+    filled = impute_median_mode(typed).collect()
+    assert [r["money"] for r in filled] == [1200.5, 12.0, 12.0, 7.0]
+    assert [r["label"] for r in filled] == ["x", "y", "y", "y"]
+    assert [r["v"] for r in filled] == [1.0, 4.0, 5.0, 4.0]
