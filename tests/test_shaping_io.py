@@ -114,3 +114,10 @@ def test_insert_script_values(spark):
         "INSERT INTO s.t (t, n, ts, x) VALUES ('O''Neil', '3', '2024-01-02 03:04:05.12', '2.5');",
         "INSERT INTO s.t (t, n, ts, x) VALUES (NULL, NULL, '2024-01-02 03:04:05', '10000000000000000.0');",
     ]
+
+
+def test_python_literals_inside_quotes_are_kept(spark):
+    rows = [("{'label': 'None of These', 'flag': None, 'ok': True}",)]
+    df = spark.createDataFrame(rows, "v string")
+    out = parse_nested_text(df, "v", "struct<label:string, flag:string, ok:boolean>").first()["v"]
+    assert (out.label, out.flag, out.ok) == ("None of These", None, True)
