@@ -65,3 +65,18 @@ def test_order_totals_accept_and_merge(spark):
     assert rows(totals) == [(1, 12.5, 5), (2, 10.0, 1)]
     assert sorted(r["reason"] for r in checked.collect()) == [
         "accepted", "accepted", "accepted", "bad_quantity", "insufficient_stock", "unknown_product"]
+
+
+def test_split_entities_and_bridge(spark):
+    from strata.operators.modeling import build_bridge, build_dimension, split_entities
+    wide = spark.createDataFrame([(1, "a", 10, None), (1, "a", 10, None), (2, "b", 20, 7), (None, "c", 30, 8)],
+                                 "customer_id int, name string, account_id int, loan_id int")
+    ents = split_entities(wide, {"customer": ["customer_id", "name"], "account": ["account_id", "customer_id"]},
+                          {"customer": ["customer_id"]})
+    assert rows(ents["customer"]) == [(1, "a"), (2, "b")]
+    assert ents["account"].count() == 3
+    dims = [(build_dimension(wide, ["customer_id"], "customer_sk"), "customer_id", "customer_sk"),
+            (build_dimension(wide.where("loan_id IS NOT NULL"), ["loan_id"], "loan_sk"), "loan_id", "loan_sk")]
+    bridge = build_bridge(wide, dims).collect()
+    assert len(bridge) == 3
+    assert all((r["loan_id"] is None) == (r["loan_sk"] is None) for r in bridge)
