@@ -80,3 +80,16 @@ def test_split_entities_and_bridge(spark):
     bridge = build_bridge(wide, dims).collect()
     assert len(bridge) == 3
     assert all((r["loan_id"] is None) == (r["loan_sk"] is None) for r in bridge)
+
+
+def test_lookup_surrogate_counts_misses_and_rejects_repeats(spark):
+    import pytest
+
+    from strata.operators.joins import lookup_surrogate
+    facts = spark.createDataFrame([("a", 0), ("b", 0), ("z", 0), (None, 0)], "code string, code_sk int")
+    dim = spark.createDataFrame([("a", 1), ("b", 2)], "code string, code_sk int")
+    out, misses = lookup_surrogate(facts, dim, "code", "code_sk")
+    assert sorted((r["code"], r["code_sk"]) for r in out.collect() if r["code"]) == [("a", 1), ("b", 2), ("z", None)]
+    assert misses.first()["misses"] == 1
+    with pytest.raises(ValueError):
+        lookup_surrogate(facts, dim.unionByName(dim), "code", "code_sk")
