@@ -38,21 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads the folder set with ``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting. Raises when neither is set: jobs that
-    publish tables need a location every executor can reach.
+    ``spark.checkpoint.dir`` setting. A session without either gets a folder in
+    its own warehouse, which all its executors reach as well.
     """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return str(jdir.get())
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf
-    raise ValueError(
-        "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-        "or pass an explicit output location"
-    )
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return str(current.get())
+    folder = context.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    context.setCheckpointDir(folder)
+    return str(context._jsc.sc().getCheckpointDir().get())
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
