@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, language, mixing, quality, token_counts
+from strata.llm import exact_dedup, language, mixing, ngram_join, quality, token_counts
 from strata.session import stage
 from strata.sources.tables import read_table
 
@@ -37,6 +37,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.deduplicate(read_table(spark, data_dir, "documents"), f"text_digests_{uuid.uuid4().hex}")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-equal texts that every document belongs to."""
+    return ngram_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(3) == 1)
