@@ -207,3 +207,18 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double"
     return _measured(docs, id_col, text_col).mapInArrow(run, schema)
+
+
+def good_documents(docs: DataFrame, model: Model, least: float, text_col: str = "text") -> DataFrame:
+    """The documents that score at least ``least``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    zero = F.lit(0).cast("long")
+    packed = docs.select(zero.alias("id"), zero.alias("row"), F.col(text_col).alias("text"), F.struct("*").alias("all"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Model(*shared.value)
+        for texts, batch in arrays.slices(batches):
+            good = own.scores(statistics(texts)) >= least
+            yield pa.record_batch([batch.column("all").filter(pa.array(good))], names=["all"])
+
+    return packed.mapInArrow(run, packed.select("all").schema).select("all.*")

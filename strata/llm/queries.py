@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, language, mixing, ngram_join, quality, token_counts
+from strata.llm import decontamination, exact_dedup, language, mixing, ngram_join, quality, token_counts
 from strata.session import stage
 from strata.sources.tables import read_table
 
@@ -37,6 +37,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.deduplicate(read_table(spark, data_dir, "documents"), f"text_digests_{uuid.uuid4().hex}")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that every document holds."""
+    found = decontamination.benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.col("matches.item"))
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), items.alias("item_ids"), F.array_max("matches.similarity").alias("similarity"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal texts that every document belongs to."""
     return ngram_join.similar_groups(read_table(spark, data_dir, "documents"))

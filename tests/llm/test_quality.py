@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from strata.llm.quality import fit, isotonic, measure, score
+from strata.llm.quality import fit, good_documents, isotonic, measure, score
 
 
 def _docs(spark, n, seed):
@@ -24,6 +24,9 @@ def test_unseen_documents_are_told_apart(spark):
     assert len(got) == 300
     assert np.mean([(r.score >= 0.5) == bool(r.quality) for r in got]) > 0.97
     assert all(0 <= r.score <= 1 for r in got)
+    good = good_documents(unseen, model, 0.5)
+    assert good.schema == unseen.schema
+    assert sorted(r.doc_id for r in good.collect()) == sorted(r.doc_id for r in got if r.score >= 0.5)
 
 
 def test_odd_texts_get_a_score_and_no_labels_give_a_half(spark):
