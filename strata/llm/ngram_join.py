@@ -79,23 +79,13 @@ def _shared(texts: DataFrame, words: int) -> DataFrame:
         times = np.diff(np.append(first, len(keys)))
         times = np.repeat(times, times)
         keep = np.flatnonzero(times > 1)
-        keep = keep[np.argsort(rows[keep], kind="stable")]
         grams = np.minimum(times[keep], MOST_SHARED) << HASH_BITS | (keys[keep] & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
-        yield from _lists(rows[keep], grams)
+        yield from blocks.lists(rows[keep], grams, "grams")
 
     dealt = texts.select("id", "row", "text").mapInArrow(deal, blocks.SCHEMA)
     return dealt.repartitionById(parts, F.col("part")).mapInArrow(count, "row long, grams array<long>")
 
 
-def _lists(rows: np.ndarray, values: np.ndarray, most: int = 20_000) -> Iterator[pa.RecordBatch]:
-    """The values of each run of equal ``rows`` as one list, ``most`` lists a batch."""
-    bounds = np.append(np.flatnonzero(np.append(True, rows[1:] != rows[:-1])), len(rows)) if len(rows) else np.zeros(1, np.int64)
-    for a in range(0, len(bounds) - 1, most):
-        own = bounds[a : a + most + 1]
-        lists = pa.ListArray.from_arrays(pa.array((own - own[0]).astype(np.int32)), pa.array(values[own[0] : own[-1]]))
-        yield pa.record_batch([pa.array(rows[own[:-1]]), lists], names=["row", "grams"])
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) similar enough: their common n-grams are counted in each
     range of the order and summed."""

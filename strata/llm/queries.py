@@ -12,7 +12,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, exact_dedup, language, mixing, ngram_join, quality, token_counts
+from strata.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    line_templates,
+    mixing,
+    ngram_join,
+    passages,
+    quality,
+    suffix_dedup,
+    token_counts,
+)
 from strata.session import stage
 from strata.sources.tables import read_table
 
@@ -49,6 +60,24 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.similar_groups(read_table(spark, data_dir, "documents"))
 
 
+def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs."""
+    out = line_templates.drop_template_lines(read_table(spark, data_dir, "documents"))
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 20-word passages that occur earlier."""
+    out = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings of earlier documents."""
+    out = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(3) == 1)
