@@ -121,6 +121,35 @@ def split_recurring(found: Keys) -> tuple[Keys, Keys]:
     return found.take(np.sort(at[lead])), found.take(np.sort(at[twice]))
 
 
+ANSWERS = {"rows": np.int64, "sizes": np.int32}
+
+
+def exchange(dealt: DataFrame, match: Callable[[Iterator[pa.RecordBatch]], tuple[np.ndarray, np.ndarray]], kind: type = np.int32, name: str = "places") -> DataFrame:
+    """Send dealt items to their parts and the answers back to their documents.
+
+    ``match`` gets all items of a task and returns rows and values; the result
+    has one line per document that got any: ``row`` and the list ``name``. Between
+    the two, answers travel packed, not as a line for each document and part.
+    """
+    parts = parts_of(dealt)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, values = match(batches)
+        order = np.argsort(rows, kind="stable")
+        rows, values = rows[order], values[order].astype(kind)
+        head = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else order
+        sizes = np.diff(np.append(head, len(rows)))
+        yield pack(part_of(rows[head].astype(np.uint64), parts), {"rows": rows[head], "sizes": sizes.astype(np.int32)}, values, sizes)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = unpacked(batches, ANSWERS | {"tail": kind})
+        yield from lists(np.repeat(found["rows"], found["sizes"]), found["tail"], name)
+
+    answers = dealt.repartitionById(parts, F.col("part")).mapInArrow(answer, "part int, rows binary, sizes binary, tail binary")
+    item = "long" if kind is np.int64 else "int"
+    return answers.repartitionById(parts, F.col("part")).mapInArrow(collect, f"row long, {name} array<{item}>")
+
+
 def recurring(texts: DataFrame, keys_of: Callable[[Texts], Keys], stretch: int = 4 << 20) -> DataFrame:
     """The places of every document whose key occurs somewhere else as well:
     ``row`` and ``places``, in any order and perhaps repeated. ``stretch`` is
@@ -133,13 +162,12 @@ def recurring(texts: DataFrame, keys_of: Callable[[Texts], Keys], stretch: int =
             yield scatter(ask, parts)
             yield scatter(known, parts, known=True)
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         found, known = gather(batches)
         _, again = split_recurring(found)
-        yield from lists(np.append(again.rows, known.rows), np.append(again.places, known.places), "places")
+        return np.append(again.rows, known.rows), np.append(again.places, known.places)
 
-    dealt = texts.select("id", "row", "text").mapInArrow(deal, SCHEMA)
-    return dealt.repartitionById(parts, F.col("part")).mapInArrow(match, "row long, places array<int>")
+    return exchange(texts.select("id", "row", "text").mapInArrow(deal, SCHEMA), match)
 
 
 def not_first(texts: DataFrame, keys_of: Callable[[Texts, pa.RecordBatch], Keys]) -> DataFrame:
@@ -159,12 +187,12 @@ def not_first(texts: DataFrame, keys_of: Callable[[Texts, pa.RecordBatch], Keys]
             yield scatter(ask, parts)
             yield scatter(known, parts, known=True)
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         found, known = gather(batches)
         _, later = split(found)
-        yield from lists(np.append(later.rows, known.rows), np.append(later.places, known.places), "places")
+        return np.append(later.rows, known.rows), np.append(later.places, known.places)
 
-    return texts.mapInArrow(deal, SCHEMA).repartitionById(parts, F.col("part")).mapInArrow(match, "row long, places array<int>")
+    return exchange(texts.mapInArrow(deal, SCHEMA), match)
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -181,10 +209,9 @@ def own_id(docs: DataFrame, id_col: str) -> Column:
 
 
 def beside(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    """Texts with what tasks found about them, gathered into one ``places`` list.
-    Plans that call this twice on the same texts shuffle them once."""
-    gathered = marks.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
-    return texts.join(gathered.hint("shuffle_hash"), "row", how)
+    """Texts with the list that tasks found about them. Plans that call this
+    twice on the same texts shuffle them once."""
+    return texts.join(marks.hint("shuffle_hash"), "row", how)
 
 
 def unpack(batch: pa.RecordBatch, column: str = "places") -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.llm import arrays, blocks
 
@@ -146,12 +145,12 @@ def drop_template_lines(docs: DataFrame, documents: int = 3, least_words: int =
                 sizes = np.where(settled, 0, size)[chosen]
                 yield blocks.pack(blocks.part_of(key, parts)[chosen], {k: x[chosen].astype(KINDS[k]) for k, x in items.items()}, tail, sizes)
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         found = blocks.unpacked(batches, KINDS)
         known = found["known"]
         ask = {k: x if k == "tail" else x[~known] for k, x in found.items()}
         again = _enough(_templates(ask), ask["rows"], documents)
-        yield from blocks.lists(np.append(ask["rows"][again], found["rows"][known]), np.append(ask["places"][again], found["places"][known]), "places")
+        return np.append(ask["rows"][again], found["rows"][known]), np.append(ask["places"][again], found["places"][known])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,6 +162,6 @@ def drop_template_lines(docs: DataFrame, documents: int = 3, least_words: int =
             yield pa.record_batch([batch.column("id"), *columns], names=["id", "n_lines", "n_dropped", "kept_text"])
 
     marked = blocks.beside(texts, blocks.recurring(texts, leaves), "inner")
-    dropped = marked.mapInArrow(deal, SCHEMA).repartitionById(parts, F.col("part")).mapInArrow(match, "row long, places array<int>")
+    dropped = blocks.exchange(marked.mapInArrow(deal, SCHEMA), match)
     done = blocks.beside(texts, dropped, "left").mapInArrow(cut, "id long, n_lines long, n_dropped long, kept_text string")
     return done.select(blocks.own_id(docs, id_col), "n_lines", "n_dropped", "kept_text")

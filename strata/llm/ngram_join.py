@@ -60,7 +60,7 @@ def _sets(texts: DataFrame, words: int, id_type: str) -> DataFrame:
 
 
 def _shared(texts: DataFrame, words: int) -> DataFrame:
-    """The shared n-grams of every document, by range of the global order."""
+    """The shared n-grams of every document, found range by range of the global order."""
     parts = blocks.parts_of(texts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +68,7 @@ def _shared(texts: DataFrame, words: int) -> DataFrame:
             doc, keys = arrays.shingles(arrays.words(part, fold=arrays.LOWER), words)
             yield blocks.scatter(blocks.Keys(part.ids[doc], part.rows[doc], keys, np.zeros(len(doc), np.int8)), parts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         found, _ = blocks.gather(batches)
         order = np.lexsort((found.rows, found.keys))
         rows, keys = found.rows[order], found.keys[order]
@@ -80,10 +80,9 @@ def _shared(texts: DataFrame, words: int) -> DataFrame:
         times = np.repeat(times, times)
         keep = np.flatnonzero(times > 1)
         grams = np.minimum(times[keep], MOST_SHARED) << HASH_BITS | (keys[keep] & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
-        yield from blocks.lists(rows[keep], grams, "grams")
+        return rows[keep], grams
 
-    dealt = texts.select("id", "row", "text").mapInArrow(deal, blocks.SCHEMA)
-    return dealt.repartitionById(parts, F.col("part")).mapInArrow(count, "row long, grams array<long>")
+    return blocks.exchange(texts.select("id", "row", "text").mapInArrow(deal, blocks.SCHEMA), count, np.int64, "grams")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,7 +117,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     classes = sets.where("size > 0").groupBy(*marks).agg(F.min("row").alias("row"), F.min("doc").alias("least"))
 
     # One set for all documents that agree in it; only those that can have a partner.
-    gathered = _shared(texts, words).groupBy("row").agg(F.array_sort(F.flatten(F.collect_list("grams"))).alias("grams"))
+    gathered = _shared(texts, words).withColumn("grams", F.array_sort("grams"))
     weight = F.aggregate("grams", F.lit(0).cast("long"), lambda total, g: total + F.shiftright(g, HASH_BITS)) / F.col("size")
     alive = stage(
         gathered.join(classes.select("row", "size"), "row")

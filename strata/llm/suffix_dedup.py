@@ -19,7 +19,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.llm import arrays, blocks
 
@@ -237,7 +236,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, id_col: str = "doc_id
         for part, batch in arrays.slices(batches, STRETCH):
             yield from _strings(part, batch, size, parts)
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         found = blocks.unpacked(batches, KINDS)
         text, known = found.pop("tail"), found["known"]
         ask, known = ({name: x[own] for name, x in found.items()} for own in (~known, known))
@@ -251,7 +250,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, id_col: str = "doc_id
         spans = begin[head] << 32 | (begin[last] + size)
         whole = known["begins"].astype(np.int64)
         spans = np.append(spans, whole << 32 | (whole + known["sizes"]))
-        yield from blocks.lists(np.append(ask["rows"][string[head]], known["rows"]), spans, "places")
+        return np.append(ask["rows"][string[head]], known["rows"]), spans
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, batch in arrays.slices(batches):
@@ -267,7 +266,6 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, id_col: str = "doc_id
                 names=["id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    strings = blocks.beside(texts, anchors, "inner").mapInArrow(deal, SCHEMA)
-    repeated = strings.repartitionById(parts, F.col("part")).mapInArrow(match, "row long, places array<long>")
+    repeated = blocks.exchange(blocks.beside(texts, anchors, "inner").mapInArrow(deal, SCHEMA), match, np.int64)
     done = blocks.beside(texts, repeated, "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return done.select(blocks.own_id(docs, id_col), "n_bytes", "n_removed", "n_spans", "kept")
