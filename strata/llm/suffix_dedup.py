@@ -29,10 +29,13 @@ SHALLOW = 32
 #: Bytes of text that one pass of array operations covers.
 STRETCH = 1 << 20
 
-#: What is sent of a string: its document, where it begins there, where the
-#: n-gram begins in it, its length, and (as ``tail``) its bytes. Strings known to
-#: be repeated are sent without their bytes.
-KINDS = {"ids": np.int64, "rows": np.int64, "begins": np.int32, "leads": np.uint8, "sizes": np.uint8, "known": np.bool_, "tail": np.uint8}
+#: Strings sorted at once; those around one n-gram are never parted.
+SORTED = 20_000
+
+#: What is sent of a string: its document, a hash of its n-gram, where it begins
+#: in the document, where the n-gram begins in it, its length, and (as ``tail``)
+#: its bytes. Strings known to be repeated are sent without their bytes.
+KINDS = {"ids": np.int64, "rows": np.int64, "grams": np.uint32, "begins": np.int32, "leads": np.uint8, "sizes": np.uint8, "known": np.bool_, "tail": np.uint8}
 SCHEMA = ", ".join(["part int", *[f"{name} binary" for name in KINDS]])
 
 
@@ -157,7 +160,8 @@ def _windows(texts: arrays.Texts, size: int) -> tuple[np.ndarray, np.ndarray, np
         least[:-step] = np.where(better, least[step:], least[:-step])
         reach += step
     windows = np.flatnonzero(room >= size)
-    return windows, at[windows], hashes, prefix
+    # Least hashes are small numbers; mixed again, they spread over all parts.
+    return windows, at[windows], arrays.mixed(hashes), prefix
 
 
 def _anchors(texts: arrays.Texts, size: int) -> blocks.Keys:
@@ -189,31 +193,33 @@ def _strings(texts: arrays.Texts, batch: pa.RecordBatch, size: int, parts: int)
     part = np.where(later, blocks.part_of(rows.astype(np.uint64), parts), blocks.part_of(hashes[at], parts))
     sent = np.where(later, 0, sizes)
     text = texts.data[np.repeat(first - np.cumsum(sent) + sent, sent) + np.arange(sent.sum())]
-    items = (ids, rows, first - texts.starts[doc], at - first, sizes, later)
+    items = (ids, rows, hashes[at] & np.uint64(0xFFFFFFFF), first - texts.starts[doc], at - first, sizes, later)
     yield blocks.pack(part, {name: x.astype(KINDS[name]) for name, x in zip(KINDS, items, strict=False)}, text, sent)
 
 
-def _repeated(ids: np.ndarray, lead: np.ndarray, sizes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _repeated(ids: np.ndarray, grams: np.ndarray, lead: np.ndarray, sizes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(string, offset of the window) for all windows that a string of a smaller
     document holds. ``lead`` is where the n-gram begins in a string."""
-    start = np.cumsum(sizes) - sizes
-    padded = np.append(text, np.zeros(size, np.uint8))
-    step = np.arange(size)
-    after = np.where(step < (sizes - lead)[:, None], padded[np.minimum((start + lead)[:, None] + step, len(text))], 0)
-    back = np.arange(size - GRAM + 1)
-    before = np.where(back < lead[:, None], padded[np.maximum((start + lead)[:, None] - 1 - back, 0)], 0)
-    right, left = Classes.of(after.astype(np.uint8)), Classes.of(before.astype(np.uint8))
-    strings, offsets = [], []
-    for ahead in range(size - GRAM + 1):  # bytes of the window before its n-gram
-        own = np.flatnonzero((lead >= ahead) & (lead - ahead + size <= sizes))
-        if len(own):
-            key = (left.at(ahead)[own].astype(np.uint64) << np.uint64(32)) | right.at(size - ahead)[own].astype(np.uint64)
-            order, begin = blocks.first_of(key, ids[own])
-            found = own[order[ids[own][order] != ids[own][order][begin]]]
-            strings.append(found)
-            offsets.append(lead[found] - ahead)
-    none = np.empty(0, np.int64)
-    return np.concatenate([none, *strings]), np.concatenate([none, *offsets])
+    at = np.cumsum(sizes) - sizes + lead
+    order = np.argsort(grams, kind="stable")
+    heads = np.flatnonzero(np.append(True, grams[order][1:] != grams[order][:-1])) if len(order) else order
+    cuts = heads[np.append(True, heads[1:] // SORTED != heads[:-1] // SORTED)] if len(heads) else heads
+    step, back = np.arange(size, dtype=np.int32), np.arange(size - GRAM + 1, dtype=np.int32)
+    strings, offsets = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for part in np.split(order, cuts[1:]):
+        after = text[np.minimum(at[part, None] + step, len(text) - 1)] * (step < (sizes - lead)[part, None])
+        before = text[np.maximum(at[part, None] - 1 - back, 0)] * (back < lead[part, None])
+        right, left = Classes.of(after), Classes.of(before)
+        for ahead in range(size - GRAM + 1):  # bytes of the window before its n-gram
+            own = np.flatnonzero((lead[part] >= ahead) & (lead[part] - ahead + size <= sizes[part]))
+            if len(own):
+                key = left.at(ahead)[own].astype(np.uint64) << np.uint64(32) | right.at(size - ahead)[own].astype(np.uint64)
+                by, begin = blocks.first_of(key, ids[part[own]])
+                found = part[own[by]]
+                found = found[ids[found] != ids[found][begin]]
+                strings.append(found)
+                offsets.append(lead[found] - ahead)
+    return np.concatenate(strings), np.concatenate(offsets)
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -240,7 +246,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, id_col: str = "doc_id
         found = blocks.unpacked(batches, KINDS)
         text, known = found.pop("tail"), found["known"]
         ask, known = ({name: x[own] for name, x in found.items()} for own in (~known, known))
-        string, offset = _repeated(ask["ids"], ask["leads"].astype(np.int64), ask["sizes"].astype(np.int64), text, size)
+        string, offset = _repeated(ask["ids"], ask["grams"], ask["leads"].astype(np.int64), ask["sizes"].astype(np.int64), text, size)
         begin = ask["begins"][string].astype(np.int64) + offset
         # Windows that follow one another in a string become one span.
         order = np.lexsort((begin, string))
