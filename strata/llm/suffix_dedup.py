@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm import arrays, blocks
 
@@ -222,6 +223,15 @@ def _repeated(ids: np.ndarray, grams: np.ndarray, lead: np.ndarray, sizes: np.nd
     return np.concatenate(strings), np.concatenate(offsets)
 
 
+def _whole_copies(texts: DataFrame, size: int) -> DataFrame:
+    """Documents whose whole text a document with a smaller id has: all of it is
+    one span, and nothing else needs to be compared with them."""
+    prints = texts.select("row", "id", F.octet_length("text").alias("bytes"), F.unhex(F.md5("text")).alias("digest")).where(F.col("bytes") >= size)
+    first = prints.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = prints.join(first, "digest").where("id > first")
+    return copies.select("row", F.array(F.col("bytes").cast("long")).alias("places")).distinct()
+
+
 def remove_repeated_bytes(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte covered by a string of ``size`` bytes that also begins
     in a document with a smaller id.
@@ -236,7 +246,9 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, id_col: str = "doc_id
         raise ValueError(f"strings must have {GRAM + 1} to 127 bytes")
     texts = blocks.keyed_texts(docs, id_col, text_col)
     parts = blocks.parts_of(docs)
-    anchors = blocks.recurring(texts, lambda part: _anchors(part, size), STRETCH)
+    copies = _whole_copies(texts, size)
+    others = blocks.beside(texts, copies, "left_anti")
+    anchors = blocks.recurring(others, lambda part: _anchors(part, size), STRETCH)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, batch in arrays.slices(batches, STRETCH):
@@ -273,5 +285,5 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, id_col: str = "doc_id
             )
 
     repeated = blocks.exchange(blocks.beside(texts, anchors, "inner").mapInArrow(deal, SCHEMA), match, np.int64)
-    done = blocks.beside(texts, repeated, "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    done = blocks.beside(texts, repeated.unionByName(copies), "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return done.select(blocks.own_id(docs, id_col), "n_bytes", "n_removed", "n_spans", "kept")
