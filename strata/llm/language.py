@@ -168,8 +168,8 @@ def pooled(net: Network, texts: arrays.Texts) -> np.ndarray:
     languages = len(net.bias)
     sums = np.zeros((len(length), languages))
     order = np.argsort(length, kind="stable")
-    for first in range(0, len(order), 4096):
-        own = order[first : first + 4096]
+    for first in range(0, len(order), 512):  # few enough that the states stay in the cache
+        own = order[first : first + 512]
         sums[own] = forward(net, spelled[own, : length[own].max()], length[own]).sum(0)
     n = len(texts.ids)
     total = np.column_stack([np.bincount(doc, sums[word, k], n) for k in range(languages)])
@@ -219,7 +219,7 @@ def identify(docs: DataFrame, known: Identifier, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, net = shared.value
-        for texts, batch in arrays.slices(batches, 8 << 20):
+        for texts, batch in arrays.slices(batches, 16 << 20):
             chance = pooled(net, texts) if languages else np.zeros((len(texts.ids), 1))
             letters = np.append(0, np.cumsum(LETTER[texts.data] & (texts.data < 128)))[texts.starts]
             some = np.diff(letters) > 0

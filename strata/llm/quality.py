@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from strata.llm import arrays
 
+#: Bytes of text measured at once.
+STRETCH = 1 << 20
+
 #: Bins of regression output that calibration counts labels in.
 BINS = 512
 
@@ -44,7 +47,7 @@ def statistics(texts: arrays.Texts) -> np.ndarray:
     n = len(texts.ids)
     size = np.diff(texts.starts)
     doc = np.repeat(np.arange(n), size)
-    kinds = np.bincount(doc * 256 + texts.data, minlength=n * 256).reshape(n, 256) @ CLASSES.T
+    kinds = np.bincount(doc * 256 + texts.data, minlength=n * 256).reshape(n, 256).astype(np.float64) @ CLASSES.T
     found = arrays.words(texts, fold=arrays.LOWER)
     count = np.diff(found.first)
     length = (found.end - found.begin).astype(np.float64)
@@ -60,8 +63,12 @@ def statistics(texts: arrays.Texts) -> np.ndarray:
         new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (of[order][1:] != of[order][:-1])
         return np.bincount(of[order][new], minlength=n) / np.maximum(np.bincount(of, minlength=n), 1)
 
-    of_class = np.concatenate([np.zeros((len(CLASSES), 1)), np.cumsum(CLASSES[:, texts.data], axis=1)], axis=1)
-    inside = (of_class[:, found.end] - of_class[:, found.begin]) / np.maximum(length, 1)
+    def inside(kind: int) -> np.ndarray:
+        """How many bytes of each word are of a class."""
+        so_far = np.zeros(len(texts.data) + 1, np.int32)
+        np.cumsum(CLASSES[kind].astype(np.int8)[texts.data], out=so_far[1:])
+        return so_far[found.end] - so_far[found.begin]
+
     average = mean(length)
     return np.column_stack(
         [
@@ -72,9 +79,9 @@ def statistics(texts: arrays.Texts) -> np.ndarray:
             np.sqrt(np.maximum(mean(length**2) - average**2, 0)),
             distinct(1),
             distinct(2),
-            mean(inside[0] > 0.6),
-            mean(inside[5] > 0),
-            mean(inside[4] > 0),
+            mean(inside(0) > 0.6 * length),
+            mean(inside(5) > 0),
+            mean(inside(4) > 0),
             mean(length == 1),
         ]
     )
@@ -146,7 +153,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """The statistics of every text: ``id_col`` and ``stats``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, batch in arrays.slices(batches):
+        for texts, batch in arrays.slices(batches, STRETCH):
             stats = statistics(texts)
             offsets = np.arange(len(stats) + 1, dtype=np.int32) * stats.shape[1]
             yield pa.record_batch([batch.column("id0"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(stats.ravel()))], names=[id_col, "stats"])
@@ -202,7 +209,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*shared.value)
-        for texts, batch in arrays.slices(batches):
+        for texts, batch in arrays.slices(batches, STRETCH):
             yield pa.record_batch([batch.column("id0"), pa.array(own.scores(statistics(texts)))], names=[id_col, "score"])
 
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double"
@@ -217,7 +224,7 @@ def good_documents(docs: DataFrame, model: Model, least: float, text_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*shared.value)
-        for texts, batch in arrays.slices(batches):
+        for texts, batch in arrays.slices(batches, STRETCH):
             good = own.scores(statistics(texts)) >= least
             yield pa.record_batch([batch.column("all").filter(pa.array(good))], names=["all"])
 
