@@ -1,59 +0,0 @@
-"""Column expressions built from Spark's built-in functions."""
-
-from strata.functions.dates import (
-    MIXED_DATE_FORMATS,
-    NUMERIC_DATE_FORMATS,
-    calendar_columns,
-    date_id,
-    month_labels,
-    parse_date,
-    parse_timestamp,
-    year_date_id,
-)
-from strata.functions.numeric import (
-    line_total,
-    revenue_measures,
-    round_binary_even,
-    round_half_up,
-    simple_interest,
-)
-from strata.functions.text import (
-    clean_email,
-    clean_phone,
-    clean_text,
-    join_labels,
-    keep_number_chars,
-    snake_case,
-    split_address,
-    split_compound,
-    split_first_space,
-    strip_symbols,
-    trim_ws,
-)
-
-__all__ = [
-    "MIXED_DATE_FORMATS",
-    "NUMERIC_DATE_FORMATS",
-    "calendar_columns",
-    "clean_email",
-    "clean_phone",
-    "clean_text",
-    "date_id",
-    "join_labels",
-    "keep_number_chars",
-    "line_total",
-    "month_labels",
-    "parse_date",
-    "parse_timestamp",
-    "revenue_measures",
-    "round_binary_even",
-    "round_half_up",
-    "simple_interest",
-    "snake_case",
-    "split_address",
-    "split_compound",
-    "split_first_space",
-    "strip_symbols",
-    "trim_ws",
-    "year_date_id",
-]

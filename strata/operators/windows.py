@@ -1,11 +1,9 @@
 """Running sums per group that stay parallel when one group is huge.
 
 A window ``partitionBy(key).orderBy(...)`` puts each group in one task. That
-is right for ordinary groups, but a single key holding a large share of the
-rows would be processed by one task. ``running_sum`` therefore splits the
-work: ordinary groups use the plain window; rows of hot groups (more than
-``hot_rows`` rows) are range-partitioned by (key, order), summed locally per
-range, and shifted by the totals of the earlier ranges of the same key.
+puts a key that holds a large share of the rows in one task as well. Here all
+rows are staged once, range-partitioned by (key, order), worked on within each
+range, and completed with what the other ranges of the same key know.
 """
 
 from __future__ import annotations
@@ -15,57 +13,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import null_safe_join
 from strata.operators.keys import default_buckets
 from strata.session import stage
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, out: str,
-                hot_rows: int = 1_000_000, ranges: int | None = None) -> DataFrame:
+                ranges: int | None = None) -> DataFrame:
     """``out`` = sum of ``value`` over the rows of the same ``keys`` up to and
     including this one, in ``order`` (a ROWS frame: equal rows get
     consecutive totals)."""
     keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    hot_keys = sizes.where(F.col("_size") > hot_rows).select(*keys)
-    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain = df.join(hot_keys, keys, "left_anti").withColumn(out, F.sum(value).over(upto))
-    if hot_rows <= 0:
-        return plain
-    n = ranges or default_buckets(df)
-    hot = df.join(hot_keys, keys, "left_semi")
-    # Range partitions of (key, order) are cut from a sample; the partition
-    # number is kept as a column and the result staged, so every later use
-    # sees the same split.
-    hot = stage(hot.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-                .withColumn("_part", F.spark_partition_id()))
+    split = _ranges(df, keys, order, ranges)
     local = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    part_sums = hot.groupBy(*keys, "_part").agg(F.sum(value).alias("_ps"))
+    part_sums = split.groupBy(*keys, "_part").agg(F.sum(value).alias("_ps"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_sums.select(*keys, "_part", F.sum("_ps").over(earlier).alias("_off"))
-    shifted = hot.withColumn("_local", F.sum(value).over(local)).join(offsets, [*keys, "_part"])
+    shifted = null_safe_join(split.withColumn("_local", F.sum(value).over(local)), offsets, [*keys, "_part"])
     zero = F.lit(0).cast(shifted.schema["_local"].dataType)
     total = F.coalesce(F.col("_local"), zero) + F.coalesce(F.col("_off"), zero)
     # Null only when every value so far in the group is null, as in a window.
     shifted = shifted.withColumn(out, F.when(F.col("_local").isNull() & F.col("_off").isNull(), F.lit(None)).otherwise(total))
-    return plain.unionByName(shifted.drop("_part", "_local", "_off"))
+    return shifted.drop("_part", "_local", "_off")
+
+
+def _ranges(df: DataFrame, keys: list[str], order: Sequence[Column], ranges: int | None) -> DataFrame:
+    """The rows with the number of their range in ``_part``. The cuts come from a
+    sample, so the result is staged: every later use sees the same split."""
+    cut = df.repartitionByRange(ranges or default_buckets(df), *[F.col(k) for k in keys], *order)
+    return stage(cut.withColumn("_part", F.spark_partition_id()))
 
 
 def prev_and_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], order_key: Column, prev_of: str,
-                  next_of: Sequence[str], hot_rows: int = 1_000_000, ranges: int | None = None) -> DataFrame:
+                  next_of: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Per row, within its ``keys`` group in ``order``: ``_prev`` = ``prev_of``
     of the previous row (null on the first), and ``_next_<c>`` = the first
     non-null ``c`` at or after this row, for each ``c`` in ``next_of``.
     ``order_key`` is a comparable value (a struct) sorting like ``order``.
 
-    Ordinary groups use plain windows. Hot groups (more than ``hot_rows``
-    rows) are range-partitioned by (key, order); each range is scanned
-    locally, and what a range needs from its neighbours (the last value of
-    the range before, the first non-null values of the ranges after) comes
-    from one small summary row per range.
+    Each range of rows is scanned locally, and what it needs from its
+    neighbours (the last value of the range before, the first non-null values
+    of the ranges after) comes from one small summary row per range.
     """
     keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    hot_keys = sizes.where(F.col("_size") > hot_rows).select(*keys)
 
     def scan(frame: DataFrame, part: list[str]) -> DataFrame:
         w = Window.partitionBy(*part).orderBy(*order)
@@ -75,17 +65,12 @@ def prev_and_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], o
             out = out.withColumn(f"_next_{c}", F.first(c, ignorenulls=True).over(ahead))
         return out
 
-    plain = scan(df.join(hot_keys, keys, "left_anti"), keys)
-    if hot_rows <= 0:
-        return plain
-    n = ranges or default_buckets(df)
-    hot = stage(df.join(hot_keys, keys, "left_semi").repartitionByRange(n, *[F.col(k) for k in keys], *order)
-                .withColumn("_part", F.spark_partition_id()))
-    local = scan(hot, [*keys, "_part"])
+    split = _ranges(df, keys, order, ranges)
+    local = scan(split, [*keys, "_part"])
     # One summary row per range: its last `prev_of` and its first non-null
     # `next_of` values, by the same order.
     rank = order_key
-    summary = hot.groupBy(*keys, "_part").agg(
+    summary = split.groupBy(*keys, "_part").agg(
         F.max_by(F.col(prev_of), rank).alias("_last"),
         *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(f"_first_{c}") for c in next_of])
     by_part = Window.partitionBy(*keys).orderBy("_part")
@@ -93,8 +78,8 @@ def prev_and_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], o
     summary = summary.select(*keys, "_part", F.lag("_last").over(by_part).alias("_carry_prev"),
                              *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_carry_{c}")
                                for c in next_of])
-    joined = local.join(summary, [*keys, "_part"])
+    joined = null_safe_join(local, summary, [*keys, "_part"])
     joined = joined.withColumn("_prev", F.coalesce("_prev", "_carry_prev"))
     for c in next_of:
         joined = joined.withColumn(f"_next_{c}", F.coalesce(f"_next_{c}", f"_carry_{c}"))
-    return plain.unionByName(joined.drop("_part", "_carry_prev", *[f"_carry_{c}" for c in next_of]))
+    return joined.drop("_part", "_carry_prev", *[f"_carry_{c}" for c in next_of])

@@ -114,7 +114,7 @@ def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by the unrounded sum of price times quantity (a null sum first)."""
     lines = cleaned(spark, data_dir)
-    value = F.col("price").cast(EXACT) * F.col("quantity").cast(EXACT)
+    value = F.col("price").cast("decimal(27,10)") * F.col("quantity").cast("decimal(10,0)")  # keeps all ten decimals
     g = lines.groupBy("product_id").agg(F.sum(value).alias("_sales"))
     ranked = rank_by(g, "_sales", out="sales_rank", descending=True, nulls_first=True)
     return ranked.select("product_id", _r2(F.col("_sales")).cast("double").alias("total_sales"), "sales_rank")

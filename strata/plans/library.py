@@ -48,30 +48,30 @@ def library_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rental_charges(log: DataFrame, loan_days: int = LOAN_DAYS, fine_per_day: float = FINE_PER_DAY,
-                   hot_rows: int = 1_000_000) -> DataFrame:
+                   ranges: int | None = None) -> DataFrame:
     """Per (user, book) with a checkout: total rent, total late fine and the
     copies still out.
 
     Checkouts due ``loan_days`` after their date; each returned copy is
     matched to the oldest checkout copy still out, and fined
     ``fine_per_day`` per day late (calendar days). Returns beyond the copies
-    checked out are ignored. Borrower-book pairs with more than ``hot_rows``
-    movements are split into ranges (``strata.operators.windows``).
+    checked out are ignored. The movements are worked on in ``ranges`` ranges
+    (``strata.operators.windows``), so one busy borrower does not fill a task.
     """
     group = ["user", "book_id"]
     tie = [F.col("date"), F.col("copies"), F.col("rent").asc_nulls_first(), F.col("notes")]
     checkouts = log.where(F.col("type") == "checkout")
     returns = log.where(F.col("type") == "returned")
-    c_ends = running_sum(checkouts, group, tie, "copies", "pos", hot_rows).select(
+    c_ends = running_sum(checkouts, group, tie, "copies", "pos", ranges).select(
         *group, "pos", F.date_add(F.to_date("date"), loan_days).alias("due"), F.lit(None).cast("date").alias("back"))
-    r_ends = running_sum(returns, group, tie, "copies", "pos", hot_rows).select(
+    r_ends = running_sum(returns, group, tie, "copies", "pos", ranges).select(
         *group, "pos", F.lit(None).cast("date").alias("due"), F.to_date("date").alias("back"))
     ends = c_ends.unionByName(r_ends)
     # Each end closes the stretch (previous end, this end]; the checkout and
     # the return covering it are the next ones at or after this end.
     order = [F.col("pos"), F.col("due").asc_nulls_last()]
     order_key = F.struct(F.col("pos"), F.col("due").isNull(), F.col("due"))
-    swept = prev_and_next(ends, group, order, order_key, "pos", ["due", "back"], hot_rows)
+    swept = prev_and_next(ends, group, order, order_key, "pos", ["due", "back"], ranges)
     sweep = swept.select(*group, "pos", (F.col("pos") - F.coalesce("_prev", F.lit(0))).alias("span"),
                          F.col("_next_due").alias("due_cover"), F.col("_next_back").alias("back_cover"))
     matched = sweep.where(F.col("due_cover").isNotNull() & F.col("back_cover").isNotNull())

@@ -99,8 +99,14 @@ def _shortest_double(c: F.Column) -> F.Column:
     """Shortest round-trip text of a double (Spark's string form); an
     exponent form is written in plain decimal digits instead."""
     s = c.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", ""), "[.]$", ".0")
-    return F.when(s.rlike("E"), plain).otherwise(s)
+    form = r"(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)"
+    sign, first, rest, power = (F.regexp_extract(s, form, k) for k in (1, 2, 3, 4))
+    digits = F.concat(first, F.regexp_replace(rest, "^0$", ""))
+    power = F.when(power != "", power.cast("int"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    after = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(after == "", "0").otherwise(after))
+    return F.when(s.rlike("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def export_inserts(df: DataFrame, table: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.operators.merge import upsert
 from strata.plans.movies import CATALOG_COLUMNS, tagged_records
 from strata.session import work_path
+from strata.sources.tables import table_path
 
 PAGE_SCHEMA = ("fetch_id bigint, batch_start int, batch_end int, page int, status int, "
                "fetched_at timestamp_ntz, body string")
@@ -129,7 +130,11 @@ def latest_catalog(spark: SparkSession, catalog_root: str) -> DataFrame:
 
 def movie_catalog_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Maintain the catalogue from the landed pages read as a stream and
-    return the catalogue once every available page is processed."""
-    root = run_catalog_stream(spark, data_dir, state_dir or work_path(spark, "movie_stream"),
-                              file_glob="movie_pages.parquet")
+    return the catalogue once every available page is processed. The table may
+    be a folder of part files or a single file."""
+    table = table_path(data_dir, "movie_pages")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    pages, glob = (table, None) if folder else (data_dir, "movie_pages.parquet")
+    root = run_catalog_stream(spark, pages, state_dir or work_path(spark, "movie_stream"), file_glob=glob)
     return latest_catalog(spark, root)

@@ -61,7 +61,7 @@ def test_rental_matches_replay_on_made_up_log(spark):
     want = {k: (v["rent"], v["fine"], v["out"]) for k, v in replay(rows).items()}
     assert got == want
     split = {(r["user"], r["book_id"]): (r["total_rent"], r["total_fine"], r["copies_out"])
-             for r in rental_charges(clean_log(df), hot_rows=1).collect()}
+             for r in rental_charges(clean_log(df), ranges=3).collect()}
     assert split == want
 
 
@@ -90,5 +90,5 @@ def test_stock_report(spark):
 def test_rental_split_path_matches_plain(spark, small):
     log = clean_log(read_table(spark, small, "stock_movements"))
     plain = sorted(tuple(r) for r in rental_charges(log).collect())
-    split = sorted(tuple(r) for r in rental_charges(log, hot_rows=2).collect())
+    split = sorted(tuple(r) for r in rental_charges(log, ranges=5).collect())
     assert split == plain
