@@ -1,4 +1,4 @@
-"""Running sums per group that stay parallel when one group is huge.
+"""Running sums and maxima per group that stay parallel when one group is huge.
 
 A window ``partitionBy(key).orderBy(...)`` puts each group in one task. That
 puts a key that holds a large share of the rows in one task as well. Here all
@@ -8,7 +8,7 @@ range, and completed with what the other ranges of the same key know.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,18 +23,29 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
     """``out`` = sum of ``value`` over the rows of the same ``keys`` up to and
     including this one, in ``order`` (a ROWS frame: equal rows get
     consecutive totals)."""
+    # Null only when every value so far in the group is null, as in a window.
+    return _running(df, keys, order, value, out, ranges, F.sum, lambda here, before: F.coalesce(here + before, here, before))
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, out: str,
+                ranges: int | None = None) -> DataFrame:
+    """``out`` = largest ``value`` over the rows of the same ``keys`` up to and
+    including this one, in ``order``."""
+    return _running(df, keys, order, value, out, ranges, F.max, F.greatest)
+
+
+def _running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, out: str, ranges: int | None,
+             total: Callable[[str], Column], combined: Callable[[Column, Column], Column]) -> DataFrame:
+    """A running ``total`` within each range, ``combined`` with that of the
+    earlier ranges of the same keys."""
     keys = list(keys)
     split = _ranges(df, keys, order, ranges)
     local = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    part_sums = split.groupBy(*keys, "_part").agg(F.sum(value).alias("_ps"))
+    parts = split.groupBy(*keys, "_part").agg(total(value).alias("_whole"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_sums.select(*keys, "_part", F.sum("_ps").over(earlier).alias("_off"))
-    shifted = null_safe_join(split.withColumn("_local", F.sum(value).over(local)), offsets, [*keys, "_part"])
-    zero = F.lit(0).cast(shifted.schema["_local"].dataType)
-    total = F.coalesce(F.col("_local"), zero) + F.coalesce(F.col("_off"), zero)
-    # Null only when every value so far in the group is null, as in a window.
-    shifted = shifted.withColumn(out, F.when(F.col("_local").isNull() & F.col("_off").isNull(), F.lit(None)).otherwise(total))
-    return shifted.drop("_part", "_local", "_off")
+    offsets = parts.select(*keys, "_part", total("_whole").over(earlier).alias("_before"))
+    joined = null_safe_join(split.withColumn("_here", total(value).over(local)), offsets, [*keys, "_part"])
+    return joined.withColumn(out, combined(F.col("_here"), F.col("_before"))).drop("_part", "_here", "_before")
 
 
 def _ranges(df: DataFrame, keys: list[str], order: Sequence[Column], ranges: int | None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import clean_text, trim_ws
-from strata.operators.windows import prev_and_next, running_sum
+from strata.operators.windows import prev_and_next, running_max, running_sum
 from strata.sources.tables import read_table
 
 LOAN_DAYS = 14
@@ -54,24 +54,31 @@ def rental_charges(log: DataFrame, loan_days: int = LOAN_DAYS, fine_per_day: flo
 
     Checkouts due ``loan_days`` after their date; each returned copy is
     matched to the oldest checkout copy still out, and fined
-    ``fine_per_day`` per day late (calendar days). Returns beyond the copies
-    checked out are ignored. The movements are worked on in ``ranges`` ranges
+    ``fine_per_day`` per day late (calendar days). What a return brings beyond
+    the copies out at its time is ignored, also when later checkouts follow; at
+    equal times checkouts come first. The movements are worked on in ``ranges`` ranges
     (``strata.operators.windows``), so one busy borrower does not fill a task.
     """
     group = ["user", "book_id"]
-    tie = [F.col("date"), F.col("copies"), F.col("rent").asc_nulls_first(), F.col("notes")]
-    checkouts = log.where(F.col("type") == "checkout")
-    returns = log.where(F.col("type") == "returned")
-    c_ends = running_sum(checkouts, group, tie, "copies", "pos", ranges).select(
-        *group, "pos", F.date_add(F.to_date("date"), loan_days).alias("due"), F.lit(None).cast("date").alias("back"))
-    r_ends = running_sum(returns, group, tie, "copies", "pos", ranges).select(
-        *group, "pos", F.lit(None).cast("date").alias("due"), F.to_date("date").alias("back"))
-    ends = c_ends.unionByName(r_ends)
-    # Each end closes the stretch (previous end, this end]; the checkout and
-    # the return covering it are the next ones at or after this end.
-    order = [F.col("pos"), F.col("due").asc_nulls_last()]
-    order_key = F.struct(F.col("pos"), F.col("due").isNull(), F.col("due"))
-    swept = prev_and_next(ends, group, order, order_key, "pos", ["due", "back"], ranges)
+    order = [F.col("date"), F.col("type"), F.col("copies"), F.col("rent").asc_nulls_first(), F.col("notes")]
+    is_checkout = F.col("type") == "checkout"
+    checkouts = log.where(is_checkout)
+    moves = log.where(is_checkout | (F.col("type") == "returned")).withColumns({
+        "_out": F.when(is_checkout, F.col("copies")).otherwise(0),
+        "_in": F.when(is_checkout, 0).otherwise(F.col("copies"))})
+    moves = running_sum(moves, group, order, "_out", "taken", ranges)
+    moves = running_sum(moves, group, order, "_in", "brought", ranges)
+    moves = running_max(moves.withColumn("_over", F.col("brought") - F.col("taken")), group, order, "_over", "_most", ranges)
+    # Returned copies that had no checkout so far: the largest excess until now.
+    matched_so_far = F.col("brought") - F.greatest("_most", F.lit(0))
+    # Each end closes the stretch of copies (previous end, this end]. Movements
+    # that add no copy end where an earlier one did, which the minimum keeps.
+    ends = moves.withColumn("pos", F.when(is_checkout, F.col("taken")).otherwise(matched_so_far)).groupBy(*group, "pos").agg(
+        F.min(F.when(is_checkout, F.date_add(F.to_date("date"), loan_days))).alias("due"),
+        F.min(F.when(~is_checkout, F.to_date("date"))).alias("back")).where("pos > 0")
+    # The checkout and the return covering a stretch are the next ones at or
+    # after its end.
+    swept = prev_and_next(ends, group, [F.col("pos")], F.col("pos"), "pos", ["due", "back"], ranges)
     sweep = swept.select(*group, "pos", (F.col("pos") - F.coalesce("_prev", F.lit(0))).alias("span"),
                          F.col("_next_due").alias("due_cover"), F.col("_next_back").alias("back_cover"))
     matched = sweep.where(F.col("due_cover").isNotNull() & F.col("back_cover").isNotNull())
@@ -112,14 +119,19 @@ FROM (SELECT book_id, CAST(coalesce(SUM(copies) FILTER (WHERE type = 'add'), 0)
 # Matching by overlap of cumulative copy intervals (a pairwise join per
 # borrower and book, fine for the small test tables).
 LIBRARY_RENTAL_CHARGES_SQL = _CLEAN_LOG_SQL + """
-, c AS (SELECT "user", book_id, CAST(date AS DATE) + INTERVAL 14 DAY AS due, rent, copies,
-               SUM(copies) OVER (PARTITION BY "user", book_id ORDER BY date, copies, rent NULLS FIRST, notes
-                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi
-        FROM log WHERE type = 'checkout'),
-r AS (SELECT "user", book_id, CAST(date AS DATE) AS back,
-             SUM(copies) OVER (PARTITION BY "user", book_id ORDER BY date, copies, rent NULLS FIRST, notes
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi, copies
-      FROM log WHERE type = 'returned'),
+, e AS (SELECT *, SUM(CASE WHEN type = 'checkout' THEN copies ELSE 0 END) OVER w AS taken,
+               SUM(CASE WHEN type = 'returned' THEN copies ELSE 0 END) OVER w AS brought
+        FROM log WHERE type IN ('checkout', 'returned')
+        WINDOW w AS (PARTITION BY "user", book_id ORDER BY date, type, copies, rent NULLS FIRST, notes
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+c AS (SELECT "user", book_id, CAST(date AS DATE) + INTERVAL 14 DAY AS due, rent, copies, taken AS hi
+      FROM e WHERE type = 'checkout'),
+x AS (SELECT *, brought - greatest(0, MAX(brought - taken) OVER (
+                 PARTITION BY "user", book_id ORDER BY date, type, copies, rent NULLS FIRST, notes
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS hi FROM e),
+r AS (SELECT "user", book_id, CAST(date AS DATE) AS back, hi,
+             hi - coalesce(LAG(hi) OVER (PARTITION BY "user", book_id ORDER BY date, copies, rent NULLS FIRST, notes), 0) AS copies
+      FROM x WHERE type = 'returned'),
 m AS (SELECT c."user", c.book_id, greatest(0, least(c.hi, r.hi) - greatest(c.hi - c.copies, r.hi - r.copies)) AS n,
              greatest(0, date_diff('day', CAST(c.due AS DATE), r.back)) AS late
       FROM c JOIN r ON c."user" = r."user" AND c.book_id = r.book_id),

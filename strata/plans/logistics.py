@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import parse_date
 from strata.functions.numeric import revenue_measures, round_binary_even
 from strata.operators.cleaning import fill_constants, impute_mean
-from strata.operators.modeling import build_dimension
+from strata.operators.modeling import attach_keys, build_dimension
 from strata.session import stage, work_path
 from strata.sources.sinks import load_star, publish_zones, read_written
 from strata.sources.tables import read_table
@@ -60,8 +60,8 @@ def build_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact row per input row with warehouse and payment keys and the
     revenue measures, each rounded once at the end."""
     m = revenue_measures("Quantity", "Unit_Price", "Discount_Rate", "Total_Cost")
-    fact = (clean.join(dims["dim_warehouse"].select("Warehouse_Code", "warehouse_id"), "Warehouse_Code", "left")
-            .join(dims["dim_payment"], "Payment_Type", "left"))
+    fact = attach_keys(clean, [(dims["dim_warehouse"], ["Warehouse_Code"], "warehouse_id"),
+                               (dims["dim_payment"], ["Payment_Type"], "payment_id")])
     r2 = round_binary_even
     return fact.select(
         F.col("Transaction_ID").alias("transaction_id"), F.col("Date").alias("date"),

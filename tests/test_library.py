@@ -9,42 +9,29 @@ from strata.sources.tables import read_table
 
 
 def replay(rows):
-    """Process checkouts and returns in date order, matching each returned
-    copy to the oldest checkout copy still out."""
-    out = {}
-    checkouts = {}
-    for t, user, book, date, copies, notes, rent in sorted(rows, key=lambda r: (r[3], r[4] or 0, -1 if r[6] is None else r[6], r[5])):
-        t = t.strip().lower()
-        user = user.strip()
-        copies = copies or 0
-        key = (user, book)
-        if t == "checkout":
+    """Process checkouts and returns in one pass in date order (checkouts first
+    at equal times), matching each returned copy to the oldest copy still out."""
+    out, still_out = {}, {}
+    for kind, user, book, date, copies, _, rent in sorted(rows, key=lambda r: (r[3], r[0].strip().lower())):
+        kind, key, copies = kind.strip().lower(), (user.strip(), book), copies or 0
+        if kind == "checkout":
             acc = out.setdefault(key, {"rent": None, "fine": 0.0, "out": 0})
             if rent is not None:
                 acc["rent"] = (acc["rent"] or 0.0) + rent * copies
             acc["out"] += copies
-            checkouts.setdefault(key, []).append([date.date() + datetime.timedelta(days=14), copies])
-    for t, user, book, date, copies, notes, rent in sorted(rows, key=lambda r: (r[3], r[4] or 0, -1 if r[6] is None else r[6], r[5])):
-        if t.strip().lower() != "returned":
-            continue
-        key = (user.strip(), book)
-        left = copies or 0
-        for item in checkouts.get(key, []):
-            if left == 0:
-                break
-            take = min(left, item[1])
-            if take:
-                out[key]["fine"] += max(0, (date.date() - item[0]).days) * 2.0 * take
-                out[key]["out"] -= take
-                item[1] -= take
-                left -= take
+            still_out.setdefault(key, []).extend([date.date() + datetime.timedelta(days=14)] * copies)
+        elif kind == "returned":
+            for _ in range(min(copies, len(still_out.get(key, [])))):
+                due = still_out[key].pop(0)
+                out[key]["fine"] += max(0, (date.date() - due).days) * 2.0
+                out[key]["out"] -= 1
     return out
 
 
 def test_rental_matches_replay_on_made_up_log(spark):
     d = datetime.datetime
-    # Made-up log: partial and late returns, a return beyond what was out,
-    # rows out of time order, a null copies and noisy type/user text.
+    # Made-up log: partial and late returns, returns beyond what was out, also
+    # before any checkout, rows out of time order, a null copies and noisy type/user text.
     rows = [
         ("checkout", "ann", 1, d(2024, 1, 1), 2, "Due: x", 1.5),
         (" Returned ", "ann ", 1, d(2024, 1, 30), 1, "Fine: $x", None),
@@ -54,6 +41,11 @@ def test_rental_matches_replay_on_made_up_log(spark):
         ("checkout", "bob", 2, d(2024, 3, 2), 3, "Rent: z", 3.0),
         ("returned", "bob", 2, d(2024, 3, 10), 1, "", None),
         ("add", "lib", 2, d(2024, 1, 1), 9, "", None),
+        ("returned", "eve", 3, d(2024, 1, 1), 2, "", None),
+        ("checkout", "eve", 3, d(2024, 1, 2), 2, "", 1.0),
+        ("returned", "eve", 3, d(2024, 2, 1), 1, "", None),
+        ("returned", "eve", 3, d(2024, 2, 9), 4, "", None),
+        ("checkout", "eve", 3, d(2024, 3, 1), 1, "", 1.0),
     ]
     df = spark.createDataFrame(rows, "type string, user string, book_id long, date timestamp_ntz, copies int, notes string, rent double")
     got = {(r["user"], r["book_id"]): (r["total_rent"], r["total_fine"], r["copies_out"])
