@@ -11,7 +11,7 @@ It is a ``max_by`` aggregate, so busy accounts are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import date_id
@@ -412,6 +412,64 @@ def bank_source_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                      "phone", "account_id", "account_type", "opening_date", "loan_id")
 
 
+# History and published summaries ------------------------------------------------
+
+CONTACT = ["email", "phone", "country"]
+
+
+def contact_versions(clean: DataFrame) -> DataFrame:
+    """Every version of a customer's contact details with its validity period.
+
+    Rows first shrink to one per customer and day (combined map-side), so a
+    customer's window holds at most the days of the calendar, however busy
+    the customer is.
+    """
+    dated = clean.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    days = dated.groupBy("customer_id", F.col("transaction_date").alias("valid_from")).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("transaction_id", c))).alias(c) for c in CONTACT])
+    by_day = Window.partitionBy("customer_id").orderBy("valid_from")
+    known = days.select("customer_id", "valid_from", *[F.last(c, ignorenulls=True).over(by_day).alias(c) for c in CONTACT])
+    state = F.struct(*CONTACT)
+    starts = known.withColumn("_before", F.lag(state).over(by_day)).where(~state.eqNullSafe(F.col("_before")))
+    valid_to = F.lead("valid_from").over(by_day)
+    return starts.select("customer_id", F.row_number().over(by_day).cast("int").alias("version"), *CONTACT,
+                         "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+
+
+def bank_customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history of all customers' contact details and return it."""
+    clean = cleaned(spark, data_dir).withColumns({"email": clean_email("email"), "phone": clean_phone("phone")})
+    path = write_table(contact_versions(clean), out_dir or work_path(spark, "customer_history"))
+    return read_written(spark, path)
+
+
+def bank_transaction_summary_view(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                  daily: str = "daily_transactions", monthly: str = "monthly_transactions") -> DataFrame:
+    """Transaction count and amount per day or month and account type.
+
+    Both summaries are stored and published in the catalog as views named
+    ``daily`` and ``monthly``; the rows of both are returned. Months add up
+    their days.
+    """
+    clean = stage(cleaned(spark, data_dir).select("transaction_id", "transaction_date", *ENTITY_COLUMNS["account"],
+                                                  "transaction_type", "amount"))
+    types = entity(clean, "account").select("account_id", "account_type")
+    tx = entity(clean, "transaction").where(F.col("transaction_date").isNotNull()).join(types, "account_id", "left")
+    root = (out_dir or work_path(spark, "transaction_summary")).rstrip("/")
+
+    def publish(view: str, rows: DataFrame) -> DataFrame:
+        path = write_table(rows, f"{root}/{view}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+        return spark.table(view)
+
+    money = "decimal(25,2)"
+    days = publish(daily, tx.groupBy(F.col("transaction_date").alias("period_start"), "account_type").agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").cast(money).alias("total_amount")))
+    months = publish(monthly, days.groupBy(F.trunc("period_start", "month").alias("period_start"), "account_type").agg(
+        F.sum("transaction_count").alias("transaction_count"), F.sum("total_amount").cast(money).alias("total_amount")))
+    return days.select(F.lit("daily").alias("grain"), "*").unionByName(months.select(F.lit("monthly").alias("grain"), "*"))
+
+
 # Reference SQL (DuckDB dialect) over a view ``bank_records`` of the raw table.
 
 def _bank_clean_sql() -> str:
@@ -573,3 +631,27 @@ SELECT TransactionID AS transaction_id, {date_sql('TransactionDate')} AS transac
        {date_sql('OpeningDate')} AS opening_date, LoanID AS loan_id
 FROM bank_records WHERE TransactionID IS NOT NULL AND CustomerID IS NOT NULL AND AccountID IS NOT NULL
 """
+
+BANK_CUSTOMER_HISTORY_SQL = _bank_clean_sql() + """
+, t AS (SELECT customer_id, transaction_date AS day, transaction_id, lower(email) AS email,
+               regexp_replace(phone, '[^0-9+]', '', 'g') AS phone, country
+        FROM clean WHERE transaction_date IS NOT NULL AND customer_id IS NOT NULL),
+k AS (SELECT customer_id, day, last_value(email IGNORE NULLS) OVER w AS email, last_value(phone IGNORE NULLS) OVER w AS phone,
+             last_value(country IGNORE NULLS) OVER w AS country,
+             row_number() OVER (PARTITION BY customer_id, day ORDER BY transaction_id DESC, email DESC, phone DESC, country DESC) AS from_end
+      FROM t WINDOW w AS (PARTITION BY customer_id ORDER BY day, transaction_id, email, phone, country ROWS UNBOUNDED PRECEDING)),
+d AS (SELECT *, row(email, phone, country) AS state, lag(row(email, phone, country)) OVER (PARTITION BY customer_id ORDER BY day) AS prev
+      FROM k WHERE from_end = 1),
+v AS (SELECT * FROM d WHERE prev IS NULL OR state IS DISTINCT FROM prev)
+SELECT customer_id, CAST(row_number() OVER w AS INT) AS version, email, phone, country, day AS valid_from,
+       lead(day) OVER w AS valid_to, lead(day) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY day)
+"""
+
+BANK_TRANSACTION_SUMMARY_VIEW_SQL = _bank_clean_sql() + """
+, p AS (SELECT 'daily' AS grain, transaction_date AS period_start, account_type, amount FROM txs WHERE transaction_date IS NOT NULL
+        UNION ALL
+        SELECT 'monthly', CAST(date_trunc('month', transaction_date) AS DATE), account_type, amount FROM txs WHERE transaction_date IS NOT NULL)
+SELECT grain, period_start, account_type, COUNT(*) AS transaction_count, CAST(SUM(amount) AS DECIMAL(25,2)) AS total_amount
+FROM p GROUP BY 1, 2, 3
+"""

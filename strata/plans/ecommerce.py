@@ -19,10 +19,12 @@ from strata.functions.numeric import line_total
 from strata.operators.cleaning import choose_date_order, coerce_keys, normalize_names, trim_text
 from strata.operators.joins import attach_scalars
 from strata.operators.keys import rank_by
+from strata.operators.merge import change_rows
 from strata.operators.windows import running_sum
 from strata.operators.quality import profile_storage_types
+from strata.operators.shaping import labelled_matches
 from strata.plans.sql_common import date_sql, trim_sql
-from strata.session import work_path
+from strata.session import stage, work_path
 from strata.sources.sinks import read_written, write_tables
 from strata.sources.tables import read_table
 
@@ -128,6 +130,43 @@ def order_total_rank(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("price_rank").cast("long").alias("price_rank"))
 
 
+# Lookups and row changes ----------------------------------------------------------
+
+def saved_lookups(spark: SparkSession, data_dir: str, lookups: dict[str, F.Column] | None = None) -> DataFrame:
+    """All order lines matching a user's saved lookups, labelled by lookup."""
+    lookups = lookups or {
+        "key": F.col("product_id") == 10002,
+        "wildcard": F.col("email").ilike("%@inbox%"),
+        "regex": F.col("product_name").rlike("(?i)lamp|kettle"),
+    }
+    return labelled_matches(cleaned(spark, data_dir), lookups).select(
+        "lookup", "order_id", "customer_id", "product_id", "product_name", "email")
+
+
+def stored_products(raw: DataFrame) -> DataFrame:
+    """One row per product id: smallest name and category, highest price."""
+    df = trim_text(coerce_keys(normalize_names(raw), ["product_id"]), ["product_name", "category"])
+    return df.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.min("product_name").alias("product_name"), F.min(F.lower("category")).alias("category"),
+        F.max("price").alias("price"))
+
+
+def product_row_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Insert, update and delete rows of the product table, write its new
+    version beside a report of the rows each change touched, and return it."""
+    products = stage(stored_products(read_table(spark, data_dir, "ecommerce_orders", ["Product_ID", "Product_Name", "Category", "Price"])))
+    new = spark.createDataFrame([(i, "Laptop", "electronics", 729.99) for i in (10001, 20001)], products.schema)
+    product_id = F.col("product_id")
+    changed, report = change_rows(products, "product_id", [
+        ("insert", new),
+        ("update", product_id == 10002, {"product_name": F.lit("The Meditation"), "price": F.lit(39.99)}),
+        ("delete", product_id == 10004),
+        ("delete", F.col("category") == "toys"),
+    ])
+    paths = write_tables({"product": changed, "changes": report}, out_dir or work_path(spark, "product_changes"))
+    return read_written(spark, paths["product"])
+
+
 # Line reports -------------------------------------------------------------------
 
 def orders_in_date_range(spark: SparkSession, data_dir: str, lo: str = "2023-01-01", hi: str = "2023-12-31") -> DataFrame:
@@ -373,3 +412,21 @@ SELECT t AS order_date_text, reading,
        CASE WHEN reading = 'day_first' THEN {date_sql('t', _DAY_FIRST_SQL)} ELSE {date_sql('t', _MONTH_FIRST_SQL)} END AS order_date
 FROM (SELECT DISTINCT t FROM v), r
 """
+
+SAVED_LOOKUPS_SQL = _lines_sql() + """
+, hits AS (SELECT 'key' AS lookup, * FROM lines WHERE product_id = 10002
+           UNION ALL SELECT 'wildcard', * FROM lines WHERE email ILIKE '%@inbox%'
+           UNION ALL SELECT 'regex', * FROM lines WHERE regexp_matches(product_name, 'lamp|kettle', 'i'))
+SELECT lookup, order_id, customer_id, product_id, product_name, email FROM hits
+"""
+
+PRODUCT_ROW_CHANGES_SQL = f"""
+WITH p AS (SELECT {_id_sql('Product_ID')} AS product_id, MIN({trim_sql('Product_Name')}) AS product_name,
+                  MIN(lower({trim_sql('Category')})) AS category, MAX(Price) AS price
+           FROM ecommerce_orders GROUP BY 1 HAVING product_id IS NOT NULL),
+n AS (SELECT * FROM p UNION ALL
+      SELECT id, 'Laptop', 'electronics', 729.99 FROM (VALUES (10001), (20001)) AS t(id) WHERE id NOT IN (SELECT product_id FROM p))
+SELECT product_id, CASE WHEN product_id = 10002 THEN 'The Meditation' ELSE product_name END AS product_name, category,
+       CASE WHEN product_id = 10002 THEN 39.99 ELSE price END AS price
+FROM n WHERE product_id <> 10004 AND category IS DISTINCT FROM 'toys'
+"""

@@ -12,6 +12,7 @@ from strata.functions.text import strip_symbols
 from strata.operators.cleaning import (
     cap_outliers,
     fill_by_rule,
+    fill_constants,
     impute_mean,
     impute_median_mode,
     infer_types,
@@ -134,6 +135,16 @@ def food_sales_auto_clean(spark: SparkSession, data_dir: str, out_dir: str | Non
     return report
 
 
+def food_sales_by_store_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per store location and weather. Missing quantities and totals take
+    their column's mean, missing locations and weathers are 'Unknown'."""
+    df = impute_mean(read_table(spark, data_dir, "food_sales").dropDuplicates(), ["Quantity", "TotalSales"])
+    df = fill_constants(df, {"StoreLocation": "Unknown", "Weather": "Unknown"})
+    return df.groupBy(F.col("StoreLocation").alias("store_location"), F.col("Weather").alias("weather")).agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("Quantity").alias("units"),
+        F.sum("TotalSales").alias("total_sales"), F.avg("TotalSales").alias("avg_sale"))
+
+
 def feedback_symbol_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text feedback trimmed, lower-cased and stripped to letters,
     digits and whitespace."""
@@ -148,3 +159,12 @@ SELECT CustomerName AS customer_name,
                       '[^\\p{{L}}\\p{{N}}\\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x{{85}}\\p{{Z}}]', '', 'g') AS feedback
 FROM food_sales WHERE CustomerFeedback IS NOT NULL
 """
+
+FOOD_SALES_BY_STORE_WEATHER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM food_sales),
+m AS (SELECT AVG(Quantity) AS q, AVG(TotalSales) AS t FROM d)
+SELECT coalesce(StoreLocation, 'Unknown') AS store_location, coalesce(Weather, 'Unknown') AS weather,
+       COUNT(*) AS sales_count, SUM(coalesce(Quantity, q)) AS units, SUM(coalesce(TotalSales, t)) AS total_sales,
+       SUM(coalesce(TotalSales, t)) / COUNT(*) AS avg_sale
+FROM d, m GROUP BY 1, 2
+"""

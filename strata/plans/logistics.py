@@ -85,6 +85,21 @@ def logistics_star_load(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_written(spark, paths["fact_sales"])
 
 
+def logistics_returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned orders and items and the revenue lost with them, per return
+    reason and warehouse. A repeated transaction counts once; missing prices
+    take the mean of all rows."""
+    raw = read_table(spark, data_dir, "logistics_orders",
+                     ["Transaction_ID", "Warehouse_Code", "Item_Returned", "Return_Reason", "Quantity", "Unit_Price",
+                      "Discount_Rate"])
+    df = fill_constants(impute_mean(raw, ["Unit_Price"]), {"Discount_Rate": 0.0, "Return_Reason": "Unknown"})
+    returned = df.where("Item_Returned").dropDuplicates(["Transaction_ID"])
+    lost = F.col("Quantity") * F.col("Unit_Price")
+    return returned.groupBy(F.col("Return_Reason").alias("return_reason"), F.col("Warehouse_Code").alias("warehouse_code")).agg(
+        F.count(F.lit(1)).alias("returned_orders"), F.sum("Quantity").alias("returned_items"),
+        F.sum(lost).alias("lost_revenue"), F.sum(lost * (1 - F.col("Discount_Rate"))).alias("lost_net_revenue"))
+
+
 # Reference SQL (DuckDB dialect) for the fact without its surrogate keys,
 # over a view ``logistics_orders`` of the raw table.
 LOGISTICS_FACT_MEASURES_SQL = """
@@ -102,3 +117,13 @@ SELECT Transaction_ID AS transaction_id,
        round_even((Quantity * unit_price - Quantity * unit_price * rate - total_cost) * 100, 0) / 100 AS profit
 FROM c
 """
+
+LOGISTICS_RETURNS_BY_REASON_SQL = """
+WITH one AS (SELECT DISTINCT ON (Transaction_ID) * FROM logistics_orders),
+c AS (SELECT coalesce(Return_Reason, 'Unknown') AS return_reason, Warehouse_Code AS warehouse_code, Quantity AS quantity,
+             Quantity * coalesce(Unit_Price, (SELECT AVG(Unit_Price) FROM logistics_orders)) AS lost,
+             1 - coalesce(Discount_Rate, 0.0) AS paid FROM one WHERE Item_Returned)
+SELECT return_reason, warehouse_code, COUNT(*) AS returned_orders, CAST(SUM(quantity) AS BIGINT) AS returned_items,
+       SUM(lost) AS lost_revenue, SUM(lost * paid) AS lost_net_revenue
+FROM c GROUP BY 1, 2
+"""

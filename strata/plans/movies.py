@@ -10,12 +10,12 @@ catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.cleaning import first_per_key
-from strata.session import work_path
+from strata.session import stage, work_path
 from strata.sources.tables import read_table
 
 RECORD = T.StructType([
@@ -146,6 +146,43 @@ def movie_catalog_incremental(spark: SparkSession, data_dir: str, state_dir: str
     return load_increment(spark, pages, state_dir or work_path(spark, "movie_catalog"))
 
 
+def similar_by_genre(movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies most like each movie of ``(id, title, genres, rating,
+    votes)`` by the share of genres in common; ties go to the better rated.
+
+    Only the distinct genre sets are compared with each other. Each set offers
+    its ``k + 1`` best rated movies (one may be the movie itself), which is all
+    that any top ``k`` can need from it.
+    """
+    best = [F.col("rating").desc_nulls_last(), F.col("votes").desc_nulls_last(), F.col("id")]
+    place = F.row_number().over(Window.partitionBy("genres").orderBy(*best))
+    offered = movies.withColumn("_place", place).where(F.col("_place") <= k + 1).drop("_place")
+    sets = stage(movies.select("genres").distinct())
+    ours = sets.select(F.col("genres").alias("own"), F.explode("genres").alias("genre"))
+    theirs = sets.select("genres", F.explode("genres").alias("genre"))
+    shared = ours.join(theirs, "genre").groupBy("own", "genres").agg(F.count(F.lit(1)).alias("n"))
+    alike = shared.select("own", "genres", (F.col("n") / (F.size("own") + F.size("genres") - F.col("n"))).alias("similarity"))
+    place = F.row_number().over(Window.partitionBy("own").orderBy(F.col("similarity").desc(), *best))
+    top = alike.join(offered, "genres").withColumn("_place", place).where(F.col("_place") <= k + 1)
+    lists = top.groupBy("own").agg(F.sort_array(F.collect_list(F.struct("_place", "id", "title", "similarity"))).alias("top"))
+    found = movies.select("id", F.col("genres").alias("own")).join(lists, "own")
+    others = F.slice(F.filter("top", lambda m: m["id"] != F.col("id")), 1, k)
+    return found.select(F.col("id").alias("movie_id"), F.posexplode(others).alias("pos", "m")).select(
+        "movie_id", (F.col("pos") + 1).alias("rank"), F.col("m.id").alias("similar_id"),
+        F.col("m.title").alias("similar_title"), "m.similarity")
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten others most like it by genre."""
+    records = page_records(read_table(spark, data_dir, "movie_pages")).where(F.col("id").isNotNull())
+    order = F.struct("fetched_at", "fetch_id", "pos")
+    genres = F.array_sort(F.array_distinct(F.array_compact("genre_ids")))
+    first = records.groupBy("id").agg(F.min_by(F.struct(
+        F.col("original_title").alias("title"), genres.alias("genres"), F.col("vote_average").alias("rating"),
+        F.col("vote_count").alias("votes")), order).alias("m"))
+    return similar_by_genre(stage(first.select("id", "m.*").where(F.size("genres") > 0)))
+
+
 # Reference SQL (DuckDB dialect) over a view ``movie_pages`` of the raw table.
 
 _RECORDS_SQL = """
@@ -174,3 +211,16 @@ SELECT id, original_title, overview, popularity, release_date, rating, vote_coun
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at, fetch_id, pos) AS rn FROM t WHERE id IS NOT NULL)
 WHERE rn = 1
 """
+
+MOVIE_RECOMMENDATIONS_SQL = _RECORDS_SQL + """
+, f AS (SELECT CAST(json_extract(j, '$.id') AS BIGINT) AS id, json_extract_string(j, '$.original_title') AS title,
+               list_distinct(CAST(json_extract(j, '$.genre_ids') AS BIGINT[])) AS genres,
+               CAST(json_extract(j, '$.vote_average') AS DOUBLE) AS rating, CAST(json_extract(j, '$.vote_count') AS BIGINT) AS votes,
+               row_number() OVER (PARTITION BY CAST(json_extract(j, '$.id') AS BIGINT) ORDER BY fetched_at, fetch_id, pos) AS rn FROM rec),
+m AS (SELECT * FROM f WHERE rn = 1 AND id IS NOT NULL AND len(genres) > 0),
+p AS (SELECT a.id AS movie_id, b.id AS similar_id, b.title AS similar_title, b.rating, b.votes,
+             len(list_intersect(a.genres, b.genres)) / len(list_distinct(list_concat(a.genres, b.genres))) AS similarity
+      FROM m a JOIN m b ON a.id <> b.id AND list_has_any(a.genres, b.genres)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, rating DESC NULLS LAST, votes DESC NULLS LAST, similar_id) AS rank FROM p)
+SELECT movie_id, CAST(rank AS INT) AS rank, similar_id, similar_title, similarity FROM ranked WHERE rank <= 10
+"""
