@@ -15,23 +15,6 @@ from strata.sources.tables import read_table
 LINE = "order_id long, product_id long, quantity int, price decimal(10,2), stock int"
 
 
-def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether each line's quantity is in stock. Lines arrive by product and
-    order; the state is one product's stock, whatever the number of lines."""
-    product = order = None
-    left = taken = 0
-    for batch in batches:
-        served = []
-        for p, o, quantity, stock in zip(*[batch.column(c).to_pylist() for c in ("product_id", "order_id", "quantity", "stock")], strict=True):
-            if p != product:
-                product, order, left, taken = p, o, stock, 0
-            elif o != order:  # lines of one order don't reduce the stock for each other
-                order, left, taken = o, left - taken, 0
-            served.append(quantity <= left)
-            taken += quantity * served[-1]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(served, pa.bool_())], names=[*batch.schema.names, "served"])
-
-
 def place_orders(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every order line with its product's price and ``reason``: null if it is
     accepted, else why it is refused as a whole.
@@ -40,6 +23,22 @@ def place_orders(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     a product's lines are read in order by one task, which keeps only a counter.
     Lines that fail for other reasons never get there.
     """
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whether each line's quantity is in stock. Lines arrive by product and
+        order; the state is one product's stock, whatever the number of lines."""
+        product = order = None
+        left = taken = 0
+        for batch in batches:
+            served = []
+            for p, o, quantity, stock in zip(*[batch.column(c).to_pylist() for c in ("product_id", "order_id", "quantity", "stock")], strict=True):
+                if p != product:
+                    product, order, left, taken = p, o, stock, 0
+                elif o != order:  # lines of one order don't reduce the stock for each other
+                    order, left, taken = o, left - taken, 0
+                served.append(quantity <= left)
+                taken += quantity * served[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(served, pa.bool_())], names=[*batch.schema.names, "served"])
+
     known = inventory.select("product_id", "price", "stock", F.lit(True).alias("known"))
     reason = (F.when(F.col("known").isNull(), "unknown_product")
               .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
@@ -49,7 +48,7 @@ def place_orders(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     checked = lines.join(known, "product_id", "left").select(*columns, reason.alias("reason"))
     ordered = (checked.where(F.col("reason").isNull()).select(*columns)
                .repartition("product_id").sortWithinPartitions("product_id", "order_id"))
-    served = ordered.mapInArrow(_serve, f"{LINE}, served boolean")
+    served = ordered.mapInArrow(serve, f"{LINE}, served boolean")
     served = served.select(*columns, F.when(~F.col("served"), "insufficient_stock").alias("reason"))
     return served.unionByName(checked.where(F.col("reason").isNotNull())).drop("stock")
 
