@@ -27,18 +27,16 @@ SCHEMA = ", ".join(["part int", *[f"{name} binary" for name in KINDS]])
 
 
 class Lines:
-    """The lines of a stretch of text that have at least ``least`` words."""
+    """The lines of a stretch of text that have a word."""
 
-    def __init__(self, texts: arrays.Texts, least: int):
+    def __init__(self, texts: arrays.Texts):
         found = arrays.words(texts)
         digits = np.append(0, np.cumsum((texts.data >= 48) & (texts.data <= 57)))
         self.words = np.where(digits[found.end] > digits[found.begin], np.uint64(0), found.hashes)
         breaks = np.append(0, np.cumsum(texts.data == 10))
         line = breaks[found.begin]
-        head = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (found.doc[1:] != found.doc[:-1]))) if len(line) else line
-        size = np.diff(np.append(head, len(line)))
-        own = size >= least
-        self.first, self.size = head[own], size[own]
+        self.first = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (found.doc[1:] != found.doc[:-1]))) if len(line) else line
+        self.size = np.diff(np.append(self.first, len(line)))
         self.doc = found.doc[self.first]
         self.place = line[self.first] - breaks[texts.starts[self.doc]]
         self.leaf = self.size.astype(np.uint64)
@@ -103,25 +101,25 @@ def _enough(template: np.ndarray, rows: np.ndarray, documents: int) -> np.ndarra
     return np.bincount(pairs[:, 0], minlength=template.max() + 1)[template] >= documents
 
 
-def drop_template_lines(docs: DataFrame, documents: int = 3, least_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_template_lines(docs: DataFrame, documents: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop the lines whose template occurs in at least ``documents`` documents.
 
-    Lines end at line feeds; those of fewer than ``least_words`` words stay, for
-    so short a line recurs by chance. Returns one row per input row: ``id_col``,
-    ``n_lines`` (with at least one word), ``n_dropped`` and ``kept_text`` (the
-    other lines, joined by line feeds). Null texts count as empty; repeated rows
-    are one document.
+    Lines end at line feeds. Those no longer than the leading words share a
+    template only when they agree in every word, fields aside. Returns one row
+    per input row: ``id_col``, ``n_lines`` (with at least one word),
+    ``n_dropped`` and ``kept_text`` (the other lines, joined by line feeds). Null
+    texts count as empty; repeated rows are one document.
     """
     texts = blocks.keyed_texts(docs, id_col, text_col)
     parts = blocks.parts_of(docs)
 
     def leaves(part: arrays.Texts) -> blocks.Keys:
-        lines = Lines(part, least_words)
+        lines = Lines(part)
         return blocks.Keys(np.zeros(len(lines.doc), np.int64), part.rows[lines.doc], lines.leaf, lines.place)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, batch in arrays.slices(batches):
-            lines = Lines(part, least_words)
+            lines = Lines(part)
             place, doc = blocks.unpack(batch)
             own = np.flatnonzero(np.isin(lines.doc << 32 | lines.place, doc << 32 | place))
             size, rows = lines.size[own].astype(np.int64), part.rows[lines.doc[own]]

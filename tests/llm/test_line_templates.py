@@ -58,5 +58,12 @@ def test_lines_of_a_template_agree_with_its_founder(spark):
             assert i not in gone
 
 
+def test_short_lines_go_when_enough_documents_have_them(spark):
+    """Made-up pages: one- and two-word lines in three or in two documents."""
+    texts = ["Menu\nfirst own\nRead more\nPage 1", "Menu\nsecond\nRead more\nPage 27", "Menu\nRead more\nRead less\nPage 3", "Read less\nMore", "More\nMore"]
+    got = drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept_text for r in got} == {0: "first own", 1: "second", 2: "Read less", 3: texts[3], 4: texts[4]}
+
+
 def test_empty_table(spark):
     assert drop_template_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
