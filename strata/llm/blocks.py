@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import Texts, binaries, slices
 
 SCHEMA = "part int, known boolean, ids binary, rows binary, runs binary, keys binary, places binary"
-#: Bytes kept of a key. Keys of one range already agree in their leading bits,
-#: so two different ones among some millions are told apart by the rest.
-KEY_BYTES = 5
+#: Bytes kept of a key where a rare false match does no harm, and of one whose
+#: match decides.
+KEY_BYTES, WHOLE_KEY = 5, 8
 
 
 class Keys(NamedTuple):
@@ -42,10 +42,10 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
-def scatter(found: Keys, parts: int, known: bool = False) -> pa.RecordBatch:
+def scatter(found: Keys, parts: int, known: bool = False, width: int = KEY_BYTES) -> pa.RecordBatch:
     """One row for each range that the keys fall in. Occurrences of a document
     should stand together. ``known`` rows are answers that need no lookup; they
-    are dealt by document instead of by key."""
+    are dealt by document instead of by key. ``width`` bytes of a key are sent."""
     part = part_of(found.rows.astype(np.uint64) if known else found.keys, parts)
     order = np.argsort(part, kind="stable")
     part, found = part[order], found.take(order)
@@ -55,7 +55,7 @@ def scatter(found: Keys, parts: int, known: bool = False) -> pa.RecordBatch:
     new[1:] |= found.rows[1:] != found.rows[:-1]
     run = np.flatnonzero(new)
     bounds, run_bounds = np.append(cut, len(part)), np.append(np.searchsorted(run, cut), len(run))
-    low = np.ascontiguousarray(found.keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).view(f"V{KEY_BYTES}").ravel()
+    low = np.ascontiguousarray(found.keys.view(np.uint8).reshape(-1, 8)[:, :width]).view(f"V{width}").ravel()
     steps = np.diff(found.places, prepend=0).astype(np.int32)  # small numbers, which compress well
     steps[cut] = found.places[cut]
     cells = [
@@ -70,21 +70,21 @@ def scatter(found: Keys, parts: int, known: bool = False) -> pa.RecordBatch:
     return pa.record_batch(cells, names=["part", "known", "ids", "rows", "runs", "keys", "places"])
 
 
-def gather(batches: Iterator[pa.RecordBatch]) -> tuple[Keys, Keys]:
+def gather(batches: Iterator[pa.RecordBatch], width: int = KEY_BYTES) -> tuple[Keys, Keys]:
     """All occurrences a task received: those to look up, and known answers.
-    Keys return as the number of their range followed by the bytes kept."""
+    Keys return whole, or as the number of their range followed by the bytes kept."""
     held: tuple[list[Keys], list[Keys]] = ([], [])
     for batch in batches:
         columns = [batch.column(c).to_pylist() for c in batch.schema.names]
         for part, known, ids, rows, runs, low, places in zip(*columns, strict=True):
             runs = np.frombuffer(runs, np.int32)
-            keys = np.zeros((len(low) // KEY_BYTES, 8), np.uint8)
-            keys[:, :KEY_BYTES] = np.frombuffer(low, np.uint8).reshape(-1, KEY_BYTES)
+            keys = np.zeros((len(low) // width, 8), np.uint8)
+            keys[:, :width] = np.frombuffer(low, np.uint8).reshape(-1, width)
             held[known].append(
                 Keys(
                     np.repeat(np.frombuffer(ids, np.int64), runs),
                     np.repeat(np.frombuffer(rows, np.int64), runs),
-                    keys.view(np.uint64).ravel() | np.uint64(part << 8 * KEY_BYTES),
+                    keys.view(np.uint64).ravel() | np.uint64(part << 8 * width if width < WHOLE_KEY else 0),
                     np.cumsum(np.frombuffer(places, np.int32), dtype=np.int32) if places else np.zeros(len(keys), np.int32),
                 )
             )
@@ -172,7 +172,8 @@ def recurring(texts: DataFrame, keys_of: Callable[[Texts], Keys], stretch: int =
 
 def not_first(texts: DataFrame, keys_of: Callable[[Texts, pa.RecordBatch], Keys]) -> DataFrame:
     """The places of every document whose key also occurs earlier, in a document
-    with a smaller id or before in the same one: ``row`` and ``places``."""
+    with a smaller id or before in the same one: ``row`` and ``places``. Keys are
+    compared in all their bits, for each match removes text."""
     parts = parts_of(texts)
 
     def split(found: Keys) -> tuple[Keys, Keys]:
@@ -184,11 +185,11 @@ def not_first(texts: DataFrame, keys_of: Callable[[Texts, pa.RecordBatch], Keys]
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, batch in slices(batches):
             ask, known = split(keys_of(text, batch))
-            yield scatter(ask, parts)
-            yield scatter(known, parts, known=True)
+            yield scatter(ask, parts, width=WHOLE_KEY)
+            yield scatter(known, parts, known=True, width=WHOLE_KEY)
 
     def match(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-        found, known = gather(batches)
+        found, known = gather(batches, WHOLE_KEY)
         _, later = split(found)
         return np.append(later.rows, known.rows), np.append(later.places, known.places)
 
