@@ -196,6 +196,18 @@ def not_first(texts: DataFrame, keys_of: Callable[[Texts, pa.RecordBatch], Keys]
     return exchange(texts.mapInArrow(deal, SCHEMA), match)
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A hash of id and text: what tells documents apart when ids are null or repeated."""
+    return F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
+
+
+def chosen(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents whose key is in the column ``_row`` of ``rows``, one row
+    each, with all their columns."""
+    once = docs.withColumn("_row", row_key(id_col, text_col)).dropDuplicates(["_row"])
+    return once.join(rows, "_row", "left_semi").drop("_row")
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Documents as operators compare them: ``id`` (null as the smallest long),
     ``row`` (a hash of id and text, so repeated rows are one document) and

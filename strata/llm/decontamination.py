@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm import arrays
+from strata.llm import arrays, blocks
 
 #: Bits of a fingerprint, and of the blocks it is looked up by. Two fingerprints
 #: that differ in fewer bits than there are blocks agree in a whole block.
@@ -150,8 +150,9 @@ def benchmark_matches(
     return out.select(F.col("doc").alias(id_col), "matches")
 
 
-def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = benchmark_matches(docs, items, id_col=id_col, **options).where("size(matches) > 0")
-    found = found.select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["_found"]), "left_anti")
+def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns. Ids may
+    be null or repeated."""
+    keyed = docs.withColumn("_row", blocks.row_key(id_col, text_col))
+    found = benchmark_matches(keyed, items, id_col="_row", text_col=text_col, **options).where("size(matches) > 0")
+    return keyed.join(found.select("_row").distinct(), "_row", "left_anti").drop("_row")

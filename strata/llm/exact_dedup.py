@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm import blocks
+
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -31,12 +33,18 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     ``kept`` and ``text_sha256``. Repeated rows get equal answers; an empty
     batch gives an empty result and leaves the index as it is.
     """
+    return _answers(docs, index, id_col, text_col, buckets).drop("row", "length")
+
+
+def _answers(docs: DataFrame, index: str, id_col: str, text_col: str, buckets: int | None = None) -> DataFrame:
+    """What ``deduplicate`` returns, with the key and the length of every row."""
     spark = docs.sparkSession
     count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     prints = docs.select(
         F.col(id_col).alias("id"),
         text_digest(F.col(text_col)).alias("digest"),
         F.coalesce(F.char_length(text_col), F.lit(0)).alias("length"),
+        blocks.row_key(id_col, text_col).alias("row"),
     )
     best = F.min(F.struct((-F.col("length")).alias("short"), F.col("id").isNull().alias("no_id"), F.col("id")))
     texts = prints.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
@@ -53,11 +61,14 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
         "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
+        "row",
+        "length",
     )
 
 
 def distinct_documents(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of a batch that ``deduplicate`` keeps, one row each, with
-    all their columns."""
-    stay = deduplicate(docs, index, id_col, text_col).where("kept").select(F.col(id_col).alias("_stays")).distinct()
-    return docs.join(stay, docs[id_col].eqNullSafe(stay["_stays"])).drop("_stays").dropDuplicates([id_col])
+    """The documents of a batch that ``deduplicate`` keeps, one row for each
+    text, with all their columns. Ids may be null or repeated."""
+    kept = _answers(docs, index, id_col, text_col).where("kept")
+    stay = kept.groupBy("text_sha256").agg(F.max_by("row", F.struct("length", "row")).alias("_row"))
+    return blocks.chosen(docs, stay, id_col, text_col)

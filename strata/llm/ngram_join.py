@@ -111,6 +111,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     Returns one row per input row: ``id_col``, ``n_shingles`` (size of the set)
     and ``component_id`` (the smallest id reachable by links, itself included).
     """
+    return _grouped(docs, words, percent, id_col, text_col).select(F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Id (``doc``), key (``row``), ``size`` and ``component_id`` of every row, and
+    in ``component`` a number of its group that needs no ids."""
     texts = _texts(docs, id_col, text_col)
     sets = stage(_sets(texts, words, docs.schema[id_col].dataType.simpleString()))
     marks = ["size", "mark", "mark2"]
@@ -147,15 +153,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
     tied = classes.join(grouped, classes["row"] == grouped["node"], "left").select(*marks, "least", F.coalesce("component", "row").alias("component"))
     least = tied.groupBy("component").agg(F.min("least").alias("component_id"))
-    answers = tied.join(least, "component").select(*marks, "component_id")
+    answers = tied.join(least, "component").select(*marks, "component_id", "component")
     return sets.join(answers, marks, "left").select(
-        F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id")
+        "doc", "row", "size", F.coalesce("component_id", "doc").alias("component_id"), F.coalesce("component", "row").alias("component")
     )
 
 
-def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The document with the smallest id of each group, and every document that
-    links with nothing, one row each, with all their columns."""
-    found = similar_groups(docs, id_col=id_col, **options)
-    stay = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_stays")).distinct()
-    return docs.join(stay, docs[id_col].eqNullSafe(stay["_stays"])).drop("_stays").dropDuplicates([id_col])
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document with the smallest id of each group (nulls last), and every
+    document that links with nothing, one row each, with all their columns. Ids
+    may be null or repeated."""
+    first = F.min(F.struct(F.col("doc").isNull().alias("no_id"), "doc", "row"))
+    stay = _grouped(docs, words, percent, id_col, text_col).groupBy("component").agg(first.alias("first"))
+    return blocks.chosen(docs, stay.select(F.col("first.row").alias("_row")), id_col, text_col)
