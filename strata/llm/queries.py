@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
+    clustering,
     decontamination,
     exact_dedup,
     language,
@@ -23,6 +24,8 @@ from strata.llm import (
     quality,
     suffix_dedup,
     token_counts,
+    toxicity,
+    whitening,
 )
 from strata.session import stage
 from strata.sources.tables import read_table
@@ -31,6 +34,8 @@ from strata.sources.tables import read_table
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 #: Documents scoring below this are taken for bad ones.
 GOOD_FROM = 0.3
+#: Documents scoring at least this are taken for toxic ones.
+TOXIC_FROM = 0.7
 
 
 def _fold(of: int) -> Column:
@@ -103,3 +108,24 @@ def token_totals(spark: SparkSession, data_dir: str, vocabulary: str | None = No
     model file, by default one from the folder TOKENIZER_DIR)."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), token_counts.read_pieces(path))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, with the words and examples behind it."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    known = labels.where(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.learn(toxicity.labelled(docs, known)))
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "words", "examples", "similarity")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading components, scaled to variance 1."""
+    out = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return out.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 entries."""
+    out = clustering.cluster(read_table(spark, data_dir, "embeddings"), width=64)
+    sums = {c: F.expr(f"try_cast({c} as long)") for c in ("cluster_inertia", "inertia")}
+    return out.withColumns(sums).withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
