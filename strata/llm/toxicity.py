@@ -18,7 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.quality import isotonic
@@ -30,6 +30,8 @@ STEMS = (4, 6)
 #: Weight of a mark that every vector holds. It makes texts with one word of
 #: the vocabulary differ from those with many, as angles alone would not.
 COMMON = 10.0
+#: How much likelier than others the examples with a term must be toxic.
+LIFT = 3.0
 #: Examples in one block of the index.
 BLOCK = 64
 #: Added to a neighbour's distance before its vote is divided by it.
@@ -105,23 +107,24 @@ class Index(NamedTuple):
             entries, found = entries[best], found[best]
         return entries, np.minimum(found, 1.0)
 
-    def vote(self, entries: np.ndarray, similar: np.ndarray, count: np.ndarray, toxic: np.ndarray) -> float:
-        """The toxic share of the neighbours, each weighed by its nearness."""
-        near = 1 / (1 - similar + SOFTEN)
-        total = near @ count[entries]
-        return float(near @ toxic[entries] / total) if total else self.rest
+    def vote(self, entries: np.ndarray, similar: np.ndarray, but: tuple[int, int] = (-1, 0)) -> float:
+        """The toxic share of the neighbours, each weighed by its nearness.
+        ``but`` is the entry and label of one example that has no vote."""
+        near, own = 1 / (1 - similar + SOFTEN), entries == but[0]
+        total = near @ (self.count[entries] - own)
+        return float(near @ (self.toxic[entries] - own * but[1]) / total) if total else self.rest
 
 
 def _association(toxic: Column, other: Column, n_toxic: int, n_other: int) -> Column:
     """How surely a word prefers toxic examples (the G statistic of the two by
-    two table; 0 where it prefers the others)."""
+    two table; 0 where it hardly prefers them)."""
     n = n_toxic + n_other
     cells = [
         (toxic, toxic + other, n_toxic), (other, toxic + other, n_other),
         (n_toxic - toxic, n - toxic - other, n_toxic), (n_other - other, n - toxic - other, n_other),
     ]
     terms = [F.when(seen > 0, seen * F.ln(seen * F.lit(float(n)) / (row * F.lit(float(max(column, 1)))))).otherwise(0.0) for seen, row, column in cells]
-    return F.when(toxic * n_other > other * n_toxic, 2 * sum(terms[1:], terms[0])).otherwise(0.0)
+    return F.when(toxic * n > LIFT * (toxic + other) * n_toxic, 2 * sum(terms[1:], terms[0])).otherwise(0.0)
 
 
 def _vocabulary(examples: DataFrame, n_toxic: int, n_other: int, most: int) -> list[str]:
@@ -198,12 +201,13 @@ def learn(examples: DataFrame, k: int = 15, most_words: int = 1000) -> Index:
 
     held = examples.select("id", "label", "text").mapInArrow(vectors, f"id {kind}, label int, words array<int>, counts array<int>").toArrow()
     rows = [tuple(zip(own, counts, strict=True)) for own, counts in zip(held.column("words").to_pylist(), held.column("counts").to_pylist(), strict=True)]
-    return _indexed(words, rows, held.column("label").to_pylist(), held.column("id").combine_chunks(), (n_toxic, n_other), k)
+    index, vectors = _indexed(words, rows, held.column("label").to_pylist(), held.column("id").combine_chunks(), (n_toxic, n_other))
+    return _calibrated(examples.sparkSession, index, vectors, k) if vectors else index
 
 
-def _indexed(words: dict[str, int], rows: list[tuple], labels: list[int], ids: pa.Array, totals: tuple[int, int], k: int) -> Index:
-    """The index of examples given as (word, count) pairs; ``totals`` also
-    count the toxic and other examples without any word."""
+def _indexed(words: dict[str, int], rows: list[tuple], labels: list[int], ids: pa.Array, totals: tuple[int, int]) -> tuple[Index, list[tuple]]:
+    """The index of examples given as (word, count) pairs, and the vector of each
+    entry; ``totals`` also count the toxic and other examples without any word."""
     entries: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, -1])
     names = [str(x) for x in ids.to_pylist()]
     for row, (vector, label) in enumerate(zip(rows, labels, strict=True)):
@@ -219,7 +223,7 @@ def _indexed(words: dict[str, int], rows: list[tuple], labels: list[int], ids: p
     idf[0] = COMMON
     shown = ids.take(pa.array([entries[v][2] for v in vectors], pa.int64()))
     index = Index(words, idf, count, toxic, shown, *_postings(vectors, idf), rest, np.array([0.0]), np.array([rest]))
-    return _calibrated(index, vectors, k) if vectors else index
+    return index, vectors
 
 
 def _postings(vectors: list[tuple], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -239,23 +243,24 @@ def _postings(vectors: list[tuple], idf: np.ndarray) -> tuple[np.ndarray, np.nda
     return entry, weight, at, top.reshape(len(idf), blocks)
 
 
-def _calibrated(index: Index, vectors: list[tuple], k: int) -> Index:
+def _calibrated(spark: SparkSession, index: Index, vectors: list[tuple], k: int) -> Index:
     """Compare the vote on each example, made without itself, with its label."""
-    votes, marks, sizes = [], [], []
-    for e, vector in enumerate(vectors):
-        near = index.nearest(*index.vector(dict(vector)), k)
-        for label, size in ((1, index.toxic[e]), (0, index.count[e] - index.toxic[e])):
-            if size:
-                count, toxic = index.count.copy(), index.toxic.copy()
-                count[e] -= 1
-                toxic[e] -= label
-                votes.append(index.vote(*near, count, toxic))
-                marks.append(label)
-                sizes.append(size)
-    knots, place = np.unique(np.round(votes, 2), return_inverse=True)
-    mass = np.bincount(place, sizes)
-    rates = isotonic(np.bincount(place, np.multiply(marks, sizes)) / mass, mass)
-    return index._replace(knots=knots, rates=rates)
+    shared = spark.sparkContext.broadcast((index, vectors))
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held = shared.value
+        for batch in batches:
+            out = []
+            for e in batch.column("id").to_pylist():
+                near = own.nearest(*own.vector(dict(held[e])), k)
+                sizes = (own.count[e] - own.toxic[e], own.toxic[e])
+                out += [(round(100 * own.vote(*near, (e, label))), float(size), float(size * label)) for label, size in enumerate(sizes) if size]
+            yield pa.record_batch([pa.array(x) for x in zip(*out, strict=True)], names=["vote", "count", "toxic"])
+
+    entries = spark.range(0, len(vectors), numPartitions=spark.sparkContext.defaultParallelism)
+    sums = entries.mapInArrow(votes, "vote long, count double, toxic double").groupBy("vote").agg(F.sum("count"), F.sum("toxic")).orderBy("vote").collect()
+    vote, count, toxic = np.array([tuple(r) for r in sums]).T
+    return index._replace(knots=vote / 100, rates=isotonic(toxic / count, count))
 
 
 def score(docs: DataFrame, index: Index, k: int = 15, shown: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -282,7 +287,7 @@ def score(docs: DataFrame, index: Index, k: int = 15, shown: int = 3, id_col: st
                     if len(known) > REMEMBERED:
                         known = {(): known[()]}
                     entries, similar = own.nearest(*own.vector(dict(key)), k)
-                    rate = np.interp(own.vote(entries, similar, own.count, own.toxic), own.knots, own.rates) if len(entries) else own.rest
+                    rate = np.interp(own.vote(entries, similar), own.knots, own.rates) if len(entries) else own.rest
                     known[key] = float(rate), [names[w] for w, _ in key if w], entries[:shown].tolist(), float(similar.max(initial=0.0))
                 out.append(known[key])
             rates, words, near, similar = zip(*out, strict=True) if out else ([], [], [], [])

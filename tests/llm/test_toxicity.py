@@ -60,11 +60,11 @@ VECTORS = st.lists(st.dictionaries(st.integers(1, 12), st.integers(1, 4), min_si
 @settings(max_examples=100, deadline=None)
 def test_neighbours_equal_brute_force(examples, query, k):
     rows = [tuple(sorted({0: 1, **x}.items())) for x in examples]
-    index = _indexed({str(i): i for i in range(13)}, rows, [i % 2 for i in range(len(rows))], pa.array(range(len(rows))), (len(rows), len(rows)), 5)
+    index, held = _indexed({str(i): i for i in range(13)}, rows, [i % 2 for i in range(len(rows))], pa.array(range(len(rows))), (len(rows), len(rows)))
     words, weights = index.vector({0: 1, **query})
     _, similar = index.nearest(words, weights, k)
-    vectors = np.zeros((len(set(rows)), 13))
-    for row, vector in zip(vectors, sorted(set(rows)), strict=True):
+    vectors = np.zeros((len(held), 13))
+    for row, vector in zip(vectors, held, strict=True):
         own, values = index.vector(dict(vector))
         row[own] = values
     brute = np.sort(vectors[:, words] @ weights)[::-1][:k]
