@@ -30,7 +30,7 @@ STEMS = (4, 6)
 #: Weight of a mark that every vector holds. It makes texts with one word of
 #: the vocabulary differ from those with many, as angles alone would not.
 COMMON = 10.0
-#: How much likelier than others the examples with a term must be toxic.
+#: How much higher the odds of being toxic must be with a term than over all.
 LIFT = 3.0
 #: Examples in one block of the index.
 BLOCK = 64
@@ -124,7 +124,7 @@ def _association(toxic: Column, other: Column, n_toxic: int, n_other: int) -> Co
         (n_toxic - toxic, n - toxic - other, n_toxic), (n_other - other, n - toxic - other, n_other),
     ]
     terms = [F.when(seen > 0, seen * F.ln(seen * F.lit(float(n)) / (row * F.lit(float(max(column, 1)))))).otherwise(0.0) for seen, row, column in cells]
-    return F.when(toxic * n > LIFT * (toxic + other) * n_toxic, 2 * sum(terms[1:], terms[0])).otherwise(0.0)
+    return F.when(toxic * n_other > LIFT * other * n_toxic, 2 * sum(terms[1:], terms[0])).otherwise(0.0)
 
 
 def _vocabulary(examples: DataFrame, n_toxic: int, n_other: int, most: int) -> list[str]:
