@@ -315,7 +315,7 @@ def delete_customer_cascade(spark: SparkSession, data_dir: str, country: str | N
     doomed = ents["customer"].join(chosen, "country", "left_semi").select("customer_id")
     fks = {"account": [("customer_id", "customer", "customer_id")],
            "loan": [("customer_id", "customer", "customer_id")],
-           "transaction": [("account_id", "account", "account_id")]}
+           "transaction": [("account_id", "account", "account_id"), ("customer_id", "customer", "customer_id")]}
     after, report = delete_cascade(ents, fks, "customer", doomed, ENTITY_KEYS)
     write_tables(after, out_dir or work_path(spark, "bank_after_delete"))
     return report
@@ -585,8 +585,8 @@ DELETE_CUSTOMER_CASCADE_SQL = _bank_clean_sql() + """
 acc_all AS (SELECT account_id, customer_id FROM accounts),
 acc_gone AS (SELECT account_id FROM acc_all WHERE customer_id IN (SELECT customer_id FROM doomed)),
 loan_gone AS (SELECT loan_id FROM loans WHERE customer_id IN (SELECT customer_id FROM doomed)),
-tx_all AS (SELECT transaction_id, account_id FROM latest WHERE t_rn = 1),
-tx_gone AS (SELECT transaction_id FROM tx_all WHERE account_id IN (SELECT account_id FROM acc_gone)),
+tx_all AS (SELECT transaction_id, account_id, customer_id FROM latest WHERE t_rn = 1),
+tx_gone AS (SELECT transaction_id FROM tx_all WHERE account_id IN (SELECT account_id FROM acc_gone) OR customer_id IN (SELECT customer_id FROM doomed)),
 r AS (
   SELECT 'customer' AS table_name, (SELECT COUNT(*) FROM customers) AS b, (SELECT COUNT(*) FROM doomed) AS d
   UNION ALL SELECT 'account', (SELECT COUNT(*) FROM acc_all), (SELECT COUNT(*) FROM acc_gone)

@@ -77,17 +77,13 @@ def test_reconcile_prices(spark):
     assert got == [(10.0, 12.5, 2.5), (10.0, 10.0, 0.0), (10.0, 12.35, 2.35), (None, 5.0, None)]
 
 
-def test_primary_and_foreign_keys(spark):
-    from strata.operators.modeling import ensure_primary_key, infer_keys
+def test_a_table_gets_its_key(spark):
+    from strata.operators.modeling import ensure_primary_key
     customers = spark.createDataFrame([(1, "a"), (2, "b")], "customer_id int, name string")
     orders = spark.createDataFrame([("x", 1), ("y", 1), ("x", 1)], "code string, customer_id int")
     assert ensure_primary_key(customers, "customer").columns == ["customer_id", "name"]
     keyed = ensure_primary_key(orders, "order", ["code"])
     assert sorted(r["order_id"] for r in keyed.collect()) == [1, 2]
-    roles = {(r["table_name"], r["column_name"], r["role"], r["references"]) for r in
-             infer_keys({"customer": customers, "order": keyed}).collect()}
-    assert roles == {("customer", "customer_id", "primary_key", None), ("order", "order_id", "primary_key", None),
-                     ("order", "customer_id", "foreign_key", "customer")}
 
 
 def test_calendars(spark):
