@@ -11,6 +11,8 @@ inside value buckets in parallel instead of in one ordered partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from strata.operators.quality import profile_storage_types
 from strata.operators.shaping import labelled_matches
 from strata.plans.sql_common import date_sql, trim_sql
 from strata.session import stage, work_path
+from strata.sources.files import file_type, read_landed
 from strata.sources.sinks import read_written, write_tables
 from strata.sources.tables import read_table
 
@@ -51,6 +54,32 @@ def _r2(c) -> F.Column:
     return F.round(c, 2)
 
 
+# Landed files -------------------------------------------------------------------
+
+LANDED_SCHEMA = """Order_ID string, Customer_ID string, Customer_Name string, Email string, Phone_Number string,
+  Product_ID string, Product_Name string, Brand string, Category string, Price double, Quantity int, Total_Price double,
+  Order_Date string, Shipping_Address string, State string, Postal_Code string, Country string, Payment_Method string,
+  Transaction_Status string"""
+
+
+def landed_orders(spark: SparkSession, paths: list[str], out_dir: str | None = None) -> DataFrame:
+    """Order lines from landed CSV and JSON files, damaged records included.
+
+    The extension of each path chooses its reader; unknown ones are refused
+    before anything is read. Good and damaged records are written as tables of
+    their own, with the counts of both per file type beside them.
+    """
+    kinds = {path: file_type(path) for path in paths}
+    parts = [read_landed(spark, path, LANDED_SCHEMA, kind).select(F.lit(kind).alias("file_type"), "*") for path, kind in kinds.items()]
+    rows = stage(reduce(DataFrame.unionByName, parts))
+    damaged = F.col("error").isNotNull()
+    counts = rows.groupBy("file_type").agg(F.count_if(~damaged).alias("good"), F.count_if(damaged).alias("damaged"))
+    write_tables({"orders": rows.where(~damaged).drop("error", "raw_record"), "damaged": rows.where(damaged).select("file_type", "error", "raw_record"), "counts": counts},
+                 out_dir or work_path(spark, "landed_orders"))
+    columns = ["order_id", "customer_id", "product_id", "product_name", "shipping_address", "price", "quantity", "total_price", "order_date"]
+    return rows.select("file_type", *[F.col(c).alias(c) for c in columns], "error", "raw_record")
+
+
 # Entities ---------------------------------------------------------------------
 
 def build_entities(raw: DataFrame) -> dict[str, DataFrame]:

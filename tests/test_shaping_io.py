@@ -21,11 +21,23 @@ from strata.sources.sinks import publish_zones, write_table
 
 
 def test_nested_text_from_python_literals(spark):
-    rows = [("[{'label': 'Garden', 'ok': True}, {'label': None, 'ok': False}]",), ("plain text",), (None,)]
-    df = spark.createDataFrame(rows, "tags string")
-    out = parse_nested_text(df, "tags", "array<struct<label:string, ok:boolean>>").collect()
-    assert [(t.label, t.ok) for t in out[0]["tags"]] == [("Garden", True), (None, False)]
-    assert out[1]["tags"] is None and out[2]["tags"] is None
+    names = ["O'Brien \"Jr\"", "None of These", "back\\slash, comma", "two\nlines", "Zoë"]
+    rows = [(1, repr([{"label": n, "ok": True} for n in names] + [{"label": None, "ok": False}])), (2, "plain text"), (3, None), (4, " "), (5, "{'a': 1"), (6, "17")]
+    df = spark.createDataFrame(rows, "id int, tags string")
+    out, faults = parse_nested_text(df, {"tags": "array<struct<label:string, ok:boolean>>"})
+    tags = {r.id: r.tags for r in out.collect()}
+    assert [(t.label, t.ok) for t in tags[1]] == [*[(n, True) for n in names], (None, False)]
+    assert [tags[i] for i in (2, 3, 4, 5, 6)] == [None] * 5
+    reported = {r.text: r.error for r in faults.collect()}
+    assert set(reported) == {"plain text", "{'a': 1", "17"} and "fit" in reported["17"]
+
+
+def test_mappings_and_numbers_without_a_literal(spark):
+    df = spark.createDataFrame([("{'2023': {'value': nan, 'year': 2023}, '2024': {'value': -1.5, 'year': None}}",)], "v string")
+    out, faults = parse_nested_text(df, {"v": "map<string, struct<value:double, year:int>>"})
+    value = out.first().v
+    assert value["2023"].value != value["2023"].value and value["2024"].asDict() == {"value": -1.5, "year": None}
+    assert faults.isEmpty()
 
 
 def test_conform_to_schema(spark):
@@ -110,10 +122,3 @@ def test_insert_script_values(spark):
         "INSERT INTO s.t (t, n, ts, x) VALUES ('O''Neil', '3', '2024-01-02 03:04:05.12', '2.5');",
         "INSERT INTO s.t (t, n, ts, x) VALUES (NULL, NULL, '2024-01-02 03:04:05', '10000000000000000.0');",
     ]
-
-
-def test_python_literals_inside_quotes_are_kept(spark):
-    rows = [("{'label': 'None of These', 'flag': None, 'ok': True}",)]
-    df = spark.createDataFrame(rows, "v string")
-    out = parse_nested_text(df, "v", "struct<label:string, flag:string, ok:boolean>").first()["v"]
-    assert (out.label, out.flag, out.ok) == ("None of These", None, True)
