@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from strata.functions.dates import date_id
 from strata.functions.text import clean_email, clean_phone, clean_text, split_compound, split_first_space, trim_ws
 from strata.operators.cleaning import first_per_key, normalize_names, parse_date_columns, trim_text
-from strata.operators.keys import add_dense_key, extend_dense_key
-from strata.operators.merge import delete_cascade, load_with_rejects, merge_changes, upsert
+from strata.operators.merge import delete_cascade, load_with_rejects, merge_changes, merge_keyed, upsert
 from strata.operators.modeling import build_bridge, dense_calendar, observed_calendar
 from strata.operators.quality import check_report, enforce_gate, reconcile_counts
+from strata.operators.warehouse import load_warehouse
 from strata.session import stage, work_path
-from strata.sources.sinks import read_written, write_table, write_tables
+from strata.sources.sinks import observed, read_written, write_partitioned, write_table, write_tables
 from strata.sources.tables import read_table
+from strata.sources.versions import TableSet
 from strata.plans.sql_common import WS, calendar_sql, date_sql, trim_sql
 
 DATE_COLUMNS = ["transaction_date", "opening_date", "start_date", "end_date"]
@@ -77,110 +78,102 @@ def _transactions_with_accounts(clean: DataFrame) -> DataFrame:
 
 # Warehouse load -----------------------------------------------------------
 
-DIMENSION_ATTRIBUTES = {
-    "customer": ["customer_id", "full_name", "email", "phone", "country"],
-    "account": ["account_id", "account_type", "balance"],
-    "loan": ["loan_id", "loan_type", "interest_rate"],
-}
+def warehouse_specification(calendar: str = "dim_date") -> dict:
+    """The bank warehouse as data (see ``operators.warehouse``): entities, a
+    dimension for each, a calendar, transaction and loan facts, and a summary."""
+    rules = [{"table": name, "kind": "primary_key", "column": key} for name, key in ENTITY_KEYS.items()]
+    rules += [{"table": f"dim_{name}", "kind": "primary_key", "column": f"{name}_sk"} for name in ENTITY_KEYS]
+    rules += [{"table": name, "kind": "foreign_key", "column": "customer_id", "parent": "customer"} for name in ("account", "loan", "transaction")]
+    rules += [{"table": "transaction", "kind": "foreign_key", "column": "account_id", "parent": "account"}, {"table": calendar, "kind": "primary_key", "column": "date_id"}]
+    dates = {"fact_transaction": {"transactiondate_id": "transaction_date", "openingdate_id": "opening_date"},
+             "fact_loan": {"startdate_id": "start_date", "enddate_id": "end_date"}}
+    rules += [{"table": fact, "kind": "foreign_key", "column": column, "parent": calendar} for fact, columns in dates.items() for column in columns]
+    return {
+        "table": "bank_records",
+        "clean": {"dates": DATE_COLUMNS},
+        "entities": {name: {"columns": ENTITY_COLUMNS[name], "key": key, "latest": ["transaction_date", "transaction_id"]} for name, key in ENTITY_KEYS.items()},
+        "calendar": {calendar: DATE_COLUMNS},
+        "dimensions": {f"dim_{name}": {"entity": name, "key": f"{name}_sk"} for name in ENTITY_KEYS},
+        "facts": {
+            "fact_transaction": {"entity": "transaction", "borrow": {"opening_date": "account"}, "dimensions": ["dim_transaction", "dim_account", "dim_customer"],
+                                 "dates": dates["fact_transaction"], "columns": ["transaction_id", "amount"]},
+            "fact_loan": {"entity": "loan", "dimensions": ["dim_loan", "dim_customer"], "dates": dates["fact_loan"], "columns": ["loan_id", "loan_amount"],
+                          "compute": {"interest": "cast(round(loan_amount * interest_rate / 100, 2) as decimal(20,2))"}},
+        },
+        "constraints": rules,
+        "summaries": {"transaction_type_totals": {"of": "transaction", "by": ["transaction_type"], "measures": {"transactions": "count(*)", "total_amount": "sum(amount)"}}},
+    }
 
 
-def warehouse_dimensions(ents: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Customer, account and loan dimensions keyed from their entities.
+def stored_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Load the extract into the warehouse at ``out_dir`` and read its tables."""
+    root = out_dir or work_path(spark, "bank_warehouse")
+    version = load_warehouse(read_table(spark, data_dir, "bank_records"), warehouse_specification(), root)
+    return TableSet(spark, root).read(version)
 
-    ``existing`` may hold earlier ``dim_customer``/``dim_account``/``dim_loan``
-    tables; their members keep their surrogate keys and new ids are numbered
-    after the current maximum.
+
+def bank_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the bank warehouse, parents first; return the transaction fact
+    joined back to its natural keys, account type, country and date key.
+
+    Another load into the same ``out_dir`` keeps all surrogate keys. Each load
+    publishes all tables at once, the status of its stages among them.
     """
-    existing = existing or {}
-    dims = {}
-    for name, cols in DIMENSION_ATTRIBUTES.items():
-        key, sk = ENTITY_KEYS[name], f"{name}_sk"
-        ids = ents[name].select(key)
-        if f"dim_{name}" in existing:
-            keyed = extend_dense_key(existing[f"dim_{name}"].select(key, sk), ids, [key], sk)
-        else:
-            keyed = add_dense_key(ids, [key], sk)
-        dims[f"dim_{name}"] = keyed.join(ents[name].select(*cols), key).select(sk, *cols)
-    return dims
-
-
-def warehouse_facts(ents: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Transaction and loan facts with surrogate and date keys."""
-    acc = ents["account"].select("account_id", "opening_date")
-    fact_tx = (ents["transaction"].join(acc, "account_id", "left")
-               .join(dims["dim_account"].select("account_id", "account_sk"), "account_id", "left")
-               .join(dims["dim_customer"].select("customer_id", "customer_sk"), "customer_id", "left")
-               .select("transaction_id", "account_sk", "customer_sk",
-                       date_id("transaction_date").alias("transactiondate_id"),
-                       date_id("opening_date").alias("openingdate_id"), "amount"))
-    fact_loan = (ents["loan"].join(dims["dim_loan"].select("loan_id", "loan_sk"), "loan_id", "left")
-                 .join(dims["dim_customer"].select("customer_id", "customer_sk"), "customer_id", "left")
-                 .select("loan_sk", "customer_sk", date_id("start_date").alias("startdate_id"),
-                         date_id("end_date").alias("enddate_id"), "loan_amount",
-                         F.round(F.col("loan_amount") * F.col("interest_rate") / F.lit(100), 2)
-                         .cast("decimal(20,2)").alias("interest")))
-    return {"fact_transaction": fact_tx, "fact_loan": fact_loan}
-
-
-def build_warehouse(clean: DataFrame, existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Entities, keyed dimensions, calendar and facts of the bank warehouse (lazy)."""
-    ents = entities(clean)
-    dims = warehouse_dimensions(ents, existing)
-    return {**{f"oltp_{n}": df for n, df in ents.items()}, **dims,
-            "dim_date": observed_calendar(clean, DATE_COLUMNS), **warehouse_facts(ents, dims)}
-
-
-def load_warehouse(clean: DataFrame, out_dir: str, existing_dir: str | None = None) -> tuple[dict[str, str], DataFrame]:
-    """Load the warehouse parents first: entities and calendar, then the
-    dimensions built from the stored entities, then the facts built from the
-    stored entities and dimensions. Returns the paths and a status per stage."""
-    spark = clean.sparkSession
-    root = out_dir.rstrip("/")
-    existing = None
-    if existing_dir:
-        existing = {n: read_written(spark, f"{existing_dir.rstrip('/')}/{n}") for n in ("dim_customer", "dim_account", "dim_loan")}
-    status = []
-    paths = write_tables({**{f"oltp_{n}": df for n, df in entities(clean).items()},
-                          "dim_date": observed_calendar(clean, DATE_COLUMNS)}, root)
-    status.append(("entities", "loaded", len(paths)))
-    ents = {n: read_written(spark, paths[f"oltp_{n}"]) for n in ENTITY_KEYS}
-    dim_paths = write_tables(warehouse_dimensions(ents, existing), root)
-    status.append(("dimensions", "loaded", len(dim_paths)))
-    dims = {n: read_written(spark, p) for n, p in dim_paths.items()}
-    fact_paths = write_tables(warehouse_facts(ents, dims), root)
-    status.append(("facts", "loaded", len(fact_paths)))
-    paths.update(dim_paths)
-    paths.update(fact_paths)
-    return paths, spark.createDataFrame(status, "stage string, status string, tables int")
-
-
-def bank_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        existing_dir: str | None = None) -> DataFrame:
-    """Build and write the bank warehouse; return the transaction fact joined
-    back to its natural keys, account type, country and date key."""
-    clean = stage(cleaned(spark, data_dir, dedup_first=False))
-    paths, _status = load_warehouse(clean, out_dir or work_path(spark, "bank_warehouse"), existing_dir)
-    t = {n: read_written(spark, p) for n, p in paths.items()}
-    tx = t["oltp_transaction"]
-    fact = t["fact_transaction"].select("transaction_id", "customer_sk", "account_sk")
-    acc = t["oltp_account"].select("account_id", "account_type")
-    cust = t["oltp_customer"].select("customer_id", "country")
-    out = tx.join(fact, "transaction_id", "left").join(acc, "account_id", "left").join(cust, "customer_id", "left")
+    t = stored_warehouse(spark, data_dir, out_dir)
+    fact = t["fact_transaction"].select("transaction_id", "customer_sk", "account_sk", F.col("transactiondate_id").alias("date_id"))
+    acc = t["account"].select("account_id", "account_type")
+    cust = t["customer"].select("customer_id", "country")
+    out = t["transaction"].join(fact, "transaction_id", "left").join(acc, "account_id", "left").join(cust, "customer_id", "left")
     return out.select("transaction_id", "transaction_type", "amount", "transaction_date", "customer_id", "account_id",
-                      "account_type", "country", "customer_sk", "account_sk",
-                      date_id("transaction_date").alias("date_id"))
+                      "account_type", "country", "customer_sk", "account_sk", "date_id")
 
 
-def account_customer_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_customer_bridge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct (customer_id, account_id, loan_id) with their surrogate keys
-    from the warehouse dimensions; loan_sk is null without a loan."""
-    clean = stage(cleaned(spark, data_dir, dedup_first=False))
-    wh = build_warehouse(clean)
-    return build_bridge(clean, [
-        (wh["dim_customer"], "customer_id", "customer_sk"),
-        (wh["dim_account"], "account_id", "account_sk"),
-        (wh["dim_loan"], "loan_id", "loan_sk"),
-    ])
+    from the dimensions stored at ``warehouse_dir``, which is loaded first if
+    nothing is published there; loan_sk is null without a loan."""
+    stored = TableSet(spark, warehouse_dir).read() if warehouse_dir else {}
+    wh = stored or stored_warehouse(spark, data_dir, warehouse_dir)
+    ids = read_table(spark, data_dir, "bank_records").select(*[F.col(c).alias(n) for c, n in (("CustomerID", "customer_id"), ("AccountID", "account_id"), ("LoanID", "loan_id"))])
+    return build_bridge(ids, [(wh[f"dim_{name}"], f"{name}_id", f"{name}_sk") for name in ("customer", "account", "loan")])
+
+
+# Incremental load -----------------------------------------------------------
+
+def load_delivery(store: TableSet, delivery: DataFrame, name: int) -> None:
+    """Merge one delivery of cleaned rows into the stored entities and publish
+    them, the transaction fact and the counts of changes together. A delivery
+    that is already published is skipped."""
+    history = store.versions()
+    if any(v.notes["delivery"] == name for v in history):
+        return
+    before = store.latest()
+    stored = store.read(before)
+    counts = {kind: F.count_if(F.col("_change") == kind) for kind in ("inserted", "updated", "unchanged")}
+    merged = {table: observed(merge_keyed(stored.get(table), entity(delivery, table), key, f"{table}_sk"), **counts, last_key=F.max(f"{table}_sk")) for table, key in ENTITY_KEYS.items()}
+    # What changed is noted, not stored.
+    paths = store.write({table: df.drop("_change") for table, (df, _) in merged.items()})
+    tables = {table: read_written(delivery.sparkSession, path) for table, path in paths.items()}
+    fact = tables["transaction"].select("transaction_sk", "account_id", "customer_id", date_id("transaction_date").alias("date_id"), "amount")
+    for parent in ("account", "customer"):
+        fact = fact.join(tables[parent].select(f"{parent}_id", f"{parent}_sk"), f"{parent}_id", "left")
+    paths |= store.write({"fact_transaction": fact.drop("account_id", "customer_id")})
+    changes = {table: {kind: seen.get.get(kind) or 0 for kind in (*counts, "last_key")} for table, (_, seen) in merged.items()}
+    store.publish(paths, {"delivery": name, "changes": changes}, before)
+
+
+def bank_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the extract year by year, rows without a date first, and report
+    what each delivery changed in every table. A load that was stopped resumes
+    with the first delivery not yet published at ``out_dir``."""
+    year = F.coalesce(F.year("transaction_date"), F.lit(0)).alias("load_year")
+    parts = write_partitioned(cleaned(spark, data_dir).select("*", year), work_path(spark, "bank_deliveries"), "load_year")
+    rows = read_written(spark, parts)
+    store = TableSet(spark, out_dir or work_path(spark, "bank_history"))
+    for name in sorted(r.load_year for r in rows.select("load_year").distinct().collect()):
+        load_delivery(store, rows.where(F.col("load_year") == name).drop("load_year"), name)
+    lines = [(v.notes["delivery"], table, *[c[k] for k in ("inserted", "updated", "unchanged", "last_key")]) for v in store.versions() for table, c in v.notes["changes"].items()]
+    return spark.createDataFrame(lines, "load_year int, table_name string, inserted long, updated long, unchanged long, last_key long")
 
 
 # Checks ---------------------------------------------------------------------
@@ -237,9 +230,8 @@ def bank_quality_gate(spark: SparkSession, data_dir: str, staging_dir: str | Non
     """Load the warehouse into a staging folder and check it before
     publishing: tables present, required keys not null, no orphan keys, and
     source-to-fact row counts. Raises if a check fails."""
-    clean = stage(cleaned(spark, data_dir, dedup_first=False))
-    paths, _status = load_warehouse(clean, staging_dir or work_path(spark, "bank_staging"))
-    wh = {n: read_written(spark, p) for n, p in paths.items()}
+    wh = stored_warehouse(spark, data_dir, staging_dir)
+    clean = stage(cleaned(spark, data_dir).select("transaction_id", "loan_id"))
     expected = ["dim_customer", "dim_account", "dim_loan", "dim_date", "fact_transaction", "fact_loan"]
     facts = {
         "fact_transaction": {"required": ["transaction_id", "account_sk", "customer_sk"],

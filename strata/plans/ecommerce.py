@@ -54,6 +54,28 @@ def _r2(c) -> F.Column:
     return F.round(c, 2)
 
 
+#: The order tables as data (see ``operators.warehouse``).
+WAREHOUSE = {
+    "table": "ecommerce_orders",
+    "clean": {"integer_keys": ID_COLUMNS, "required": ID_COLUMNS, "dates": ["order_date"]},
+    "entities": {
+        "customer": {"key": "customer_id", "columns": ["customer_id", "customer_name", "email", "phone_number"], "latest": ["order_date", "order_id"]},
+        "product": {"key": "product_id", "columns": ["product_id", "product_name", "category", "brand", "price"], "latest": ["order_date", "order_id"]},
+        "order": {"key": "order_id", "columns": ["order_id", "customer_id", "order_date", "payment_method", "transaction_status"], "latest": ["order_date"]},
+        "order_item": {"columns": ["order_id", "product_id", "price", "quantity", "total_price"]},
+    },
+    "constraints": [
+        {"table": "customer", "kind": "primary_key", "column": "customer_id"},
+        {"table": "product", "kind": "primary_key", "column": "product_id"},
+        {"table": "order", "kind": "primary_key", "column": "order_id"},
+        {"table": "order", "kind": "foreign_key", "column": "customer_id", "parent": "customer"},
+        {"table": "order_item", "kind": "foreign_key", "column": "order_id", "parent": "order"},
+        {"table": "order_item", "kind": "foreign_key", "column": "product_id", "parent": "product"},
+    ],
+    "summaries": {"product_totals": {"of": "order_item", "by": ["product_id"], "measures": {"units": "sum(quantity)", "total_price": "sum(total_price)"}}},
+}
+
+
 # Landed files -------------------------------------------------------------------
 
 LANDED_SCHEMA = """Order_ID string, Customer_ID string, Customer_Name string, Email string, Phone_Number string,

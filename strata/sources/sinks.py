@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
@@ -22,6 +22,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+def write_partitioned(df: DataFrame, path: str, column: str) -> str:
+    """Write one table with a folder for each value of ``column``, so that
+    readers of one value skip the others."""
+    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    return path
+
+
 def read_written(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read back a table written by ``write_table``."""
     r = spark.read.format(fmt)
@@ -51,6 +58,13 @@ def write_tables(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet
         return {name: f.result() for name, f in futures.items()}
 
 
+def observed(df: DataFrame, **counts: Column) -> tuple[DataFrame, Observation]:
+    """``df`` with counts that are taken while it is written: after the write,
+    ``get`` of the second result holds them, without another pass."""
+    seen = Observation()
+    return df.observe(seen, *[c.alias(name) for name, c in counts.items()]), seen
+
+
 def publish_zones(spark: SparkSession, zones: Mapping[str, Mapping[str, DataFrame]], root: str,
                   fmt: str = "parquet") -> DataFrame:
     """Overwrite table sets under ``root/<zone>/<table>`` and return a

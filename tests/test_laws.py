@@ -37,8 +37,8 @@ def test_flagship_equals_grouping_clean_lines(spark, small):
 
 
 def test_warehouse_rerun_keeps_surrogate_keys(spark, small, scratch):
-    first = bank.bank_warehouse_load(spark, small, out_dir=f"{scratch}/v1")
-    second = bank.bank_warehouse_load(spark, small, out_dir=f"{scratch}/v2", existing_dir=f"{scratch}/v1")
+    first = bank.bank_warehouse_load(spark, small, out_dir=scratch)
+    second = bank.bank_warehouse_load(spark, small, out_dir=scratch)
     a = {r["customer_id"]: r["customer_sk"] for r in first.select("customer_id", "customer_sk").distinct().collect()}
     b = {r["customer_id"]: r["customer_sk"] for r in second.select("customer_id", "customer_sk").distinct().collect()}
     assert a == b
