@@ -79,7 +79,8 @@ def rank_by(df: DataFrame, value: str | Column, out: str = "rank", partition: Se
     deterministic: rank exact (decimal) sums rather than floating-point sums,
     whose last bits depend on the order of addition.
 
-    The bucket cut points (at most ``buckets`` numbers, the only data read
+    ``df`` is read once for the cut points and again for the ranks; stage it
+    first if it takes work to make. The bucket cut points (at most ``buckets`` numbers, the only data read
     back) come from an approximate-percentile aggregate; each distinct value
     finds its bucket by comparing with them, values are ranked inside their
     bucket in parallel, and bucket offsets (at most ``buckets`` rows per

@@ -22,7 +22,7 @@ from strata.operators.modeling import build_bridge, dense_calendar, observed_cal
 from strata.operators.quality import check_report, enforce_gate, reconcile_counts
 from strata.operators.warehouse import load_warehouse
 from strata.session import stage, work_path
-from strata.sources.sinks import observed, read_written, write_partitioned, write_table, write_tables
+from strata.sources.sinks import observed, read_written, write_counted, write_partitioned, write_table, write_tables
 from strata.sources.tables import read_table
 from strata.sources.versions import TableSet
 from strata.plans.sql_common import WS, calendar_sql, date_sql, trim_sql
@@ -130,10 +130,14 @@ def bank_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def account_customer_bridge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct (customer_id, account_id, loan_id) with their surrogate keys
-    from the dimensions stored at ``warehouse_dir``, which is loaded first if
+    from the dimensions stored at ``warehouse_dir``, which are made first if
     nothing is published there; loan_sk is null without a loan."""
-    stored = TableSet(spark, warehouse_dir).read() if warehouse_dir else {}
-    wh = stored or stored_warehouse(spark, data_dir, warehouse_dir)
+    wh = TableSet(spark, warehouse_dir).read() if warehouse_dir else {}
+    if not wh:
+        # The dimensions alone get the same keys as in a whole load.
+        spec, root = warehouse_specification(), work_path(spark, "bank_dimensions")
+        spec = {part: spec[part] for part in ("table", "clean", "entities", "dimensions")}
+        wh = TableSet(spark, root).read(load_warehouse(read_table(spark, data_dir, "bank_records"), spec, root))
     ids = read_table(spark, data_dir, "bank_records").select(*[F.col(c).alias(n) for c, n in (("CustomerID", "customer_id"), ("AccountID", "account_id"), ("LoanID", "loan_id"))])
     return build_bridge(ids, [(wh[f"dim_{name}"], f"{name}_id", f"{name}_sk") for name in ("customer", "account", "loan")])
 
@@ -263,11 +267,13 @@ def _snapshots(spark: SparkSession, data_dir: str, cut: str = "2023-01-01") -> t
     return target, source
 
 
-def customer_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_merge_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the full snapshot into the one before 2023: each source customer
-    with action insert, update or unchanged."""
+    with action insert, update or unchanged. The changes and the count of each
+    action are stored."""
     target, source = _snapshots(spark, data_dir)
-    return merge_changes(target, source, ["customer_id"])
+    actions = {a: F.count_if(F.col("action") == a) for a in ("insert", "update", "unchanged")}
+    return write_counted(merge_changes(target, source, ["customer_id"]), out_dir or work_path(spark, "customer_merge"), "changes", **actions)
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -284,13 +290,18 @@ LOAN_CANDIDATE_COLUMNS = ["loan_id", "customer_id", "loan_amount", "loan_type",
 def loan_load_with_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load loans by key, skipping rows that break a constraint; returns every
     candidate with 'loaded' or its first failing reason. Loaded rows are
-    written."""
+    written as ``loan``, the others as ``rejects``, with the counts of every
+    status in ``checked_counts``."""
     clean = cleaned(spark, data_dir)
     candidates = clean.where(F.col("loan_id").isNotNull()).select(*LOAN_CANDIDATE_COLUMNS).distinct()
     parents = clean.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     checked = load_with_rejects(candidates, key=["loan_id"], required=["loan_amount", "start_date"],
                                 parents=[("customer_id", parents, "customer_id")])
-    write_table(checked.where(F.col("status") == "loaded").drop("status"), out_dir or work_path(spark, "loan"))
+    root = out_dir or work_path(spark, "loan_load")
+    statuses = {s: F.count_if(F.col("status") == s) for s in ("loaded", "not_null", "foreign_key", "primary_key")}
+    checked = write_counted(checked, root, "checked", **statuses)
+    loaded = F.col("status") == "loaded"
+    write_tables({"loan": checked.where(loaded).drop("status"), "rejects": checked.where(~loaded)}, root)
     return checked.select("loan_id", "customer_id", "loan_amount", "start_date", "status")
 
 

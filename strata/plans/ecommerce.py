@@ -150,7 +150,7 @@ def _products(lines: DataFrame) -> DataFrame:
 def product_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by price within their category (ties share, gaps left;
     a null price ranks first)."""
-    ranked = rank_by(_products(cleaned(spark, data_dir)), "price", out="price_rank", partition=["category"],
+    ranked = rank_by(stage(_products(cleaned(spark, data_dir))), "price", out="price_rank", partition=["category"],
                      descending=True, nulls_first=True)
     return ranked.select("category", "product_id", _r2(F.col("price")).alias("price"), "price_rank")
 
@@ -160,7 +160,7 @@ def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     # Exact decimal sums: the ranking of equal totals must not depend on the
     # order in which floating-point values were added.
     g = cleaned(spark, data_dir).groupBy("customer_id").agg(F.sum(F.col("total_price").cast(EXACT)).alias("_spent"))
-    ranked = rank_by(g, "_spent", out="spending_rank", descending=True, nulls_first=True)
+    ranked = rank_by(stage(g), "_spent", out="spending_rank", descending=True, nulls_first=True)
     return ranked.select("customer_id", _r2(F.col("_spent")).cast("double").alias("total_spent"), "spending_rank")
 
 
@@ -169,13 +169,13 @@ def product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = cleaned(spark, data_dir)
     value = F.col("price").cast("decimal(27,10)") * F.col("quantity").cast("decimal(10,0)")  # keeps all ten decimals
     g = lines.groupBy("product_id").agg(F.sum(value).alias("_sales"))
-    ranked = rank_by(g, "_sales", out="sales_rank", descending=True, nulls_first=True)
+    ranked = rank_by(stage(g), "_sales", out="sales_rank", descending=True, nulls_first=True)
     return ranked.select("product_id", _r2(F.col("_sales")).cast("double").alias("total_sales"), "sales_rank")
 
 
 def order_total_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every order line by its stated total across the whole table."""
-    lines = cleaned(spark, data_dir).select("order_id", "total_price")
+    lines = stage(cleaned(spark, data_dir).select("order_id", "total_price"))
     ranked = rank_by(lines, "total_price", out="price_rank", descending=True, nulls_first=True)
     return ranked.select("order_id", _r2(F.col("total_price")).alias("total_price"),
                          F.col("price_rank").cast("long").alias("price_rank"))

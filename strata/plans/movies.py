@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from strata.operators.cleaning import first_per_key
 from strata.session import stage, work_path
+from strata.sources.sinks import write_table
 from strata.sources.tables import read_table
 
 RECORD = T.StructType([
@@ -65,9 +66,12 @@ def skipped_pages(pages: DataFrame) -> DataFrame:
     return pages.where(no_results).groupBy("status").agg(F.count(F.lit(1)).alias("pages"))
 
 
-def movie_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed movie records of the successful landed pages."""
-    recs = page_records(read_table(spark, data_dir, "movie_pages"))
+def movie_page_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed movie records of the successful landed pages. How many pages gave
+    none, by status, is stored as the table ``skipped_pages``."""
+    pages = read_table(spark, data_dir, "movie_pages")
+    write_table(skipped_pages(pages), f"{out_dir or work_path(spark, 'movie_pages')}/skipped_pages")
+    recs = page_records(pages)
     return recs.select("fetch_id", "pos", F.col("batch_start").cast("int").alias("batch_start"),
                        F.col("page").cast("int").alias("page"), "fetched_at", "id", "original_title",
                        "release_date", "popularity", "vote_average", "vote_count")

@@ -28,12 +28,15 @@ from strata.sources.tables import read_table
 MONEY = "decimal(20,2)"
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """Cleaned order lines: order_id renamed orderline_id, order_date parsed,
-    exact repeats dropped, then text trimmed and lower-cased (ids kept)."""
+def clean_lines(raw: DataFrame, dedup_first: bool = True) -> DataFrame:
+    """Cleaned order lines: order_id renamed orderline_id, exact repeats
+    dropped, order_date parsed, text trimmed and lower-cased (ids kept).
+    ``dedup_first=False`` drops repeats after parsing instead, so that lines
+    that differ only in how they write a date are one."""
     df = raw.withColumnRenamed("order_id", "orderline_id")
+    df = df.dropDuplicates() if dedup_first else df
     df = df.withColumn("order_date", parse_date("order_date"))
-    df = df.dropDuplicates()
+    df = df if dedup_first else df.dropDuplicates()
     return standardize_text(df, exclude=("orderline_id",))
 
 
@@ -125,7 +128,7 @@ def retail_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Clean the raw lines, build the star, write the five dimensions and the
     fact (dimensions first) and return the written fact joined back to its
     dimensions."""
-    lines = stage(cleaned(spark, data_dir))
+    lines = stage(clean_lines(read_table(spark, data_dir, "retail_lines"), dedup_first=False))
     star = build_star(lines)
     root = out_dir or work_path(spark, "retail_star")
     dims = {f"dim_{n}": star.dim(n) for n in DIMENSIONS}
@@ -145,26 +148,18 @@ def _lines(spark: SparkSession, data_dir: str, lines: DataFrame | None) -> DataF
     return lines if lines is not None else cleaned(spark, data_dir)
 
 
-def _star(spark: SparkSession, data_dir: str) -> RetailStar:
-    return build_star(stage(cleaned(spark, data_dir)))
-
-
 def _money_sum(c: str) -> F.Column:
     return F.sum(c).cast(MONEY)
 
 
-# Reports on the star -------------------------------------------------------
-
-def profit_by_category_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and profit per product category and city, largest profit first."""
-    star = _star(spark, data_dir)
-    return category_city_profit(star)
+# Reports on the lines ------------------------------------------------------
 
+def profit_by_category_city(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """Sales and profit per product category and city, largest profit first.
 
-def category_city_profit(star: RetailStar) -> DataFrame:
-    joined = star.fact("product", "location").join(star.dim("product"), "product_sk").join(
-        star.dim("location"), "location_sk")
-    out = joined.groupBy("category", "city").agg(
+    Grouping the cleaned lines equals grouping the star's fact by its product
+    and location dimensions."""
+    out = _lines(spark, data_dir, lines).groupBy("category", "city").agg(
         _money_sum("amount").alias("total_sales"), _money_sum("profit").alias("total_profit"))
     return out.orderBy(F.col("total_profit").desc_nulls_first(), "category", "city")
 
@@ -181,11 +176,9 @@ def monthly_sales(spark: SparkSession, data_dir: str, lines: DataFrame | None =
 
 
 def avg_sale_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean line amount per (category, sub_category); lines without a date are
-    dropped by the date join."""
-    star = _star(spark, data_dir)
-    joined = star.fact("date", "product").join(star.dim("date"), "date_id").join(star.dim("product"), "product_sk")
-    return joined.groupBy("category", "sub_category").agg(
+    """Mean line amount per (category, sub_category) over the lines with a date."""
+    lines = cleaned(spark, data_dir).where(F.col("order_date").isNotNull())
+    return lines.groupBy("category", "sub_category").agg(
         F.round(F.avg("amount"), 2).cast("decimal(16,2)").alias("avg_line_amount"))
 
 
@@ -196,7 +189,7 @@ def _customer_counts(lines: DataFrame) -> DataFrame:
 
 def repeat_customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer name ranked by its number of lines; ties share a rank."""
-    counts = _customer_counts(cleaned(spark, data_dir))
+    counts = stage(_customer_counts(cleaned(spark, data_dir)))
     ranked = rank_by(counts, "order_count", out="order_rank", descending=True)
     return ranked.select("customer_name", "order_count", "order_rank")
 
@@ -282,7 +275,7 @@ def repeat_customer_leaders(spark: SparkSession, data_dir: str, k: int = 10) ->
     g = cleaned(spark, data_dir).groupBy("customer_name").agg(
         F.count(F.lit(1)).alias("order_count"), _money_sum("amount").alias("total_spent"),
         _money_sum("profit").alias("total_profit"))
-    ranked = rank_by(g, "order_count", out="order_rank", descending=True)
+    ranked = rank_by(stage(g), "order_count", out="order_rank", descending=True)
     order = [F.col("order_rank").asc(), F.col("total_spent").desc_nulls_last(),
              F.col("total_profit").desc_nulls_last(), F.col("customer_name").asc_nulls_last()]
     return top_k(ranked, order, k, None).select("customer_name", "order_count", "total_spent", "total_profit",
@@ -445,8 +438,7 @@ WITH parsed AS (
                        try_strptime(order_date, '%m/%d/%Y'), try_strptime(order_date, '%d-%m-%Y'),
                        try_strptime(order_date, '%B %d, %Y')) AS DATE) AS order_date,
          customer_name, state, city, year_month
-  FROM retail_lines),
-dedup AS (SELECT DISTINCT * FROM parsed),
+  FROM (SELECT DISTINCT * FROM retail_lines)),
 lines AS (
   SELECT orderline_id, amount, profit, quantity,
          lower(regexp_replace(category, '^{_WS}+|{_WS}+$', '', 'g')) AS category,
@@ -456,7 +448,7 @@ lines AS (
          lower(regexp_replace(customer_name, '^{_WS}+|{_WS}+$', '', 'g')) AS customer_name,
          lower(regexp_replace(state, '^{_WS}+|{_WS}+$', '', 'g')) AS state,
          lower(regexp_replace(city, '^{_WS}+|{_WS}+$', '', 'g')) AS city
-  FROM dedup)
+  FROM parsed)
 """
 
 PROFIT_BY_CATEGORY_CITY_SQL = CLEANED_RETAIL_LINES_SQL + """

@@ -65,6 +65,16 @@ def observed(df: DataFrame, **counts: Column) -> tuple[DataFrame, Observation]:
     return df.observe(seen, *[c.alias(name) for name, c in counts.items()]), seen
 
 
+def write_counted(df: DataFrame, root: str, name: str, **counts: Column) -> DataFrame:
+    """Write the table ``root/name`` and read it back. The counts, taken in the
+    same job, are stored beside it as ``root/<name>_counts``: ``what`` and ``rows``."""
+    df, seen = observed(df, **counts)
+    path = write_table(df, f"{root.rstrip('/')}/{name}")
+    lines = [(what, seen.get.get(what) or 0) for what in counts]
+    write_table(df.sparkSession.createDataFrame(lines, "what string, rows long"), f"{path}_counts")
+    return read_written(df.sparkSession, path)
+
+
 def publish_zones(spark: SparkSession, zones: Mapping[str, Mapping[str, DataFrame]], root: str,
                   fmt: str = "parquet") -> DataFrame:
     """Overwrite table sets under ``root/<zone>/<table>`` and return a
