@@ -28,7 +28,7 @@ def default_buckets(df: DataFrame) -> int:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     except (TypeError, ValueError):
         n = 200
-    return max(1, min(n, 4096))
+    return max(1, n)
 
 
 def add_dense_key(df: DataFrame, cols: Sequence[str], key: str, start: int = 1,
