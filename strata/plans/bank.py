@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import date_id
 from strata.functions.text import clean_email, clean_phone, clean_text, split_compound, split_first_space, trim_ws
 from strata.operators.cleaning import first_per_key, normalize_names, parse_date_columns, trim_text
+from strata.operators.joins import attach_scalars
 from strata.operators.merge import delete_cascade, load_with_rejects, merge_changes, merge_keyed, upsert
 from strata.operators.modeling import build_bridge, dense_calendar, observed_calendar
 from strata.operators.quality import check_report, enforce_gate, reconcile_counts
@@ -446,6 +447,32 @@ def bank_customer_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_written(spark, path)
 
 
+def month_end_balances(rows: DataFrame) -> DataFrame:
+    """Each account's balance at every month end, from its first month to the
+    latest of all: ``account_id``, ``month_end``, ``balance`` and the date it is
+    from. A month without transactions repeats the balance before it.
+
+    Rows first shrink to one per account and month (combined map-side), so an
+    account's window holds at most the months of the calendar.
+    """
+    rows = rows.where(F.col("transaction_date").isNotNull() & F.col("balance").isNotNull())
+    last = F.max_by(F.struct("balance", F.col("transaction_date").alias("balance_date")), F.struct("transaction_date", "transaction_id"))
+    months = stage(rows.groupBy("account_id", F.last_day("transaction_date").alias("month_end")).agg(last.alias("_last")))
+    spans = attach_scalars(months.groupBy("account_id").agg(F.min("month_end").alias("_first")), months.agg(F.max("month_end").alias("_end")))
+    calendar = F.explode(F.sequence(F.trunc("_first", "month"), "_end", F.expr("interval 1 month")))
+    every = spans.select("account_id", calendar.alias("_month")).select("account_id", F.last_day("_month").alias("month_end"))
+    so_far = Window.partitionBy("account_id").orderBy("month_end")
+    filled = every.join(months, ["account_id", "month_end"], "left").withColumn("_last", F.last("_last", ignorenulls=True).over(so_far))
+    return filled.select("account_id", "month_end", "_last.balance", "_last.balance_date")
+
+
+def bank_month_end_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the month-end balances of all accounts and return them."""
+    raw = read_table(spark, data_dir, "bank_records", ["AccountID", "TransactionID", "TransactionDate", "Balance"])
+    rows = parse_date_columns(normalize_names(raw), ["transaction_date"])
+    return read_written(spark, write_table(month_end_balances(rows), out_dir or work_path(spark, "month_end_balances")))
+
+
 def bank_transaction_summary_view(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   daily: str = "daily_transactions", monthly: str = "monthly_transactions") -> DataFrame:
     """Transaction count and amount per day or month and account type.
@@ -598,6 +625,14 @@ r AS (
 SELECT table_name, CAST(b AS BIGINT) AS rows_before, CAST(d AS BIGINT) AS rows_deleted, CAST(b - d AS BIGINT) AS rows_after FROM r
 """
 
+BANK_MONTH_END_BALANCES_SQL = f"""
+WITH r AS (SELECT DISTINCT AccountID AS account_id, TransactionID AS id, {date_sql('TransactionDate')} AS d, Balance AS balance FROM bank_records WHERE Balance IS NOT NULL),
+m AS (SELECT * FROM r WHERE d IS NOT NULL),
+grid AS (SELECT account_id, last_day(CAST(unnest(generate_series(date_trunc('month', MIN(d)), (SELECT MAX(d) FROM m)::TIMESTAMP, INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM m GROUP BY account_id)
+SELECT g.account_id, g.month_end, arg_max(m.balance, (m.d, m.id)) AS balance, MAX(m.d) AS balance_date
+FROM grid g JOIN m ON m.account_id = g.account_id AND m.d <= g.month_end GROUP BY ALL
+"""
+
 TRANSACTION_CALENDAR_DENSE_SQL = _bank_clean_sql() + f"""
 , days AS (SELECT CAST(unnest(generate_series((SELECT MIN(transaction_date) FROM clean), (SELECT MAX(transaction_date) FROM clean), INTERVAL 1 DAY)) AS DATE) AS date)
 SELECT CAST(row_number() OVER (ORDER BY date) AS BIGINT) AS date_key, date, {calendar_sql('date')} FROM days
