@@ -1,9 +1,11 @@
 """Exact de-duplication against a persistent index of text digests.
 
 The index is a table bucketed and sorted by digest, one row per distinct text.
-A new batch is reduced to one candidate per text, candidates already indexed
+New documents are reduced to one candidate per text, candidates already indexed
 are removed by a sort-merge anti-join that reads the index in place (no
-shuffle of the index), and the rest is appended.
+shuffle of the index), and the rest is appended. A batch comes in two parts, its
+long texts first: of equal texts the longest then always reaches the index before
+the others, and the short part only adds what the long one lacks.
 """
 
 from __future__ import annotations
@@ -12,9 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import blocks
+from strata.session import stage
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: Code points from which a text belongs to the part that is indexed first.
+LONG = 1000
 
 
 def text_digest(text: Column) -> Column:
@@ -36,25 +41,32 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     return _answers(docs, index, id_col, text_col, buckets).drop("row", "length")
 
 
+def _add(prints: DataFrame, index: str, buckets: int) -> None:
+    """Append the best document of every text that the index doesn't hold yet."""
+    best = F.min(F.struct((-F.col("length")).alias("short"), F.col("id").isNull().alias("no_id"), F.col("id")))
+    new = prints.groupBy("digest").agg(best.alias("best")).select("digest", F.col("best.id").alias("keep_id"))
+    if prints.sparkSession.catalog.tableExists(index):
+        new = new.join(prints.sparkSession.table(index).hint("merge"), "digest", "left_anti")
+    new.repartition(buckets, "digest").write.mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index)
+
+
 def _answers(docs: DataFrame, index: str, id_col: str, text_col: str, buckets: int | None = None) -> DataFrame:
     """What ``deduplicate`` returns, with the key and the length of every row."""
     spark = docs.sparkSession
     count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prints = docs.select(
-        F.col(id_col).alias("id"),
-        text_digest(F.col(text_col)).alias("digest"),
-        F.coalesce(F.char_length(text_col), F.lit(0)).alias("length"),
-        blocks.row_key(id_col, text_col).alias("row"),
+    prints = stage(
+        docs.select(
+            F.col(id_col).alias("id"),
+            text_digest(F.col(text_col)).alias("digest"),
+            F.coalesce(F.char_length(text_col), F.lit(0)).alias("length"),
+            blocks.row_key(id_col, text_col).alias("row"),
+        )
     )
-    best = F.min(F.struct((-F.col("length")).alias("short"), F.col("id").isNull().alias("no_id"), F.col("id")))
-    texts = prints.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
-
-    new = texts.select("digest", F.col("best.id").alias("keep_id"))
-    if spark.catalog.tableExists(index):
-        new = new.join(spark.table(index).hint("merge"), "digest", "left_anti")
-    new.repartition(count, "digest").write.mode("append").bucketBy(count, "digest").sortBy("digest").saveAsTable(index)
+    for part in (F.col("length") >= LONG, F.col("length") < LONG):
+        _add(prints.where(part), index, count)
 
-    answers = texts.select("digest", "group_size").join(spark.table(index).hint("merge"), "digest")
+    sizes = prints.groupBy("digest").agg(F.count("*").alias("group_size"))
+    answers = sizes.join(spark.table(index).hint("merge"), "digest")
     return prints.join(answers, "digest").select(
         F.col("id").alias(id_col),
         "keep_id",

@@ -28,6 +28,14 @@ def test_groups_and_kept_rows(spark):
     assert {tuple(r) for r in got.collect()} == _want(ROWS)
 
 
+def test_the_longest_of_equal_texts_stays_in_any_part(spark):
+    word = "y" * 600
+    rows = [(1, word, ""), (2, word + " " * 400, ""), (3, word + " " * 399, ""), (4, word + "\n" * 400, ""), (5, "short", "")]
+    index = f"index_{uuid.uuid4().hex}"
+    assert {tuple(r) for r in deduplicate(spark.createDataFrame(rows, SCHEMA), index).collect()} == _want(rows)
+    assert spark.table(index).count() == 2
+
+
 def test_later_batches_lose_to_indexed_texts(spark):
     index = f"index_{uuid.uuid4().hex}"
     deduplicate(spark.createDataFrame(ROWS[:4], SCHEMA), index).collect()
