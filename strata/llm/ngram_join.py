@@ -7,8 +7,8 @@ shared ones come back with the number of their documents, and a document that
 shares too few of its n-grams with anybody is done.
 
 Among the documents left, two similar ones must have one of their rarest
-n-grams in common. Overlaps of such candidates are counted range by range and
-summed per pair. Copies are joined through the most typical document first, so
+n-grams in common. Overlaps of such candidates are counted fragment by fragment
+and summed per pair. Copies are joined through the most typical document first, so
 that a group of thousands costs thousands of comparisons, not their square.
 """
 
@@ -29,8 +29,9 @@ from strata.session import stage
 #: count as the most), then its hash. Sorted, the rarest come first.
 HASH_BITS = 48
 MOST_SHARED = (1 << 14) - 1
-#: Ranges of the global order in which the overlaps of a pair are counted.
-RANGES = 8
+#: Fragments of all n-grams in which the overlaps of a pair are counted. The
+#: lowest bits of the hash name the fragment; the higher ones dealt the n-grams out.
+FRAGMENTS = 8
 
 
 def _least_overlap(size: Column, percent: int) -> Column:
@@ -87,17 +88,17 @@ def _shared(texts: DataFrame, words: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) similar enough: their common n-grams are counted in each
-    range of the order and summed."""
+    fragment and summed."""
 
     def within(number: int) -> Column:
-        return F.filter("grams", lambda gram: F.shiftright(gram, HASH_BITS - 3).bitwiseAND(F.lit(RANGES - 1)) == number)
+        return F.filter("grams", lambda gram: gram.bitwiseAND(F.lit(FRAGMENTS - 1)) == number)
 
-    ranges = F.array(*map(within, range(RANGES)))
-    pieces = sets.select("row", "size", F.posexplode(ranges).alias("range", "piece"))
-    left = pieces.select(F.col("row").alias("a"), F.col("size").alias("size_a"), "range", F.col("piece").alias("piece_a"))
-    right = pieces.select(F.col("row").alias("b"), F.col("size").alias("size_b"), "range", F.col("piece").alias("piece_b"))
+    fragments = F.array(*map(within, range(FRAGMENTS)))
+    pieces = sets.select("row", "size", F.posexplode(fragments).alias("fragment", "piece"))
+    left = pieces.select(F.col("row").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("piece").alias("piece_a"))
+    right = pieces.select(F.col("row").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("piece").alias("piece_b"))
     common = F.sum(F.size(F.array_intersect("piece_a", "piece_b")))
-    summed = pairs.join(left, "a").join(right, ["b", "range"]).groupBy("a", "b", "size_a", "size_b").agg(common.alias("common"))
+    summed = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "size_a", "size_b").agg(common.alias("common"))
     return summed.where(F.col("common") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("common")) * percent).select("a", "b")
 
 
