@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm import decontamination, exact_dedup, mixing, ngram_join, quality
-from strata.llm.queries import GOOD_FROM, SOURCE_WEIGHTS, learned_quality
+from strata.llm.queries import GOOD_FROM, SOURCE_WEIGHTS, fullness, learned_quality
 from strata.session import work_path
 from strata.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and sample documents so that the sources meet their target sizes."""
-    return mixing.mixed_documents(docs, SOURCE_WEIGHTS)
+    return mixing.mixed_documents(docs, SOURCE_WEIGHTS, preference=fullness())
 
 
 STAGES = [

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.blocks import row_key
 from strata.session import stage
 
-#: Rank ranges per source; a range near the end of a sample holds about this
-#: fraction of a source's documents, so it fits one task at any size.
+#: Rank ranges per source. They are cut so that a source whose documents have
+#: equal chances fills them evenly.
 RANGES = 4096
 
 
@@ -75,6 +76,18 @@ def mix(
     are documents of empty sources; null is a source of its own. The same input
     and seed give the same mix; repeated rows are sampled one by one.
     """
+    taken = (F.col("copies") * F.col("size")).cast("long").alias("taken")
+    return _mixed(docs, weights, share, most, id_col, text_col, source_col, preference, seed).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", taken
+    )
+
+
+def _mixed(
+    docs: DataFrame, weights: tuple[float, ...], share: float, most: float, id_col: str, text_col: str, source_col: str,
+    preference: Column | None, seed: int,
+) -> DataFrame:
+    """What ``mix`` returns, with the key ``row`` of id and text. Sources that give
+    only certain copies pass without a sample."""
     liking = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))
     sized = stage(
         docs.select(
@@ -82,7 +95,7 @@ def mix(
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
             liking.alias("liking"),
-            F.xxhash64(F.lit(seed), F.col(id_col)).alias("dice"),
+            row_key(id_col, text_col).alias("row"),
         )
     )
     sources = sized.groupBy("source").agg(
@@ -95,42 +108,48 @@ def mix(
         .withColumn("wanted", (F.col("rate") - F.col("certain")) * F.col("source_size"))
         .withColumnRenamed("source", "_source")
     )
-    chance = (F.col("rate") - F.col("certain")) * F.col("liking") * F.col("source_size") / F.col("liked")
+    part = F.col("rate") - F.col("certain")
+    chance = part * F.col("liking") * F.col("source_size") / F.col("liked")
     chance = F.greatest(F.least(chance, F.lit(1 - 1e-9)), F.lit(1e-9))
-    dice = (F.shiftrightunsigned("dice", 11) + 0.5) / float(1 << 53)
+    dice = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row"), 11) + 0.5) / float(1 << 53)
+    dealt = sized.join(sources, sized["source"].eqNullSafe(sources["_source"]))
+    whole = dealt.where("wanted <= 0").withColumn("more", F.lit(False))
+
+    spread = F.col("rank") * part / (1 - part)
     ranked = (
-        sized.join(sources, sized["source"].eqNullSafe(sources["_source"]))
+        dealt.where("wanted > 0")
         .withColumn("rank", dice / (1 - dice) / (chance / (1 - chance)))
-        .withColumn("range", F.floor(F.col("rank") / (1 + F.col("rank")) * RANGES))
-        .drop("_source", "dice", "liking", "liked", "weight", "rate")
+        .withColumn("range", F.floor(spread / (1 + spread) * RANGES))
     )
-    inside = Window.partitionBy("source", "range").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "range").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     totals = (
         ranked.groupBy("source", "range")
         .agg(F.sum("size").alias("words"))
-        .select(F.col("source").alias("_source"), F.col("range").alias("_range"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("ahead"))
+        .select(F.col("source").alias("_before"), F.col("range").alias("_range"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("ahead"))
     )
     placed = ranked.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    same = placed["source"].eqNullSafe(totals["_source"]) & (placed["range"] == totals["_range"])
-    more = (F.col("size") > 0) & (F.col("ahead") + F.col("inside") + F.col("size") / 2 <= F.col("wanted"))
-    return (
-        placed.join(totals, same)
-        .withColumn("copies", F.when(F.col("size") > 0, F.col("certain") + more.cast("int")).otherwise(0).cast("int"))
-        .select(
-            F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies",
-            (F.col("copies") * F.col("size")).cast("long").alias("taken"),
-        )
-    )
+    same = placed["source"].eqNullSafe(totals["_before"]) & (placed["range"] == totals["_range"])
+    sampled = placed.join(totals, same).withColumn("more", F.col("ahead") + F.col("inside") + F.col("size") / 2 <= F.col("wanted"))
 
+    copies = F.when(F.col("size") > 0, F.col("certain") + F.col("more").cast("int")).otherwise(0).cast("int")
+    kept = ["id", "row", "source", "size", "source_size", "target", copies.alias("copies")]
+    return whole.select(*kept).unionByName(sampled.select(*kept))
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...], id_col: str = "doc_id", **options) -> DataFrame:
+
+def mixed_documents(
+    docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, most: float = 2.0, id_col: str = "doc_id",
+    text_col: str = "text", source_col: str = "source", preference: Column | None = None, seed: int = 17,
+) -> DataFrame:
     """The mix itself: every document as often as ``mix`` takes it, with all its
-    columns and the number of the copy in ``copy``."""
-    copies = mix(docs, weights, id_col=id_col, **options).where("copies > 0")
-    copies = copies.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
+    columns and the number of the copy in ``copy`` (which replaces a column of
+    that name). Documents are told apart by id and text together; rows that
+    repeat both are taken equally often."""
+    copies = _mixed(docs, weights, share, most, id_col, text_col, source_col, preference, seed).where("copies > 0")
+    copies = copies.groupBy(F.col("row").alias("_row")).agg(F.max("copies").alias("_copies"))
     return (
-        docs.join(copies, docs[id_col].eqNullSafe(copies["_id"]))
+        docs.withColumn("_row", row_key(id_col, text_col))
+        .join(copies, "_row")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .drop("_id", "_copies")
+        .select(*[c for c in docs.columns if c != "copy"], "copy")
     )

@@ -43,9 +43,15 @@ def _fold(of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
 
 
+def fullness() -> Column:
+    """How much a document is preferred in a mix: tenfold text, one step more."""
+    return F.log10(F.length("text") + 10)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix all documents so that the sources meet their target sizes."""
-    return mixing.mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    """Mix all documents so that the sources meet their target sizes, fuller
+    documents more often."""
+    return mixing.mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, preference=fullness())
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

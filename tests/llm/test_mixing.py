@@ -62,3 +62,10 @@ def test_mixed_documents_repeat_rows_and_empty_input_is_empty(spark):
     assert out.agg(F.sum(word_count(F.col("text")))).first()[0] == wanted
     assert out.columns == [*docs.columns, "copy"]
     assert mix(docs.limit(0), (5.0, 2.0, 1.0)).count() == 0
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i} of no id", "a") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = mixed_documents(docs, (1.0,), share=0.25)
+    assert abs(out.count() - 100) <= 1 and out.distinct().count() == out.count()
