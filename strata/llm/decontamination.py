@@ -45,13 +45,17 @@ def similarity(one: np.ndarray, other: np.ndarray) -> float:
     return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
+def _read(ids: list, texts: list[str]) -> arrays.Words:
+    data = [t.encode() for t in texts]
+    starts = np.cumsum([0, *map(len, data)])
+    return arrays.words(arrays.Texts(np.arange(len(ids)), np.arange(len(ids)), np.frombuffer(b"".join(data), np.uint8), starts), SEPARATOR)
+
+
 class Items:
     """A searchable block of benchmark items of at least ``words`` words."""
 
     def __init__(self, ids: list, texts: list[str], words: int):
-        n, data = len(ids), [t.encode() for t in texts]
-        starts = np.cumsum([0, *map(len, data)])
-        found = arrays.words(arrays.Texts(np.arange(n), np.arange(n), np.frombuffer(b"".join(data), np.uint8), starts), SEPARATOR)
+        n, found = len(ids), _read(ids, texts)
         at, hashes = arrays.windows(found, words)
         self.words, self.ids = words, ids
         self.size = np.diff(found.first)
@@ -99,6 +103,14 @@ class Items:
                     yield int(d), item, alike, int(b - found.first[d]), int(length)
 
 
+def searchable(ids: list, texts: list[str], words: int) -> list[Items]:
+    """The items by the length of their n-grams: ``words``, or all the words of a
+    shorter item, which then only matches as a whole."""
+    lengths = np.minimum(np.diff(_read(ids, texts).first), words)
+    groups = [(int(n), np.flatnonzero(lengths == n)) for n in np.unique(lengths) if n]
+    return [Items([ids[i] for i in at], [texts[i] for i in at], n) for n, at in groups]
+
+
 def benchmark_matches(
     docs: DataFrame,
     items: DataFrame,
@@ -115,8 +127,8 @@ def benchmark_matches(
     Words are runs of letters and digits, in lower case. Returns one row per
     input row: ``id_col`` and ``matches``, an array of (item, similarity, first
     word, words), one entry for an item's best window. Null and empty texts have
-    none. Items of fewer than ``words`` words are left out: so short a text
-    recurs by chance. Repeated items match alike.
+    none. An item of fewer than ``words`` words matches where all its words stand
+    in a row; items without words match nothing. Repeated items match alike.
     """
     kind, item_kind = (df.schema[c].dataType.simpleString() for df, c in ((docs, id_col), (items, item_col)))
     matches = f"array<struct<item:{item_kind},similarity:double,first_word:long,words:long>>"
@@ -132,16 +144,17 @@ def benchmark_matches(
         shared = docs.sparkSession.sparkContext.broadcast(([r["item"] for r in rows], [r["text"] for r in rows]))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, last=number == rounds - 1) -> Iterator[pa.RecordBatch]:
-            known = Items(*shared.value, words)
+            groups = searchable(*shared.value, words)
             for texts, batch in arrays.slices(batches):
-                best: dict[tuple[int, int], tuple] = {}
-                for doc, item, *window in known.search(texts, least):
-                    best[doc, item] = max(best.get((doc, item), (0.0,)), tuple(window))
+                best: dict[tuple[int, int, int], tuple] = {}
+                for group, known in enumerate(groups):
+                    for doc, item, *window in known.search(texts, least):
+                        best[doc, group, item] = max(best.get((doc, group, item), (0.0,)), tuple(window))
                 added = batch.column("matches")
                 if best:
                     lists = added.to_pylist()
-                    for (doc, item), window in sorted(best.items()):
-                        lists[doc].append(dict(zip(("item", "similarity", "first_word", "words"), (known.ids[item], *window), strict=True)))
+                    for (doc, group, item), window in sorted(best.items()):
+                        lists[doc].append(dict(zip(("item", "similarity", "first_word", "words"), (groups[group].ids[item], *window), strict=True)))
                     added = pa.array(lists, added.type)
                 text = pa.nulls(len(added), pa.string()) if last else batch.column("text")
                 yield pa.record_batch([*batch.columns[:3], text, added], names=batch.schema.names)

@@ -7,8 +7,8 @@ from collections import Counter
 from strata.llm.decontamination import benchmark_matches, clean_documents
 
 
-def _bag(words):
-    return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+def _bag(words, n):
+    return Counter(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
 
 
 def _want(docs, items):
@@ -17,9 +17,10 @@ def _want(docs, items):
         w = re.findall(r"[^\W_]+", (text or "").lower())
         for j, item, *_ in items:
             own = re.findall(r"[^\W_]+", (item or "").lower())
-            if len(own) >= 5:
+            if own:
+                n = min(5, len(own))
                 for s in range(max(1, len(w) - len(own) + 1)):
-                    a, b = _bag(w[s : s + len(own)]), _bag(own)
+                    a, b = _bag(w[s : s + len(own)], n), _bag(own, n)
                     if sum((a & b).values()) >= 0.8 * sum((a | b).values()):
                         out.add((i, j))
     return out
@@ -44,6 +45,7 @@ def _tables(spark):
             text[at:at] = quote
         docs.append((i, " ".join(text) or None, "m"))
     docs.append((500, items[0][1] + " x" * 30_000, "m"))
+    docs += [(501, "this is Too, short.", "m"), (502, "short too", "m"), (503, "too", "m")]
     schema = "doc_id long, text string, matches string"
     return docs, items, spark.createDataFrame(docs, schema), spark.createDataFrame(items, "item_id int, text string, matches int")
 
