@@ -3,6 +3,9 @@
 import math
 import random
 
+from pyspark import TaskContext
+
+from strata.operators import neighbors
 from strata.operators.neighbors import nearest
 from strata.plans.valuations import comparable_sales
 
@@ -31,6 +34,31 @@ def test_equals_all_pairs_in_crowded_and_empty_regions(spark):
     assert found == want
 
 
+def test_comparisons_are_few_and_shared_out_among_tasks(spark, monkeypatch):
+    find = neighbors._closest
+    tasks = [spark.sparkContext.accumulator(0) for _ in range(int(spark.conf.get("spark.sql.shuffle.partitions")))]
+
+    def counted(group, k):
+        closest = find(group, k)
+
+        def run(party, blocks):
+            out = closest(party, blocks)
+            tasks[TaskContext.get().partitionId()].add(len(out) * len(blocks.column("marks").combine_chunks().flatten()))
+            return out
+
+        return run
+
+    monkeypatch.setattr(neighbors, "_closest", counted)
+    rng = random.Random(5)
+    places = [("a", rng.uniform(30, 40), rng.uniform(-90, -80), f"m{i}", float(i)) for i in range(20000)]
+    df = spark.createDataFrame(places, "kind string, lat double, lon double, id string, value double")
+    assert nearest(df, df, 6, "kind").count() == 20000
+    pairs = [task.value for task in tasks]
+    # All pairs would be 20,000 a place.
+    assert 0 < sum(pairs) < 2500 * 20000
+    assert max(pairs) < sum(pairs) / 2
+
+
 def test_estimates_come_from_other_sold_homes(spark):
     rows = [("a", "Condo", 1.0, 1.0, 100.0, 1000.0), ("a", "Condo", 1.0, 1.0, 100.0, 1000.0), ("b", "Condo", 1.0, 1.1, 10.0, 200.0),
             ("c", "Condo", 1.0, 1.3, 10.0, 400.0), ("d", "Condo", 1.0, 1.2, None, 50.0), ("e", "Land", 1.0, 1.0, 10.0, 10.0),
