Warehouse entities are shuffled with each column once

Symptom: configured_warehouse_load wrote and read 239 MB of shuffle data for 0.02 GB of input.
Evidence: The latest row of each key was picked with max_by, which ships the row and, beside it, its sort order. For warehouse entities the order holds all columns, so every column travelled twice.
Fix: Where the order covers the whole row, first_per_key takes the highest value of the order itself. Other orders work as before, and the rows picked are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 873 -> 626 s, shuffle 2.46 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.69 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 151 -> 123 MB; at 6 GB of input CPU 2550 -> 1970 s, shuffle 17.42 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.18 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 664 -> 664 MB; with hot keys, at 1 GB of input CPU 794 -> 656 s, shuffle 2.43 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.69 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 151 -> 123 MB.

@@ -70,6 +70,13 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str
     interchangeable (the order should end in a unique column).
     """
     rest = [c for c in df.columns if c not in keys]
+    names = [expr for expr, desc in order if desc and isinstance(expr, str)]
+    ranked = [c for c in dict.fromkeys(names) if c in rest]
+    if rest and nulls_last and len(names) == len(order) and len(ranked) == len(rest):
+        # The order covers every column, so its highest value is the whole row
+        # and need not be shuffled beside it. Within a struct null sorts lowest.
+        out = df.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"))
+        return out.select(*[c if c in keys else F.col("_row").getField(c).alias(c) for c in df.columns])
     parts = []
     for i, (expr, desc) in enumerate(order):
         e = F.col(expr) if isinstance(expr, str) else expr

@@ -18,6 +18,18 @@ def test_first_per_key_latest_then_highest_nulls_last(spark):
     assert first == {1: "a", 2: "d", 3: "f"}
 
 
+def test_first_per_key_shuffles_each_column_once_if_the_order_covers_the_row(spark):
+    rows = [(1, "2023-01-05", "b", 1.0), (1, "2023-01-05", "c", None), (1, None, "z", 9.0), (1, "2023-01-05", "c", None),
+            (2, None, None, None), (2, None, None, 5.0), (None, "2022-01-01", "n", 1.0), (None, None, "o", 2.0), (3, None, None, None)]
+    df = spark.createDataFrame(rows, "k int, d string, v string, x double").selectExpr("v", "k", "to_date(d) d", "x")
+    order = [("d", True), ("k", True), ("v", True), ("x", True)]
+    found = first_per_key(df, ["k"], order)
+    assert {tuple(map(str, r)) for r in found.collect()} == {
+        ("c", "1", "2023-01-05", "None"), ("None", "2", "None", "5.0"), ("n", "None", "2022-01-01", "1.0"), ("None", "3", "None", "None")}
+    assert found.columns == df.columns and first_per_key(df.limit(0), ["k"], order).isEmpty()
+    assert "max_by" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_impute_mean_uses_every_row(spark):
     df = spark.createDataFrame([(1.0,), (3.0,), (None,), (3.0,)], "x double")
     assert sorted(r["x"] for r in impute_mean(df, ["x"]).collect()) == [1.0, 7 / 3, 3.0, 3.0]
