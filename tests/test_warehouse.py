@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.warehouse import check_specification, load_warehouse
+from strata.operators.warehouse import check_specification, clean_source, load_warehouse
 from strata.plans import bank, ecommerce
 from strata.plans.warehouses import configured_warehouse_load
 from strata.sources.versions import TableSet
@@ -51,6 +51,18 @@ def test_new_members_are_numbered_after_the_old_ones(spark, scratch):
     assert {k: new[k] for k in old} == old and sorted(new.values()) == list(range(1, 9))
 
 
+def test_repeats_are_only_shuffled_away_for_entities_that_keep_every_row(spark, scratch):
+    keyed = clean_source(_sales(spark), SPEC)
+    assert "Aggregate" not in keyed._jdf.queryExecution().optimizedPlan().toString()
+    # Made-up rows with nulls, all of them delivered twice.
+    rows = [*SALES, (None, 7, None, None, None), (4, None, "Cy", "2024-01-07", None)]
+    once, twice = (TableSet(spark, f"{scratch}/{i}").read(load_warehouse(_sales(spark, rows * i), SPEC, f"{scratch}/{i}")) for i in (1, 2))
+    for name in once:
+        assert sorted(map(str, once[name].collect())) == sorted(map(str, twice[name].collect()))
+    lines = {"table": "sales", "entities": {"clerk": SPEC["entities"]["clerk"], "line": {"columns": ["sale_id"]}}}
+    assert TableSet(spark, f"{scratch}/lines").read(load_warehouse(_sales(spark, rows), lines, f"{scratch}/lines"))["line"].count() == 5
+
+
 def _wrong(path, value):
     spec = copy.deepcopy(SPEC)
     at = spec
