@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.warehouse import check_specification, clean_source, load_warehouse
+from strata.operators.warehouse import check_specification, clean_source, load_warehouse, plan
 from strata.plans import bank, ecommerce
 from strata.plans.warehouses import configured_warehouse_load
 from strata.sources.versions import TableSet
@@ -51,6 +51,24 @@ def test_new_members_are_numbered_after_the_old_ones(spark, scratch):
     assert {k: new[k] for k in old} == old and sorted(new.values()) == list(range(1, 9))
 
 
+def test_a_fact_joins_each_table_once_and_keeps_to_the_delivered_rows(spark, scratch):
+    spec = copy.deepcopy(SPEC)
+    spec["dimensions"]["dim_sale"] = {"entity": "sale", "key": "sale_sk"}
+    spec["facts"]["fact_sale"]["dimensions"] = ["dim_sale", "dim_clerk"]
+    # Made-up sales without a clerk, a day or an amount.
+    first, later = [*SALES, (4, None, None, None, None)], [(4, 9, "Di", "2024-04-01", 1.0), (5, None, None, "2024-04-02", None)]
+    loads = []
+    for rows in (first, later):
+        tables = TableSet(spark, scratch).read(load_warehouse(_sales(spark, rows), spec, scratch))
+        found = tables["fact_sale"].join(tables["dim_sale"].select("sale_sk", "sale_id"), "sale_sk").join(tables["dim_clerk"].select("clerk_sk", "clerk_id"), "clerk_sk", "left")
+        loads.append({(r.sale_id, r.clerk_id, r.day_id, r.name, r.tax) for r in found.collect()})
+    assert loads[0] == {(1, 7, 20240105, "Anna", 1.0), (2, 7, 20240201, "Anna", 1.5), (3, 8, None, "Bo", 2.0), (4, None, None, None, None)}
+    assert loads[1] == {(4, 9, 20240401, "Di", 0.5), (5, None, 20240402, None, None)}
+    for stored, joins in (({}, 1), (tables, 2)):
+        fact = plan(tables["sale"], spec, stored)["fact_sale"].build(tables)
+        assert fact._jdf.queryExecution().analyzed().toString().count("Join") == joins
+
+
 def test_repeats_are_only_shuffled_away_for_entities_that_keep_every_row(spark, scratch):
     keyed = clean_source(_sales(spark), SPEC)
     assert "Aggregate" not in keyed._jdf.queryExecution().optimizedPlan().toString()
